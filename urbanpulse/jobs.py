@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanpulse.functions.slicing import Slice
-from urbanpulse.plans import analyses, views
+from urbanpulse.operators import enrich
+from urbanpulse.plans import analyses, dashboard, views
 from urbanpulse.sources.feeds import read_feed
 
 
@@ -122,3 +123,184 @@ def balanced_scorecard_monthly(spark: SparkSession, source_dir: str,
     """The balanced zone scorecard per calendar month."""
     return analyses.balanced_scorecard(*_feeds(spark, source_dir, *_SCORECARD_FEEDS),
                                        monthly=True, year=year)
+
+
+# Dashboard cards and datasets -------------------------------------------------
+
+def _slice(start, end, zone) -> Slice:
+    return Slice.of(start, end, zone)
+
+
+def traffic_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+                zone: int = 0) -> DataFrame:
+    """Traffic card: vehicles, mean speed, accidents for a date range and zone."""
+    (traffic,) = _feeds(spark, source_dir, "traffic_feed")
+    return dashboard.traffic_kpi(traffic, _slice(start, end, zone))
+
+
+def air_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+            zone: int = 0) -> DataFrame:
+    """AQI card: truncated mean AQI and its label."""
+    (air,) = _feeds(spark, source_dir, "air_quality_feed")
+    return dashboard.air_kpi(air, _slice(start, end, zone))
+
+
+def water_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+              zone: int = 0) -> DataFrame:
+    """Water card: megalitres produced and consumed, leakage percentage."""
+    (water,) = _feeds(spark, source_dir, "water_feed")
+    return dashboard.water_kpi(water, _slice(start, end, zone))
+
+
+def power_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+              zone: int = 0) -> DataFrame:
+    """Power card: consumption and solar MWh, solar share, outages."""
+    (power,) = _feeds(spark, source_dir, "electricity_feed")
+    return dashboard.power_kpi(power, _slice(start, end, zone))
+
+
+def emergency_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+                  zone: int = 0) -> DataFrame:
+    """Emergency card: incident count and mean response time."""
+    (emergency,) = _feeds(spark, source_dir, "emergency_feed")
+    return dashboard.emergency_kpi(emergency, _slice(start, end, zone))
+
+
+def iot_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sensor-network card: total, critical and online readings."""
+    (iot,) = _feeds(spark, source_dir, "sensor_readings")
+    return dashboard.iot_health(iot)
+
+
+def dashboard_overview(spark: SparkSession, source_dir: str, start="2025-01-01",
+                       end="2025-12-31", zone: int = 0) -> DataFrame:
+    """All headline cards in one row."""
+    facts = _feeds(spark, source_dir, "traffic_feed", "air_quality_feed", "water_feed",
+                   "electricity_feed", "emergency_feed", "sensor_readings")
+    return dashboard.dashboard_overview(spark, *facts, s=_slice(start, end, zone))
+
+
+def zone_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone choices and calendar bounds for the dashboard filters."""
+    (city,) = _feeds(spark, source_dir, "city_master")
+    return dashboard.zone_options(spark, city)
+
+
+def latest_air_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone map layer with AQI on the latest reported date."""
+    air, city = _feeds(spark, source_dir, "air_quality_feed", "city_master")
+    return dashboard.latest_air_map(air, city)
+
+
+def diurnal_traffic(spark: SparkSession, source_dir: str, start="2025-01-01",
+                    end="2025-12-31", zone: int = 0) -> DataFrame:
+    """Mean vehicles and speed per time slot."""
+    (traffic,) = _feeds(spark, source_dir, "traffic_feed")
+    return dashboard.diurnal_traffic(traffic, _slice(start, end, zone))
+
+
+def aqi_distribution(spark: SparkSession, source_dir: str, start="2025-01-01",
+                     end="2025-12-31", zone: int = 0) -> DataFrame:
+    """Zone-day air readings per AQI category."""
+    (air,) = _feeds(spark, source_dir, "air_quality_feed")
+    return dashboard.aqi_distribution(air, _slice(start, end, zone))
+
+
+def water_trend(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+                zone: int = 0) -> DataFrame:
+    """Daily city water produced, consumed and leaked."""
+    (water,) = _feeds(spark, source_dir, "water_feed")
+    return dashboard.water_trend(water, _slice(start, end, zone))
+
+
+def power_trend(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+                zone: int = 0) -> DataFrame:
+    """Daily city consumption and solar generation."""
+    (power,) = _feeds(spark, source_dir, "electricity_feed")
+    return dashboard.power_trend(power, _slice(start, end, zone))
+
+
+def incident_mix(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+                 zone: int = 0) -> DataFrame:
+    """Incidents per incident type."""
+    (emergency,) = _feeds(spark, source_dir, "emergency_feed")
+    return dashboard.incident_mix(emergency, _slice(start, end, zone))
+
+
+def incident_severity(spark: SparkSession, source_dir: str, start="2025-01-01",
+                      end="2025-12-31", zone: int = 0) -> DataFrame:
+    """Incidents and mean response per incident type and severity."""
+    (emergency,) = _feeds(spark, source_dir, "emergency_feed")
+    return dashboard.incident_severity(emergency, _slice(start, end, zone))
+
+
+def weather_slice_traffic(spark: SparkSession, source_dir: str,
+                          condition: str = "Rain") -> DataFrame:
+    """Traffic rows of zone-days that reported one weather condition."""
+    traffic, weather = _feeds(spark, source_dir, "traffic_feed", "weather_feed")
+    return dashboard.weather_slice_traffic(traffic, weather, condition)
+
+
+# Enrichment ---------------------------------------------------------------------
+
+def classify_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Congestion level and peak flag derived for every traffic record."""
+    (traffic,) = _feeds(spark, source_dir, "traffic_feed")
+    return enrich.classify_traffic(traffic)
+
+
+def fuel_waste(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected fuel wasted in congestion for every traffic record."""
+    (traffic,) = _feeds(spark, source_dir, "traffic_feed")
+    return enrich.fuel_waste(traffic)
+
+
+def incident_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accident and emergency probabilities for every traffic record."""
+    (traffic,) = _feeds(spark, source_dir, "traffic_feed")
+    return enrich.incident_risk(traffic)
+
+
+def classify_air(spark: SparkSession, source_dir: str) -> DataFrame:
+    """AQI category derived for every air reading."""
+    (air,) = _feeds(spark, source_dir, "air_quality_feed")
+    return enrich.classify_air(air)
+
+
+def classify_sensors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Battery-based status derived for every sensor reading."""
+    (iot,) = _feeds(spark, source_dir, "sensor_readings")
+    return enrich.classify_sensors(iot)
+
+
+def dispatch_services(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receiving hospital and dispatched services for every incident."""
+    emergency, hospitals = _feeds(spark, source_dir, "emergency_feed", "hospital_map")
+    return enrich.dispatch_services(emergency, hospitals)
+
+
+def expected_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected vehicles and residual for every traffic record."""
+    traffic, city = _feeds(spark, source_dir, "traffic_feed", "city_master")
+    return enrich.expected_traffic(traffic, city)
+
+
+def expected_aqi(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected AQI and residual per zone-day."""
+    air, weather, baselines = _feeds(spark, source_dir, "air_quality_feed", "weather_feed",
+                                     "aqi_baselines")
+    return enrich.expected_aqi(air, weather, baselines)
+
+
+def expected_power(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected electricity consumption and residual per zone-day."""
+    power, weather, city = _feeds(spark, source_dir, "electricity_feed", "weather_feed",
+                                  "city_master")
+    return enrich.expected_power(power, weather, city)
+
+
+def expected_water(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected water consumption and residual per zone-day."""
+    water, weather, city = _feeds(spark, source_dir, "water_feed", "weather_feed",
+                                  "city_master")
+    return enrich.expected_water(water, weather, city)
