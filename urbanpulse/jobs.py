@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanpulse.functions.slicing import Slice
-from urbanpulse.operators import enrich
-from urbanpulse.plans import analyses, dashboard, views
+from urbanpulse.operators import constraints, dimensions, enrich
+from urbanpulse.plans import analyses, dashboard, measures, panels, views
+from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.sources.feeds import read_feed
 
 
@@ -304,3 +305,104 @@ def expected_water(spark: SparkSession, source_dir: str) -> DataFrame:
     water, weather, city = _feeds(spark, source_dir, "water_feed", "weather_feed",
                                   "city_master")
     return enrich.expected_water(water, weather, city)
+
+
+# Measures and panels --------------------------------------------------------------
+
+_MEASURE_FEEDS = ("traffic_feed", "air_quality_feed", "electricity_feed", "water_feed",
+                  "emergency_feed", "weather_feed")
+
+
+def measures_by_zone_month(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Business measure set per zone and month."""
+    city = read_feed(spark, source_dir, "city_master")
+    facts = {name: read_feed(spark, source_dir, name) for name in _MEASURE_FEEDS}
+    return measures.measures_by_zone_month(city, facts, year=year)
+
+
+def measures_by_daypart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic and emergency measures per part of the day."""
+    traffic, emergency = _feeds(spark, source_dir, "traffic_feed", "emergency_feed")
+    return measures.measures_by_daypart(traffic, emergency, dimensions.time_dimension(spark))
+
+
+def sensor_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total, online and critical sensors per zone."""
+    iot, city = _feeds(spark, source_dir, "sensor_readings", "city_master")
+    return measures.sensor_measures(iot, city)
+
+
+def vehicle_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Week-over-week vehicle growth per zone and day."""
+    traffic, city = _feeds(spark, source_dir, "traffic_feed", "city_master")
+    return measures.vehicle_growth(traffic, city)
+
+
+def aqi_change(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Month-over-month change of mean AQI per zone."""
+    air, city = _feeds(spark, source_dir, "air_quality_feed", "city_master")
+    return measures.aqi_change(air, city, year=year)
+
+
+def zone_day_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per zone and day with every fact's daily figure."""
+    return panels.zone_day_panel(*_feeds(
+        spark, source_dir, "city_master", "traffic_feed", "weather_feed", "air_quality_feed",
+        "water_feed", "electricity_feed", "emergency_feed", "sensor_readings"))
+
+
+def congestion_by_daypart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic records and mean volume per part of the day and congestion."""
+    (traffic,) = _feeds(spark, source_dir, "traffic_feed")
+    return panels.congestion_by_daypart(traffic)
+
+
+def hospital_dispatch_load(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Monthly incidents and dispatches per receiving hospital."""
+    emergency, hospitals = _feeds(spark, source_dir, "emergency_feed", "hospital_map")
+    return panels.hospital_dispatch_load(emergency, hospitals, year=year)
+
+
+def weather_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demand, air quality and accidents per reported weather label."""
+    return panels.weather_impact(*_feeds(spark, source_dir, "weather_feed", "traffic_feed",
+                                         "air_quality_feed", "electricity_feed", "water_feed"))
+
+
+def approx_sensor_count(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct reporting sensors per day, zone and sensor type."""
+    iot, city = _feeds(spark, source_dir, "sensor_readings", "city_master")
+    return panels.approx_sensor_count(iot, city, rsd=rsd)
+
+
+# Constraint checks ------------------------------------------------------------------
+
+_SOURCE_FEEDS = ("city_master", "weather_feed", "air_quality_feed", "traffic_feed",
+                 "water_feed", "electricity_feed", "emergency_feed", "sensor_readings")
+
+
+def _source_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: read_feed(spark, source_dir, name) for name in _SOURCE_FEEDS}
+
+
+def feed_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts of every required column of every source feed."""
+    return constraints.feed_violations(_source_feeds(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated and conflicting primary keys per source feed."""
+    return constraints.duplicate_keys(_source_feeds(spark, source_dir))
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows referring to unknown zones, days or clock slots."""
+    feeds = _source_feeds(spark, source_dir)
+    return constraints.orphan_rows(feeds, feeds["city_master"])
+
+
+def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each warehouse table as built from the feeds."""
+    return constraints.row_counts(spark, _source_feeds(spark, source_dir),
+                                  dimensions.date_dimension(spark),
+                                  dimensions.time_dimension(spark), WAREHOUSE_SOURCES)
