@@ -8,12 +8,17 @@ dashboard's defaults and can be overridden by keyword.
 
 from __future__ import annotations
 
+import os
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from urbanpulse.functions.slicing import Slice
-from urbanpulse.operators import constraints, dimensions, enrich
+from urbanpulse.functions.slicing import Slice, as_date
+from urbanpulse.operators import constraints, dimensions, enrich, forecasting
 from urbanpulse.plans import analyses, dashboard, measures, panels, views
 from urbanpulse.schemas import WAREHOUSE_SOURCES
+from urbanpulse.session import shared_dir
+from urbanpulse.sources.publish import publish, read_published
 from urbanpulse.sources.feeds import read_feed
 
 
@@ -406,3 +411,88 @@ def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraints.row_counts(spark, _source_feeds(spark, source_dir),
                                   dimensions.date_dimension(spark),
                                   dimensions.time_dimension(spark), WAREHOUSE_SOURCES)
+
+
+# Forecasting ------------------------------------------------------------------------
+
+_TRAINING_FEEDS = ("traffic_feed", "weather_feed", "air_quality_feed", "electricity_feed",
+                   "water_feed")
+
+
+def _training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecasting.training_frame(*_feeds(spark, source_dir, *_TRAINING_FEEDS))
+
+
+def training_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone-day modelling table with calendar features."""
+    return _training_frame(spark, source_dir)
+
+
+def encode_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integer codes of the weather labels the models see."""
+    return forecasting.encode_weather(_training_frame(spark, source_dir))
+
+
+def future_frame(spark: SparkSession, source_dir: str, start="2026-01-01",
+                 days: int = 30) -> DataFrame:
+    """Feature rows for every zone over the forecast period."""
+    city, weather = _feeds(spark, source_dir, "city_master", "weather_feed")
+    codes = forecasting.encode_weather(_training_frame(spark, source_dir))
+    return forecasting.future_frame(city, weather, codes, start=as_date(start), days=days)
+
+
+def fit_linear_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares coefficients of daily electricity and water demand."""
+    frame = _training_frame(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    codes = forecasting.encode_weather(frame)
+    terms = []
+    for metric in forecasting.LINEAR_METRICS:
+        rows = forecasting.model_rows(frame, codes, forecasting.METRIC_TARGETS[metric])
+        terms.append(forecasting.linear_terms(spark, metric, forecasting.fit_linear(rows)))
+    frame.unpersist()
+    return terms[0].unionByName(terms[1])
+
+
+def _fit_forest_job(spark: SparkSession, source_dir: str, metric: str) -> DataFrame:
+    frame = _training_frame(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    codes = forecasting.encode_weather(frame)
+    rows = forecasting.model_rows(frame, codes, forecasting.METRIC_TARGETS[metric])
+    model = forecasting.fit_forest(rows)
+    frame.unpersist()
+    return forecasting.forest_importances(spark, metric, model)
+
+
+def fit_traffic_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random forest of daily zone traffic volume: feature importances."""
+    return _fit_forest_job(spark, source_dir, "Traffic_Volume")
+
+
+def fit_aqi_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Random forest of daily zone AQI: feature importances."""
+    return _fit_forest_job(spark, source_dir, "AQI")
+
+
+def train_and_forecast(spark: SparkSession, source_dir: str, output_root: str | None = None,
+                       start="2026-01-01", days: int = 30) -> DataFrame:
+    """Fit the four metric models, forecast the period for every zone and
+    publish the tall table (forecasts plus actuals) as a new version under
+    ``output_root`` (default: the shared folder's ``urbanpulse/forecasts``).
+    Returns the published table."""
+    root = output_root or os.path.join(shared_dir(spark), "urbanpulse", "forecasts")
+    city, weather = _feeds(spark, source_dir, "city_master", "weather_feed")
+    frame = _training_frame(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    codes = forecasting.encode_weather(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    models = forecasting.fit_models(spark, frame, codes)
+    future = forecasting.future_frame(city, weather, codes, start=as_date(start), days=days)
+    tall = forecasting.forecast_table(spark, frame, codes, future, models)
+    publish(spark, root, {"forecasts": tall})
+    frame.unpersist()
+    codes.unpersist()
+    return read_published(spark, root, "forecasts")
+
+
+def forecast_series(spark: SparkSession, source_dir: str, metric: str = "Traffic_Volume",
+                    zone: int = 0) -> DataFrame:
+    """Chart series of one forecast metric per date and scenario."""
+    tall = train_and_forecast(spark, source_dir)
+    return forecasting.forecast_series(tall, metric=metric, zone=zone)
