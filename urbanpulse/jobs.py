@@ -12,10 +12,11 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from urbanpulse.functions.slicing import Slice, as_date
-from urbanpulse.operators import constraints, dimensions, enrich, forecasting
-from urbanpulse.plans import analyses, dashboard, measures, panels, views
+from urbanpulse.operators import constraints, dimensions, enrich, forecasting, telemetry
+from urbanpulse.plans import analyses, anomalies, dashboard, measures, panels, views
 from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.session import shared_dir
 from urbanpulse.sources.publish import publish, read_published
@@ -496,3 +497,54 @@ def forecast_series(spark: SparkSession, source_dir: str, metric: str = "Traffic
     """Chart series of one forecast metric per date and scenario."""
     tall = train_and_forecast(spark, source_dir)
     return forecasting.forecast_series(tall, metric=metric, zone=zone)
+
+
+# Sensor anomalies ------------------------------------------------------------------
+
+def fill_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reading and battery level filled forward per sensor in time order."""
+    iot, city = _feeds(spark, source_dir, "sensor_readings", "city_master")
+    return telemetry.fill_telemetry(iot, city).select(
+        "sensor_id", "timestamp", "sensor_type", "reading", "battery_level", "reading_filled",
+        "battery_filled")
+
+
+def _scored(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    shared_dir(spark)
+    iot, city = _feeds(spark, source_dir, "sensor_readings", "city_master")
+    return anomalies.score_anomalies(spark, iot, city), city
+
+
+def score_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Isolation-forest score and flag for every reading of a known zone."""
+    return _scored(spark, source_dir)[0]
+
+
+def anomaly_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings and flagged readings per sensor type."""
+    return anomalies.anomaly_counts(_scored(spark, source_dir)[0])
+
+
+def anomaly_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flagged readings with the zone name, newest first."""
+    scored, city = _scored(spark, source_dir)
+    return anomalies.anomaly_log(scored, city)
+
+
+def detect_anomalies(spark: SparkSession, source_dir: str,
+                     output_root: str | None = None) -> DataFrame:
+    """Score every reading, publish the anomaly log as a new version under
+    ``output_root`` (default: the shared folder's ``urbanpulse/anomalies``)
+    and return the published log."""
+    root = output_root or os.path.join(shared_dir(spark), "urbanpulse", "anomalies")
+    scored, city = _scored(spark, source_dir)
+    publish(spark, root, {"anomaly_log": anomalies.anomaly_log(scored, city)})
+    return read_published(spark, root, "anomaly_log").orderBy(
+        F.col("timestamp").desc(), "sensor_id")
+
+
+def anomaly_feed(spark: SparkSession, source_dir: str, sensor_type: str | None = None,
+                 k: int = 25) -> DataFrame:
+    """The newest anomalies for the dashboard feed, optionally of one type."""
+    scored, city = _scored(spark, source_dir)
+    return anomalies.anomaly_feed(anomalies.anomaly_log(scored, city), sensor_type, k)
