@@ -18,8 +18,11 @@ from urbanpulse.functions.slicing import Slice, as_date
 from urbanpulse.operators import constraints, dimensions, enrich, forecasting, telemetry
 from urbanpulse.plans import analyses, anomalies, dashboard, measures, panels, views
 from urbanpulse.schemas import WAREHOUSE_SOURCES
-from urbanpulse.session import shared_dir
+from urbanpulse.session import new_run_dir, shared_dir
 from urbanpulse.sources.publish import publish, read_published
+from urbanpulse.streaming import dashboard as stream_dashboard
+from urbanpulse.streaming import ingest, scoring
+from urbanpulse.streaming import sources as stream_sources
 from urbanpulse.sources.feeds import read_feed
 
 
@@ -548,3 +551,58 @@ def anomaly_feed(spark: SparkSession, source_dir: str, sensor_type: str | None =
     """The newest anomalies for the dashboard feed, optionally of one type."""
     scored, city = _scored(spark, source_dir)
     return anomalies.anomaly_feed(anomalies.anomaly_log(scored, city), sensor_type, k)
+
+
+# Streaming ----------------------------------------------------------------------------
+
+def _stream_root(spark: SparkSession, job: str, output_root: str | None) -> str:
+    return output_root or new_run_dir(spark, job)
+
+
+def stream_sensor_ingest(spark: SparkSession, source_dir: str,
+                         output_root: str | None = None) -> DataFrame:
+    """Stream the telemetry feed into the de-duplicated telemetry fact table
+    (quarantining invalid rows) and return the table once all available
+    input is in. Passing the same ``output_root`` again resumes the ingest."""
+    root = _stream_root(spark, "stream_sensor_ingest", output_root)
+    (city,) = _feeds(spark, source_dir, "city_master")
+    stream = stream_sources.read_feed_stream(spark, source_dir, "sensor_readings")
+    ingest.start_ingest(spark, stream, city, ingest.SENSOR_INGEST, root).awaitTermination()
+    return ingest.read_fact(spark, root, ingest.SENSOR_INGEST)
+
+
+def stream_traffic_ingest(spark: SparkSession, source_dir: str,
+                          output_root: str | None = None) -> DataFrame:
+    """Stream the traffic feed into the validated, de-duplicated traffic fact
+    table and return it once all available input is in."""
+    root = _stream_root(spark, "stream_traffic_ingest", output_root)
+    (city,) = _feeds(spark, source_dir, "city_master")
+    stream = stream_sources.read_feed_stream(spark, source_dir, "traffic_feed")
+    ingest.start_ingest(spark, stream, city, ingest.TRAFFIC_INGEST, root).awaitTermination()
+    return ingest.read_fact(spark, root, ingest.TRAFFIC_INGEST)
+
+
+def stream_iot_dashboard(spark: SparkSession, source_dir: str,
+                         output_root: str | None = None) -> DataFrame:
+    """Maintain the daily sensor dashboard from the streamed telemetry and
+    return its current state."""
+    root = _stream_root(spark, "stream_iot_dashboard", output_root)
+    (city,) = _feeds(spark, source_dir, "city_master")
+    stream = stream_sources.read_feed_stream(spark, source_dir, "sensor_readings")
+    stream_dashboard.start_dashboard(spark, stream, city, root).awaitTermination()
+    return stream_dashboard.current_dashboard(spark, root, city)
+
+
+def stream_anomaly_scoring(spark: SparkSession, source_dir: str,
+                           output_root: str | None = None) -> DataFrame:
+    """Fit the per-type forests on the telemetry history, then score the
+    streamed telemetry and append flagged readings to the live anomaly log;
+    returns the log."""
+    root = _stream_root(spark, "stream_anomaly_scoring", output_root)
+    iot, city = _feeds(spark, source_dir, "sensor_readings", "city_master")
+    features = telemetry.fill_telemetry(iot, city).checkpoint(eager=True)
+    model = anomalies.fit_sensor_forests(features)
+    offsets = scoring.fit_offsets(spark, features, model)
+    stream = stream_sources.read_feed_stream(spark, source_dir, "sensor_readings")
+    scoring.start_live_scoring(spark, stream, city, model, offsets, root).awaitTermination()
+    return spark.read.parquet(os.path.join(root, "log"))

@@ -234,6 +234,17 @@ def raw_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
     return scored.withColumn(output, F.when(~F.isnan(output), F.col(output)))
 
 
+def offsets(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
+            contamination: float = 0.005) -> DataFrame:
+    """(group, ``_offset``): each group's ``contamination`` quantile of raw
+    scores, from a scoring pass that carries only the group and features."""
+    quantile = max(contamination - 2.0 / QUANTILE_ACCURACY, 0.0)
+    return raw_scores(spark, df.select(model.group_col, *model.feature_cols), model) \
+        .where(F.col("raw_score").isNotNull()) \
+        .groupBy(model.group_col).agg(
+            F.percentile_approx("raw_score", quantile, QUANTILE_ACCURACY).alias("_offset"))
+
+
 def score(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
           contamination: float = 0.005, score_col: str = "anomaly_score",
           flag_col: str = "is_anomaly", digits: int = 4) -> DataFrame:
@@ -242,12 +253,7 @@ def score(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
     for every row. Rows of unmodelled groups get a null score and 'No'."""
     group_col = model.group_col
     raw = raw_scores(spark, df, model)
-    quantile = max(contamination - 2.0 / QUANTILE_ACCURACY, 0.0)
-    offsets = raw_scores(spark, df.select(group_col, *model.feature_cols), model) \
-        .where(F.col("raw_score").isNotNull()) \
-        .groupBy(group_col).agg(
-            F.percentile_approx("raw_score", quantile, QUANTILE_ACCURACY).alias("_offset"))
-    centred = raw.join(offsets, group_col, "left") \
+    centred = raw.join(offsets(spark, df, model, contamination), group_col, "left") \
         .withColumn("_score", F.col("raw_score") - F.col("_offset"))
     return centred.withColumn(score_col, F.bround("_score", digits)) \
         .withColumn(flag_col, F.when(F.col("_score") < 0, "Yes").otherwise("No")) \
