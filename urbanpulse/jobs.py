@@ -19,6 +19,7 @@ from urbanpulse.operators import constraints, dimensions, enrich, forecasting, t
 from urbanpulse.plans import analyses, anomalies, dashboard, measures, panels, views
 from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.session import new_run_dir, shared_dir
+from urbanpulse.sources import warehouse
 from urbanpulse.sources.publish import publish, read_published
 from urbanpulse.streaming import dashboard as stream_dashboard
 from urbanpulse.streaming import ingest, scoring
@@ -606,3 +607,15 @@ def stream_anomaly_scoring(spark: SparkSession, source_dir: str,
     stream = stream_sources.read_feed_stream(spark, source_dir, "sensor_readings")
     scoring.start_live_scoring(spark, stream, city, model, offsets, root).awaitTermination()
     return spark.read.parquet(os.path.join(root, "log"))
+
+
+# Warehouse load ----------------------------------------------------------------------
+
+def load_warehouse(spark: SparkSession, source_dir: str,
+                   warehouse_root: str | None = None) -> DataFrame:
+    """Validate every feed and, when all constraints hold, publish the ten
+    warehouse tables as one new version under ``warehouse_root`` (default:
+    the shared folder's ``urbanpulse/warehouse``). Returns the per-table
+    report."""
+    root = warehouse_root or os.path.join(shared_dir(spark), "urbanpulse", "warehouse")
+    return warehouse.load_warehouse(spark, _source_feeds(spark, source_dir), root)
