@@ -119,21 +119,31 @@ class GroupForest:
     value: np.ndarray
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
-        """Mean path length over all trees for each row of ``x``."""
-        trees = self.feature.shape[0]
-        node = np.zeros((len(x), trees), dtype=np.int64)
-        tree_ix = np.broadcast_to(np.arange(trees), node.shape)
-        rows = np.broadcast_to(np.arange(len(x))[:, None], node.shape)
-        for _ in range(self.max_depth + 1):
-            feat = self.feature[tree_ix, node]
-            inner = feat >= 0
-            if not inner.any():
-                break
-            xv = x[rows, np.where(inner, feat, 0)]
-            nxt = np.where(xv <= self.threshold[tree_ix, node],
-                           self.left[tree_ix, node], self.right[tree_ix, node])
-            node = np.where(inner, nxt, node)
-        return self.value[tree_ix, node].mean(axis=1)
+        """Mean path length over all trees for each row of ``x``.
+
+        All trees are walked at once on flattened node arrays; each level
+        only touches the (row, tree) pairs still at an inner node.
+        """
+        trees, width = self.feature.shape
+        n, dims = x.shape
+        base = (np.arange(trees) * width)[:, None]
+        feature = self.feature.ravel()
+        threshold = self.threshold.ravel()
+        left = (self.left + base).ravel()
+        right = (self.right + base).ravel()
+        value = self.value.ravel()
+        node = np.tile(np.arange(trees) * width, n)
+        row_offset = np.repeat(np.arange(n) * dims, trees)
+        flat_x = x.ravel()
+        active = np.flatnonzero(feature[node] >= 0)
+        while active.size:
+            at = node[active]
+            f = feature[at]
+            go_left = flat_x[row_offset[active] + f] <= threshold[at]
+            nxt = np.where(go_left, left[at], right[at])
+            node[active] = nxt
+            active = active[feature[nxt] >= 0]
+        return value[node].reshape(n, trees).mean(axis=1)
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:
         """Negated anomaly score of the original paper: -2^(-E[h]/c(psi)),
@@ -234,26 +244,33 @@ def raw_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
     return scored.withColumn(output, F.when(~F.isnan(output), F.col(output)))
 
 
-def offsets(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
-            contamination: float = 0.005) -> DataFrame:
-    """(group, ``_offset``): each group's ``contamination`` quantile of raw
-    scores, from a scoring pass that carries only the group and features."""
+def offsets(spark: SparkSession, raw: DataFrame, group_col: str,
+            contamination: float = 0.005, raw_col: str = "raw_score") -> DataFrame:
+    """(group, ``_offset``): each group's ``contamination`` quantile of the
+    raw scores in ``raw`` (an approximate-percentile sketch per group,
+    merged map-side)."""
     quantile = max(contamination - 2.0 / QUANTILE_ACCURACY, 0.0)
-    return raw_scores(spark, df.select(model.group_col, *model.feature_cols), model) \
-        .where(F.col("raw_score").isNotNull()) \
-        .groupBy(model.group_col).agg(
-            F.percentile_approx("raw_score", quantile, QUANTILE_ACCURACY).alias("_offset"))
+    return raw.where(F.col(raw_col).isNotNull()).groupBy(group_col).agg(
+        F.percentile_approx(raw_col, quantile, QUANTILE_ACCURACY).alias("_offset"))
 
 
 def score(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
           contamination: float = 0.005, score_col: str = "anomaly_score",
-          flag_col: str = "is_anomaly", digits: int = 4) -> DataFrame:
+          flag_col: str = "is_anomaly", digits: int = 4,
+          materialize: bool = True) -> DataFrame:
     """Anomaly score (raw score minus the group's ``contamination`` quantile,
     rounded to ``digits``) and a Yes/No flag (score below 0, before rounding)
-    for every row. Rows of unmodelled groups get a null score and 'No'."""
+    for every row. Rows of unmodelled groups get a null score and 'No'.
+
+    The trees are walked once per row: with ``materialize`` the raw scores
+    are checkpointed, and both the per-group quantiles and the final scores
+    read them back instead of scoring again.
+    """
     group_col = model.group_col
     raw = raw_scores(spark, df, model)
-    centred = raw.join(offsets(spark, df, model, contamination), group_col, "left") \
+    if materialize:
+        raw = raw.checkpoint(eager=True)
+    centred = raw.join(offsets(spark, raw, group_col, contamination), group_col, "left") \
         .withColumn("_score", F.col("raw_score") - F.col("_offset"))
     return centred.withColumn(score_col, F.bround("_score", digits)) \
         .withColumn(flag_col, F.when(F.col("_score") < 0, "Yes").otherwise("No")) \

@@ -31,14 +31,16 @@ def score_anomalies(spark: SparkSession, iot: DataFrame, city: DataFrame,
     """Score and flag every reading of a known zone.
 
     The filled features are read several times (type counts, training
-    sample, scoring and offsets), so they are checkpointed once to the
-    session's checkpoint folder, which also cuts the lineage of the windows.
+    sample, scoring), so they are checkpointed once to the session's
+    checkpoint folder, which also cuts the lineage of the windows; the raw
+    scores are checkpointed too, so the trees are walked once per reading.
     """
     features = fill_telemetry(iot, city)
     if materialize:
         features = features.checkpoint(eager=True)
     model = fit_sensor_forests(features, seed=seed, min_rows=min_rows)
-    scored = isolation_forest.score(spark, features, model, contamination=contamination)
+    scored = isolation_forest.score(spark, features, model, contamination=contamination,
+                                    materialize=materialize)
     return scored.select(
         "sensor_id", "timestamp", "zone_id", "sensor_type", "reading", "battery_level", "unit",
         "reading_filled", "battery_filled", "anomaly_score", "is_anomaly")

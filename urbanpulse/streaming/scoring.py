@@ -92,5 +92,7 @@ def fit_offsets(spark: SparkSession, features: DataFrame,
                 model: isolation_forest.IsolationForestModel,
                 contamination: float = 0.005) -> dict[str, float]:
     """Per-type offsets on the history; one row per type reaches the driver."""
-    rows = isolation_forest.offsets(spark, features, model, contamination).collect()
+    raw = isolation_forest.raw_scores(
+        spark, features.select(model.group_col, *model.feature_cols), model)
+    rows = isolation_forest.offsets(spark, raw, model.group_col, contamination).collect()
     return {r[0]: float(r[1]) for r in rows}
