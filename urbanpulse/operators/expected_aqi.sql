@@ -11,7 +11,7 @@ WITH x AS (
 ), e AS (
     SELECT date, zone_id, aqi,
            CASE WHEN raw IS NOT NULL THEN
-               least(greatest(round_even(raw::VARCHAR::DECIMAL(38,18), 0)::DOUBLE, 20.0), 500.0)::INTEGER
+               least(greatest(round_even(raw::DOUBLE, 0), 20.0), 500.0)::INTEGER
            END AS expected_aqi
     FROM x
 )

@@ -2,7 +2,7 @@
 WITH x AS (
     SELECT p.date, p.zone_id, p.consumption_kwh,
            CASE WHEN w.temperature IS NOT NULL THEN
-               c.population * 0.02
+               c.population::DOUBLE * 0.02
                * CASE WHEN w.temperature > 35 THEN 1.4 WHEN w.temperature > 30 THEN 1.2
                       WHEN w.temperature < 15 THEN 1.15 ELSE 1.0 END
                * CASE w.weather WHEN 'Storm' THEN 1.08 WHEN 'Rain' THEN 1.03 ELSE 1.0 END
