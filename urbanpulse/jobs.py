@@ -9,6 +9,7 @@ dashboard's defaults and can be overridden by keyword.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -450,10 +451,12 @@ def fit_linear_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares coefficients of daily electricity and water demand."""
     frame = _training_frame(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
     codes = forecasting.encode_weather(frame)
-    terms = []
-    for metric in forecasting.LINEAR_METRICS:
+    def fit(metric):
         rows = forecasting.model_rows(frame, codes, forecasting.METRIC_TARGETS[metric])
-        terms.append(forecasting.linear_terms(spark, metric, forecasting.fit_linear(rows)))
+        return forecasting.linear_terms(spark, metric, forecasting.fit_linear(rows))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        terms = list(pool.map(fit, forecasting.LINEAR_METRICS))
     frame.unpersist()
     return terms[0].unionByName(terms[1])
 
