@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions.slicing import Slice, as_date
 from urbanpulse.operators import constraints, dimensions, enrich, forecasting, telemetry
-from urbanpulse.plans import analyses, anomalies, dashboard, measures, panels, views
+from urbanpulse.plans import analyses, anomalies, dashboard, measures, panels, sensor_health, views
 from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.session import new_run_dir, shared_dir
 from urbanpulse.sources import warehouse
@@ -622,3 +622,18 @@ def load_warehouse(spark: SparkSession, source_dir: str,
     report."""
     root = warehouse_root or os.path.join(shared_dir(spark), "urbanpulse", "warehouse")
     return warehouse.load_warehouse(spark, _source_feeds(spark, source_dir), root)
+
+
+# Sensor health ----------------------------------------------------------------------
+
+def sensor_outages(spark: SparkSession, source_dir: str, min_hours: float = 6.0) -> DataFrame:
+    """Reporting gaps longer than ``min_hours`` per sensor."""
+    iot, city = _feeds(spark, source_dir, "sensor_readings", "city_master")
+    return sensor_health.sensor_outages(iot, city, min_hours=min_hours)
+
+
+def zone_risk_profile(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+    """Monthly incident, accident, congestion and air risk per zone."""
+    city, traffic, air, emergency = _feeds(spark, source_dir, "city_master", "traffic_feed",
+                                           "air_quality_feed", "emergency_feed")
+    return panels.zone_risk_profile(city, traffic, air, emergency, year=year)

@@ -52,6 +52,23 @@ def forward_fill(readings: DataFrame, columns: list[str], key: str = "sensor_id"
                        *[f"_carry_{c}" for c in columns])
 
 
+def previous_time(readings: DataFrame, key: str = "sensor_id", order: str = "timestamp",
+                  output: str = "previous_timestamp") -> DataFrame:
+    """Add the time of the same ``key``'s previous reading (null for its
+    first), with the same day-chunk scheme as ``forward_fill``: a lag inside
+    each (key, day) chunk, and for a chunk's first row the latest time of the
+    key's latest earlier chunk."""
+    chunk = "_prev_day"
+    rows = readings.withColumn(chunk, F.to_date(order))
+    within = Window.partitionBy(key, chunk).orderBy(order)
+    rows = rows.withColumn("_lag", F.lag(order).over(within))
+    summary = rows.groupBy(key, chunk).agg(F.max(order).alias("_chunk_last"))
+    earlier = Window.partitionBy(key).orderBy(chunk)
+    carry = summary.select(key, chunk, F.lag("_chunk_last").over(earlier).alias("_carry"))
+    return rows.join(carry, [key, chunk], "left").withColumn(
+        output, F.coalesce(F.col("_lag"), F.col("_carry"))).drop(chunk, "_lag", "_carry")
+
+
 def fill_telemetry(iot: DataFrame, city: DataFrame) -> DataFrame:
     """Model features for anomaly scoring: reading and battery level filled
     forward per sensor in time order (0 before a sensor's first value).

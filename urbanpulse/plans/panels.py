@@ -16,6 +16,7 @@ from urbanpulse.functions.rules import (
     slot_hour)
 from urbanpulse.functions.slicing import CALENDAR_END, CALENDAR_START
 from urbanpulse.operators.dimensions import zone_days
+from urbanpulse.operators.dimensions import zone_months as zone_months_frame
 from urbanpulse.operators.zones import known_zones
 
 _PANEL_COLUMNS = {
@@ -163,3 +164,51 @@ def approx_sensor_count(iot: DataFrame, city: DataFrame, rsd: float = 0.01) -> D
     return known_zones(iot, city).groupBy(
         F.to_date("timestamp").alias("date"), "zone_id", "sensor_type"
     ).agg(F.approx_count_distinct("sensor_id", rsd).alias("approx_sensors"))
+
+
+def zone_risk_profile(city: DataFrame, traffic: DataFrame, air: DataFrame,
+                      emergency: DataFrame, year: int = 2025,
+                      unsafe_aqi: int = 150) -> DataFrame:
+    """Per zone and month of ``year``: incidents per 100,000 residents,
+    traffic accident rate, share of traffic records in severe congestion
+    (speed-derived) and days with AQI above ``unsafe_aqi``.
+
+    The three facts are projected onto one schema, unioned and aggregated in
+    a single shuffle; every zone gets all twelve months.
+    """
+    keys = ["zone_id", "month"]
+    null = F.lit(None)
+
+    def dated(df):
+        return known_zones(df.where(F.year("date") == year), city).withColumn(
+            "month", F.month("date"))
+
+    def project(df, **cols):
+        names = {"incident": "int", "traffic_row": "int", "accident": "int",
+                 "severe": "int", "unsafe": "int"}
+        return df.select(*keys, *[(cols.get(n, null)).cast(t).alias(n) for n, t in names.items()])
+
+    speed = F.col("average_speed")
+    rows = project(zone_months_frame(city)).unionByName(
+        project(dated(traffic), traffic_row=F.lit(1), accident=F.col("accidents"),
+                severe=F.when(speed.isNotNull(), (congestion_level(speed) == "Severe").cast("int")))
+    ).unionByName(
+        project(dated(air), unsafe=(F.col("aqi") > unsafe_aqi).cast("int"))
+    ).unionByName(project(dated(emergency), incident=F.lit(1)))
+    sums = rows.groupBy(*keys).agg(
+        F.count("incident").alias("incidents"),
+        F.count("traffic_row").alias("traffic_records"),
+        F.sum("accident").alias("accidents"),
+        F.sum("severe").alias("severe_records"),
+        F.count("severe").alias("speed_records"),
+        F.coalesce(F.sum("unsafe"), F.lit(0)).cast("bigint").alias("unsafe_aqi_days"),
+    )
+    return sums.join(city.select("zone_id", "zone", "population"), "zone_id").select(
+        "zone_id", "zone", F.col("month").cast("int"), "incidents",
+        (F.col("incidents") * 100000.0 / F.col("population")).alias("incidents_per_100k"),
+        F.try_divide(F.coalesce(F.col("accidents"), F.lit(0)) * 100.0,
+                     F.nullif(F.col("traffic_records"), F.lit(0))).alias("accident_rate_pct"),
+        F.try_divide(F.col("severe_records") * 100.0,
+                     F.nullif(F.col("speed_records"), F.lit(0))).alias("severe_congestion_pct"),
+        "unsafe_aqi_days",
+    ).orderBy("zone_id", "month")
