@@ -210,3 +210,24 @@ def test_panel_counts_are_zero_without_rows(spark, city):
     assert len(rows) == 3 * 365
     assert all(r.incidents == 0 and r.critical_readings == 0 and r.total_vehicles is None
                for r in rows)
+
+
+def test_measure_registry_matches_the_dedicated_sensor_counts(spark, data_root):
+    source = f"{data_root}/odd"
+    iot = spark.read.parquet(f"{source}/sensor_readings.parquet")
+    city = spark.read.parquet(f"{source}/city_master.parquet")
+    known = iot.join(city.select("zone_id"), "zone_id", "left_semi")
+    frame = city.select("zone_id")
+    names = ["total_sensors", "online_sensors", "critical_sensors"]
+    got = measures.evaluate({"sensor_readings": known}, names, ["zone_id"], frame)
+    expected = measures.sensor_measures(iot, city)
+    assert_same_rows(spark_rows(got.orderBy("zone_id")), spark_rows(expected))
+
+
+def test_parameterised_sql_over_registered_feeds(spark, data_root):
+    from urbanpulse.sources.feeds import read_feed
+    from urbanpulse.sources.warehouse import register_feeds
+    source = f"{data_root}/sf0.01"
+    register_feeds(spark, {"traffic_feed": read_feed(spark, source, "traffic_feed")})
+    got = spark.sql("SELECT count(*) AS n FROM traffic_feed WHERE zone_id = ?", args=[2]).first().n
+    assert got == read_feed(spark, source, "traffic_feed").where("zone_id = 2").count()

@@ -147,9 +147,12 @@ class GroupForest:
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:
         """Negated anomaly score of the original paper: -2^(-E[h]/c(psi)),
-        lower is more anomalous."""
+        lower is more anomalous. Repeated feature rows (common with rounded
+        sensor values) are walked once."""
         norm = float(average_path_length([self.psi])[0]) or 1.0
-        return -np.power(2.0, -self.path_lengths(x) / norm)
+        distinct, back = np.unique(x, axis=0, return_inverse=True)
+        scores = -np.power(2.0, -self.path_lengths(distinct) / norm)
+        return scores[back.reshape(-1)]
 
 
 @dataclass

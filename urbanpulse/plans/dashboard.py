@@ -123,13 +123,18 @@ def dashboard_overview(spark: SparkSession, traffic: DataFrame, air: DataFrame,
 ALL_ZONES_LABEL = "All Zones"
 
 
+def date_bounds(calendar: DataFrame) -> DataFrame:
+    """First and last date of a calendar (one row)."""
+    return calendar.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
 def zone_options(spark: SparkSession, city: DataFrame, calendar: DataFrame | None = None
                  ) -> DataFrame:
     """Zone choices in id order after an 'All Zones' entry (id 0), with the
     calendar's first and last date on every row. The city master is a small
     dimension, so numbering it in one ordered window is cheap."""
     calendar = calendar if calendar is not None else date_dimension(spark)
-    bounds = calendar.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    bounds = date_bounds(calendar)
     zones = city.select(
         F.row_number().over(Window.orderBy("zone_id")).alias("position"), "zone_id", "zone")
     everything = spark.range(1).select(

@@ -47,6 +47,14 @@ MEASURES: dict[str, Measure] = {
     "emergency_response_time": Measure("emergency_feed", lambda: F.avg("response_time_min")),
     "average_temperature": Measure("weather_feed", lambda: F.avg("temperature")),
     "rainfall": Measure("weather_feed", lambda: F.sum("rainfall_mm")),
+    # Sensor measures count distinct sensors (not readings); a sensor can be
+    # both online and critical. ``sensor_measures`` computes the same counts
+    # in two aggregation steps for very large telemetry.
+    "total_sensors": Measure("sensor_readings", lambda: F.count_distinct("sensor_id")),
+    "online_sensors": Measure("sensor_readings", lambda: F.count_distinct(
+        F.when(F.col("status").isin("Normal", "Warning"), F.col("sensor_id")))),
+    "critical_sensors": Measure("sensor_readings", lambda: F.count_distinct(
+        F.when(F.col("status") == "Critical", F.col("sensor_id")))),
 }
 
 

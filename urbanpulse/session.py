@@ -10,10 +10,19 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for: adaptive execution (coalesces small
 # shuffle partitions, splits skewed ones, turns joins into broadcasts on
 # observed sizes) and UTC so dates never shift with the host's zone.
+#
+# On large clusters, shuffle partitions are sized by adaptive execution from
+# an advisory target, scans split files into 256 MB partitions, and
+# streaming state lives in RocksDB (off-heap, incremental checkpoints)
+# instead of executor heaps.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
