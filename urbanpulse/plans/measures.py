@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbanpulse.functions.rules import count_where
 from urbanpulse.operators.dimensions import zone_days, zone_months
 from urbanpulse.operators.zones import known_zones
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from urbanpulse.functions.rules import count_where
 from urbanpulse.plans.views import iot_dashboard_from_sensor_days
-from urbanpulse.streaming.ingest import _committed
+from urbanpulse.streaming.ingest import committed
 
 STATE_KEY = ["date", "zone_id", "sensor_type", "sensor_id"]
 
@@ -49,7 +49,7 @@ def start_dashboard(spark: SparkSession, readings: DataFrame, city: DataFrame, r
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = os.path.join(updates, f"batch_id={batch_id}")
-        if not _committed(spark, target):
+        if not committed(spark, target):
             batch.write.mode("append").parquet(target)
 
     writer = sensor_day_state(readings, city).writeStream.outputMode("update") \
