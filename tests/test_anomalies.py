@@ -137,3 +137,16 @@ def test_log_and_feed_shape(spark):
     assert len(feed) == 3
     assert [r.timestamp for r in feed] == sorted((r.timestamp for r in feed), reverse=True)
     assert anomalies.anomaly_feed(log, sensor_type="Flat").count() == 0
+
+
+def test_forests_over_the_broadcast_limit_are_scored_in_passes(spark):
+    df, city = _planted(spark)
+    features = df.withColumnRenamed("reading", "reading_filled") \
+        .withColumnRenamed("battery_level", "battery_filled")
+    model = anomalies.fit_sensor_forests(features)
+    key = ["sensor_id", "timestamp"]
+    one = isolation_forest.raw_scores(spark, features, model).toPandas()
+    # A one-byte budget forces one pass per group.
+    many = isolation_forest.raw_scores(spark, features, model, broadcast_limit=1).toPandas()
+    pd.testing.assert_frame_equal(one.sort_values(key).reset_index(drop=True),
+                                  many.sort_values(key).reset_index(drop=True))

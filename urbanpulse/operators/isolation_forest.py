@@ -221,29 +221,73 @@ def fit(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[s
     return IsolationForestModel(group_col, feature_cols, forests)
 
 
-def raw_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
-               output: str = "raw_score") -> DataFrame:
-    """``df`` with the raw score of every row (null for unmodelled groups).
+# Largest set of trees broadcast at once. Forests beyond it (very many
+# groups) are scored in several map-only passes, each over its own groups.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-    The model is broadcast once; each Arrow batch is scored group by group
-    with vectorised numpy."""
-    shared = spark.sparkContext.broadcast({g: asdict(f) for g, f in model.forests.items()})
-    group_col, features = model.group_col, model.feature_cols
+
+def _forest_bytes(forest: GroupForest) -> int:
+    return sum(a.nbytes for a in (forest.feature, forest.threshold, forest.left, forest.right,
+                                  forest.value))
+
+
+def _chunks(forests: dict[str, GroupForest], limit: int) -> list[dict[str, GroupForest]]:
+    chunks, current, size = [], {}, 0
+    for group in sorted(forests):
+        need = _forest_bytes(forests[group])
+        if current and size + need > limit:
+            chunks.append(current)
+            current, size = {}, 0
+        current[group] = forests[group]
+        size += need
+    if current:
+        chunks.append(current)
+    return chunks
+
+
+def _score_pass(spark: SparkSession, df: DataFrame, forests: dict[str, GroupForest],
+                group_col: str, features: list[str], output: str) -> DataFrame:
+    shared = spark.sparkContext.broadcast({g: asdict(f) for g, f in forests.items()})
     schema = T.StructType(df.schema.fields + [T.StructField(output, T.DoubleType())])
 
     def score(batches):
-        forests = {g: GroupForest(**arrays) for g, arrays in shared.value.items()}
+        local = {g: GroupForest(**arrays) for g, arrays in shared.value.items()}
         for pdf in batches:
             result = np.full(len(pdf), np.nan)
             groups = pdf[group_col].to_numpy()
-            for group, forest in forests.items():
+            for group, forest in local.items():
                 mask = groups == group
                 if mask.any():
                     result[mask] = forest.raw_scores(pdf.loc[mask, features].to_numpy(dtype=float))
             pdf[output] = result
             yield pdf
 
-    scored = df.mapInPandas(score, schema=schema)
+    return df.mapInPandas(score, schema=schema)
+
+
+def raw_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
+               output: str = "raw_score",
+               broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` with the raw score of every row (null for unmodelled groups).
+
+    The trees are broadcast and each Arrow batch is scored group by group
+    with vectorised numpy, without a shuffle. When the forests together
+    exceed ``broadcast_limit``, they are split into chunks under the limit
+    and every chunk scores only its own groups' rows in a separate pass.
+    """
+    group_col, features = model.group_col, model.feature_cols
+    chunks = _chunks(model.forests, broadcast_limit)
+    if len(chunks) <= 1:
+        scored = _score_pass(spark, df, chunks[0] if chunks else {}, group_col, features, output)
+    else:
+        modelled = list(model.forests)
+        passes = [_score_pass(spark, df.where(F.col(group_col).isin(list(chunk))), chunk,
+                              group_col, features, output) for chunk in chunks]
+        rest = df.where(~F.col(group_col).isin(modelled) | F.col(group_col).isNull()) \
+            .withColumn(output, F.lit(None).cast("double"))
+        scored = rest
+        for part in passes:
+            scored = scored.unionByName(part)
     return scored.withColumn(output, F.when(~F.isnan(output), F.col(output)))
 
 
