@@ -150,3 +150,21 @@ def test_forests_over_the_broadcast_limit_are_scored_in_passes(spark):
     many = isolation_forest.raw_scores(spark, features, model, broadcast_limit=1).toPandas()
     pd.testing.assert_frame_equal(one.sort_values(key).reset_index(drop=True),
                                   many.sort_values(key).reset_index(drop=True))
+
+
+def test_flagged_share_stays_within_contamination_on_real_feeds(spark, small_dir):
+    from urbanpulse import jobs
+    counts = jobs.anomaly_counts(spark, small_dir).collect()
+    assert counts
+    for r in counts:
+        assert 0 <= r.flagged <= 0.005 * r.total_readings + 1
+
+
+def test_detect_anomalies_publishes_exactly_the_flagged_readings(spark, small_dir, scratch):
+    from urbanpulse import jobs
+    published = jobs.detect_anomalies(spark, small_dir, output_root=f"{scratch}/anomalies")
+    assert published.columns == anomalies.LOG_COLUMNS
+    rows = published.collect()
+    assert rows and all(r.is_anomaly == "Yes" and r.anomaly_score < 0.0001 for r in rows)
+    total = sum(r.flagged for r in jobs.anomaly_counts(spark, small_dir).collect())
+    assert len(rows) == total

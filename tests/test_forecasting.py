@@ -99,3 +99,19 @@ def test_unseen_weather_label_codes_to_zero(spark):
     got = {r.weather: r.weather_code
            for r in forecasting.with_weather_code(rows, codes).collect()}
     assert got == {"Snow": 0, None: 0, "Rain": 1}
+
+
+def test_forecast_series_equals_a_brute_force_aggregation(spark, small_dir):
+    published = jobs.train_and_forecast(spark, small_dir)
+    tall = published.toPandas()
+    for metric, zone in (("Water_Consumption", 0), ("AQI", 2)):
+        got = forecasting.forecast_series(published, metric, zone).toPandas()
+        rows = tall[tall.metric_name == metric]
+        if zone:
+            rows = rows[rows.zone_id == zone]
+        grouped = rows.groupby(["date", "scenario"])["forecast_value"]
+        expected = (grouped.mean() if metric == "AQI" else grouped.sum(min_count=1)).reset_index()
+        merged = got.merge(expected, on=["date", "scenario"], how="outer")
+        assert len(merged) == len(got) == len(expected)
+        np.testing.assert_allclose(merged["value"].astype(float),
+                                   merged["forecast_value"].astype(float), rtol=1e-9)
