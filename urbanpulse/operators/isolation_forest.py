@@ -90,6 +90,7 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
             t = float(lo[f])
         go_left = part[:, f] <= t
         feature[node], threshold[node] = f, t
+        # Children are created side by side: right is always left + 1.
         left_node, right_node = new_node(), new_node()
         left[node], right[node] = left_node, right_node
         stack.append((left_node, idx[go_left], depth + 1))
@@ -130,7 +131,6 @@ class GroupForest:
         feature = self.feature.ravel()
         threshold = self.threshold.ravel()
         left = (self.left + base).ravel()
-        right = (self.right + base).ravel()
         value = self.value.ravel()
         node = np.tile(np.arange(trees) * width, n)
         row_offset = np.repeat(np.arange(n) * dims, trees)
@@ -138,9 +138,8 @@ class GroupForest:
         active = np.flatnonzero(feature[node] >= 0)
         while active.size:
             at = node[active]
-            f = feature[at]
-            go_left = flat_x[row_offset[active] + f] <= threshold[at]
-            nxt = np.where(go_left, left[at], right[at])
+            go_right = flat_x[row_offset[active] + feature[at]] > threshold[at]
+            nxt = left[at] + go_right
             node[active] = nxt
             active = active[feature[nxt] >= 0]
         return value[node].reshape(n, trees).mean(axis=1)
