@@ -168,3 +168,33 @@ def test_detect_anomalies_publishes_exactly_the_flagged_readings(spark, small_di
     assert rows and all(r.is_anomaly == "Yes" and r.anomaly_score < 0.0001 for r in rows)
     total = sum(r.flagged for r in jobs.anomaly_counts(spark, small_dir).collect())
     assert len(rows) == total
+
+
+def test_fill_is_exact_when_one_sensor_holds_a_third_of_all_rows(spark):
+    # Made-up telemetry: a chatty meter reporting every 0.5 s over three days
+    # (one third of all rows, with gaps of nulls) beside ordinary sensors.
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(6000):
+        ts = dt.datetime(2025, 3, 1) + dt.timedelta(seconds=0.5 * i + (i // 2000) * 86400)
+        value = None if rng.random() < 0.3 else float(rng.normal(100, 5))
+        battery = None if rng.random() < 0.5 else 100.0
+        rows.append(("S-HOT", ts, 1, "Power Usage", value, "Normal", battery, "kWh"))
+    for s in range(40):
+        for h in range(300):
+            value = None if rng.random() < 0.2 else float(h)
+            rows.append((f"S-{s}", _ts(h * 1.0 + s / 100), 1, "Noise", value, "Normal",
+                         float(50 + s), "dB"))
+    df = _readings(spark, rows).repartition(13)
+    got = forward_fill(df, ["reading", "battery_level"]).toPandas()
+    ref = pd.DataFrame(rows, columns=["sensor_id", "timestamp", "zone_id", "sensor_type",
+                                      "reading", "status", "battery_level", "unit"])
+    ref = ref.sort_values(["sensor_id", "timestamp"], kind="mergesort")
+    for c in ("reading", "battery_level"):
+        ref[f"{c}_filled"] = ref.groupby("sensor_id")[c].ffill().fillna(0.0)
+    cols = ["sensor_id", "timestamp", "reading_filled", "battery_level_filled"]
+    a = got[cols].sort_values(cols[:2]).reset_index(drop=True)
+    b = ref[cols].sort_values(cols[:2]).reset_index(drop=True)
+    a["timestamp"] = pd.to_datetime(a["timestamp"])
+    b["timestamp"] = pd.to_datetime(b["timestamp"])
+    pd.testing.assert_frame_equal(a, b, check_dtype=False)
