@@ -637,3 +637,10 @@ def zone_risk_profile(spark: SparkSession, source_dir: str, year: int = 2025) ->
     city, traffic, air, emergency = _feeds(spark, source_dir, "city_master", "traffic_feed",
                                            "air_quality_feed", "emergency_feed")
     return panels.zone_risk_profile(city, traffic, air, emergency, year=year)
+
+
+def intersection_hotspots(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """Per zone, the intersections with the most traffic accidents."""
+    traffic, emergency, city = _feeds(spark, source_dir, "traffic_feed", "emergency_feed",
+                                      "city_master")
+    return analyses.intersection_hotspots(traffic, emergency, city, k=k)

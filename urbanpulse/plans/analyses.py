@@ -264,3 +264,35 @@ def balanced_scorecard(city: DataFrame, traffic: DataFrame, air: DataFrame, wate
     for part in parts:
         per_zone = per_zone.join(part, keys, "left")
     return _scorecard_columns(city, per_zone, keys=tuple(keys))
+
+
+def intersection_hotspots(traffic: DataFrame, emergency: DataFrame, city: DataFrame,
+                          k: int = 3) -> DataFrame:
+    """Per zone, the ``k`` intersections with the most traffic accidents
+    (ties to the smaller intersection id), with their traffic records,
+    accident rate, mean speed and the emergency incidents reported there.
+
+    Both facts are reduced to (zone, intersection) rows in one union and one
+    aggregation; the ranking window then runs over those small rows.
+    """
+    keys = ["zone_id", "intersection_id"]
+    null = F.lit(None)
+    rows = known_zones(traffic.where(F.col("intersection_id").isNotNull()), city).select(
+        *keys, F.lit(1).alias("record"), F.col("accidents").alias("accident"),
+        F.col("average_speed").alias("speed"), null.cast("int").alias("incident"),
+    ).unionByName(known_zones(emergency, city).select(
+        *keys, null.cast("int").alias("record"), null.cast("int").alias("accident"),
+        null.cast("double").alias("speed"), F.lit(1).alias("incident")))
+    per_site = rows.groupBy(*keys).agg(
+        F.count("record").alias("records"),
+        F.coalesce(F.sum("accident"), F.lit(0)).cast("bigint").alias("accidents"),
+        F.avg("speed").alias("avg_speed_kmph"),
+        F.count("incident").alias("incidents"),
+    ).where(F.col("records") > 0)
+    rank = Window.partitionBy("zone_id").orderBy(F.col("accidents").desc(), "intersection_id")
+    top = per_site.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+    return with_zone(top, city).select(
+        "zone_id", "zone", F.col("rank").cast("int"), "intersection_id", "records", "accidents",
+        (F.col("accidents") * 100.0 / F.col("records")).alias("accident_rate_pct"),
+        "avg_speed_kmph", "incidents",
+    ).orderBy("zone_id", "rank")
