@@ -177,13 +177,13 @@ def fit(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[s
     if not modelled:
         return IsolationForestModel(group_col, feature_cols, {})
 
-    fraction = F.lit(0.0)
     psis = {g: min(max_samples, n) for g, n in modelled.items()}
-    for g, n in modelled.items():
-        fraction = F.when(F.col(group_col) == g, _sample_fraction(n, n_trees, psis[g])) \
-            .otherwise(fraction)
+    fractions = spark.createDataFrame(
+        [(g, _sample_fraction(n, n_trees, psis[g])) for g, n in modelled.items()],
+        T.StructType([T.StructField(group_col, df.schema[group_col].dataType),
+                      T.StructField("_fraction", T.DoubleType())]))
     unit = F.pmod(F.xxhash64(*key_cols, F.lit(seed)), F.lit(1 << 31)) / float(1 << 31)
-    sample = df.where(F.col(group_col).isin(list(modelled)) & (unit < fraction)).select(
+    sample = df.join(fractions, group_col).where(unit < F.col("_fraction")).select(
         F.col(group_col).alias("group"), *key_cols, *feature_cols)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:

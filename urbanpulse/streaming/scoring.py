@@ -73,10 +73,10 @@ def start_live_scoring(spark: SparkSession, readings: DataFrame, city: DataFrame
     ``root/checkpoint``)."""
     known = readings.join(city.select("zone_id", "zone"), "zone_id")
     raw = isolation_forest.raw_scores(spark, fill_stream(known), model)
-    offset = F.lit(None).cast("double")
-    for group, value in offsets.items():
-        offset = F.when(F.col("sensor_type") == group, F.lit(float(value))).otherwise(offset)
-    centred = raw.withColumn("_score", F.col("raw_score") - offset)
+    offset_table = spark.createDataFrame(
+        [(g, float(v)) for g, v in offsets.items()], "sensor_type string, _offset double")
+    centred = raw.join(offset_table, "sensor_type", "left") \
+        .withColumn("_score", F.col("raw_score") - F.col("_offset"))
     flagged = centred.where(F.col("_score") < 0).select(
         *[c for c in anomalies.LOG_COLUMNS if c not in ("anomaly_score", "is_anomaly")],
         F.bround("_score", 4).alias("anomaly_score"), F.lit("Yes").alias("is_anomaly"))
