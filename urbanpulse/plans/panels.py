@@ -205,7 +205,8 @@ def zone_risk_profile(city: DataFrame, traffic: DataFrame, air: DataFrame,
     )
     return sums.join(city.select("zone_id", "zone", "population"), "zone_id").select(
         "zone_id", "zone", F.col("month").cast("int"), "incidents",
-        (F.col("incidents") * 100000.0 / F.col("population")).alias("incidents_per_100k"),
+        F.try_divide(F.col("incidents") * 100000.0, F.nullif(F.col("population"), F.lit(0)))
+        .alias("incidents_per_100k"),
         F.try_divide(F.coalesce(F.col("accidents"), F.lit(0)) * 100.0,
                      F.nullif(F.col("traffic_records"), F.lit(0))).alias("accident_rate_pct"),
         F.try_divide(F.col("severe_records") * 100.0,

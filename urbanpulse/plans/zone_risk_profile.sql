@@ -9,7 +9,7 @@ WITH frame AS (SELECT c.zone_id, c.zone, c.population, m.month
      a AS (SELECT zone_id, month(date) AS month, count(*) FILTER (WHERE aqi > 150) AS unsafe
            FROM air_quality_feed WHERE year(date) = 2025 GROUP BY ALL)
 SELECT f.zone_id, f.zone, f.month::INTEGER AS month, coalesce(e.incidents, 0) AS incidents,
-       coalesce(e.incidents, 0) * 100000.0 / f.population AS incidents_per_100k,
+       coalesce(e.incidents, 0) * 100000.0 / nullif(f.population, 0) AS incidents_per_100k,
        100.0 * coalesce(t.accidents, 0) / nullif(t.records, 0) AS accident_rate_pct,
        100.0 * t.severe / nullif(t.speeds, 0) AS severe_congestion_pct,
        coalesce(a.unsafe, 0)::BIGINT AS unsafe_aqi_days
