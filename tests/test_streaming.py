@@ -148,3 +148,27 @@ def test_live_scoring_flags_planted_spikes(spark, scratch):
     flagged = {r.reading for r in log.collect()}
     assert 500.0 in flagged
     assert log.count() <= 20
+
+
+def test_live_fill_carries_values_across_micro_batches(spark, scratch):
+    # Made-up readings: the second file starts with gaps that only the first
+    # file's values can fill.
+    schema = FEED_SCHEMAS["sensor_readings"]
+
+    def reading(sensor, hour, value, battery):
+        return (sensor, dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour), 1, "Noise", value,
+                "Normal", battery, "dB")
+
+    first = [reading("A", 0, 5.0, 90.0), reading("A", 1, None, None), reading("B", 0, None, 70.0)]
+    second = [reading("A", 2, None, None), reading("B", 1, 8.0, None), reading("C", 0, None, None)]
+    landing = f"{scratch}/landing"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/part{i}")
+    stream = read_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1)
+    query = scoring.fill_stream(stream).writeStream.format("memory").queryName("live_fill") \
+        .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start()
+    query.awaitTermination()
+    got = {(r.sensor_id, r.timestamp.hour): (r.reading_filled, r.battery_filled)
+           for r in spark.table("live_fill").collect()}
+    assert got == {("A", 0): (5.0, 90.0), ("A", 1): (5.0, 90.0), ("A", 2): (5.0, 90.0),
+                   ("B", 0): (0.0, 70.0), ("B", 1): (8.0, 70.0), ("C", 0): (0.0, 0.0)}
