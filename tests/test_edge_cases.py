@@ -231,3 +231,26 @@ def test_parameterised_sql_over_registered_feeds(spark, data_root):
     register_feeds(spark, {"traffic_feed": read_feed(spark, source, "traffic_feed")})
     got = spark.sql("SELECT count(*) AS n FROM traffic_feed WHERE zone_id = ?", args=[2]).first().n
     assert got == read_feed(spark, source, "traffic_feed").where("zone_id = 2").count()
+
+
+def test_weather_condition_slices_the_daily_cards(spark, data_root):
+    source = f"{data_root}/odd"
+    rainy = ("f.date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' AND "
+             "EXISTS (SELECT 1 FROM weather_feed w WHERE w.date = f.date "
+             "AND w.zone_id = f.zone_id AND w.weather = 'Rain')")
+    checks = {
+        "traffic_kpi": "SELECT count(*) AS rows, coalesce(sum(vehicle_count), 0)::BIGINT AS total_vehicles, "
+                       "coalesce(avg(average_speed), 0.0) AS avg_speed_kmph, "
+                       f"coalesce(sum(accidents), 0)::BIGINT AS total_accidents FROM traffic_feed f WHERE {rainy}",
+        "incident_mix": "SELECT incident_type, count(*) AS incidents FROM emergency_feed f "
+                        f"WHERE {rainy} GROUP BY ALL",
+        "power_trend": "SELECT date, sum(consumption_kwh) / 1000.0 AS consumption_mwh, "
+                       "sum(solar_generation_kwh) / 1000.0 AS solar_mwh FROM electricity_feed f "
+                       f"WHERE {rainy} GROUP BY date ORDER BY date",
+    }
+    for name, sql in checks.items():
+        got = getattr(jobs, name)(spark, source, weather="Rain")
+        assert_same_rows(spark_rows(got), duckdb_rows(sql, source))
+    overview = jobs.dashboard_overview(spark, source, weather="Rain").first()
+    card = jobs.traffic_kpi(spark, source, weather="Rain").first()
+    assert overview.total_vehicles == card.total_vehicles

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.functions.slicing import Slice, as_date
+from urbanpulse.functions.slicing import Slice, as_date, weather_slice
 from urbanpulse.operators import constraints, dimensions, enrich, forecasting, telemetry
 from urbanpulse.plans import analyses, anomalies, dashboard, measures, panels, sensor_health, views
 from urbanpulse.schemas import WAREHOUSE_SOURCES
@@ -143,38 +143,52 @@ def _slice(start, end, zone) -> Slice:
     return Slice.of(start, end, zone)
 
 
+def _by_weather(spark: SparkSession, source_dir: str, fact: DataFrame,
+                weather: str | None) -> DataFrame:
+    """Restrict a daily fact to zone-days reporting ``weather`` (no-op when None)."""
+    if weather is None:
+        return fact
+    (reports,) = _feeds(spark, source_dir, "weather_feed")
+    return weather_slice(fact, reports, weather)
+
+
 def traffic_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
-                zone: int = 0) -> DataFrame:
+                zone: int = 0, weather: str | None = None) -> DataFrame:
     """Traffic card: vehicles, mean speed, accidents for a date range and zone."""
     (traffic,) = _feeds(spark, source_dir, "traffic_feed")
+    traffic = _by_weather(spark, source_dir, traffic, weather)
     return dashboard.traffic_kpi(traffic, _slice(start, end, zone))
 
 
 def air_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
-            zone: int = 0) -> DataFrame:
+            zone: int = 0, weather: str | None = None) -> DataFrame:
     """AQI card: truncated mean AQI and its label."""
     (air,) = _feeds(spark, source_dir, "air_quality_feed")
+    air = _by_weather(spark, source_dir, air, weather)
     return dashboard.air_kpi(air, _slice(start, end, zone))
 
 
 def water_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
-              zone: int = 0) -> DataFrame:
+              zone: int = 0, weather: str | None = None) -> DataFrame:
     """Water card: megalitres produced and consumed, leakage percentage."""
     (water,) = _feeds(spark, source_dir, "water_feed")
+    water = _by_weather(spark, source_dir, water, weather)
     return dashboard.water_kpi(water, _slice(start, end, zone))
 
 
 def power_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
-              zone: int = 0) -> DataFrame:
+              zone: int = 0, weather: str | None = None) -> DataFrame:
     """Power card: consumption and solar MWh, solar share, outages."""
     (power,) = _feeds(spark, source_dir, "electricity_feed")
+    power = _by_weather(spark, source_dir, power, weather)
     return dashboard.power_kpi(power, _slice(start, end, zone))
 
 
 def emergency_kpi(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
-                  zone: int = 0) -> DataFrame:
+                  zone: int = 0, weather: str | None = None) -> DataFrame:
     """Emergency card: incident count and mean response time."""
     (emergency,) = _feeds(spark, source_dir, "emergency_feed")
+    emergency = _by_weather(spark, source_dir, emergency, weather)
     return dashboard.emergency_kpi(emergency, _slice(start, end, zone))
 
 
@@ -185,11 +199,13 @@ def iot_health(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_overview(spark: SparkSession, source_dir: str, start="2025-01-01",
-                       end="2025-12-31", zone: int = 0) -> DataFrame:
-    """All headline cards in one row."""
+                       end="2025-12-31", zone: int = 0, weather: str | None = None) -> DataFrame:
+    """All headline cards in one row (the weather condition, when given,
+    applies to the daily facts; telemetry is never sliced)."""
     facts = _feeds(spark, source_dir, "traffic_feed", "air_quality_feed", "water_feed",
                    "electricity_feed", "emergency_feed", "sensor_readings")
-    return dashboard.dashboard_overview(spark, *facts, s=_slice(start, end, zone))
+    daily = [_by_weather(spark, source_dir, f, weather) for f in facts[:-1]]
+    return dashboard.dashboard_overview(spark, *daily, facts[-1], s=_slice(start, end, zone))
 
 
 def zone_options(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,44 +221,50 @@ def latest_air_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def diurnal_traffic(spark: SparkSession, source_dir: str, start="2025-01-01",
-                    end="2025-12-31", zone: int = 0) -> DataFrame:
+                    end="2025-12-31", zone: int = 0, weather: str | None = None) -> DataFrame:
     """Mean vehicles and speed per time slot."""
     (traffic,) = _feeds(spark, source_dir, "traffic_feed")
+    traffic = _by_weather(spark, source_dir, traffic, weather)
     return dashboard.diurnal_traffic(traffic, _slice(start, end, zone))
 
 
 def aqi_distribution(spark: SparkSession, source_dir: str, start="2025-01-01",
-                     end="2025-12-31", zone: int = 0) -> DataFrame:
+                     end="2025-12-31", zone: int = 0, weather: str | None = None) -> DataFrame:
     """Zone-day air readings per AQI category."""
     (air,) = _feeds(spark, source_dir, "air_quality_feed")
+    air = _by_weather(spark, source_dir, air, weather)
     return dashboard.aqi_distribution(air, _slice(start, end, zone))
 
 
 def water_trend(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
-                zone: int = 0) -> DataFrame:
+                zone: int = 0, weather: str | None = None) -> DataFrame:
     """Daily city water produced, consumed and leaked."""
     (water,) = _feeds(spark, source_dir, "water_feed")
+    water = _by_weather(spark, source_dir, water, weather)
     return dashboard.water_trend(water, _slice(start, end, zone))
 
 
 def power_trend(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
-                zone: int = 0) -> DataFrame:
+                zone: int = 0, weather: str | None = None) -> DataFrame:
     """Daily city consumption and solar generation."""
     (power,) = _feeds(spark, source_dir, "electricity_feed")
+    power = _by_weather(spark, source_dir, power, weather)
     return dashboard.power_trend(power, _slice(start, end, zone))
 
 
 def incident_mix(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
-                 zone: int = 0) -> DataFrame:
+                 zone: int = 0, weather: str | None = None) -> DataFrame:
     """Incidents per incident type."""
     (emergency,) = _feeds(spark, source_dir, "emergency_feed")
+    emergency = _by_weather(spark, source_dir, emergency, weather)
     return dashboard.incident_mix(emergency, _slice(start, end, zone))
 
 
 def incident_severity(spark: SparkSession, source_dir: str, start="2025-01-01",
-                      end="2025-12-31", zone: int = 0) -> DataFrame:
+                      end="2025-12-31", zone: int = 0, weather: str | None = None) -> DataFrame:
     """Incidents and mean response per incident type and severity."""
     (emergency,) = _feeds(spark, source_dir, "emergency_feed")
+    emergency = _by_weather(spark, source_dir, emergency, weather)
     return dashboard.incident_severity(emergency, _slice(start, end, zone))
 
 
