@@ -198,3 +198,15 @@ def test_fill_is_exact_when_one_sensor_holds_a_third_of_all_rows(spark):
     a["timestamp"] = pd.to_datetime(a["timestamp"])
     b["timestamp"] = pd.to_datetime(b["timestamp"])
     pd.testing.assert_frame_equal(a, b, check_dtype=False)
+
+
+def test_published_log_has_an_exact_csv_copy(spark, small_dir, scratch):
+    from urbanpulse import jobs
+    from urbanpulse.sources.feeds import read_csv
+    from urbanpulse.sources.publish import current_version
+    root = f"{scratch}/anomalies"
+    log = jobs.detect_anomalies(spark, small_dir, output_root=root, csv=True)
+    text = read_csv(spark, f"{current_version(spark, root)}/anomaly_log_csv")
+    assert text.columns == log.columns
+    typed = text.select(*[F.col(c).cast(log.schema[c].dataType).alias(c) for c in log.columns])
+    assert typed.exceptAll(log).count() == 0 and log.exceptAll(typed).count() == 0

@@ -503,11 +503,11 @@ def fit_aqi_forest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def train_and_forecast(spark: SparkSession, source_dir: str, output_root: str | None = None,
-                       start="2026-01-01", days: int = 30) -> DataFrame:
+                       start="2026-01-01", days: int = 30, csv: bool = False) -> DataFrame:
     """Fit the four metric models, forecast the period for every zone and
     publish the tall table (forecasts plus actuals) as a new version under
-    ``output_root`` (default: the shared folder's ``urbanpulse/forecasts``).
-    Returns the published table."""
+    ``output_root`` (default: the shared folder's ``urbanpulse/forecasts``),
+    with a header CSV copy when ``csv`` is set. Returns the published table."""
     root = output_root or os.path.join(shared_dir(spark), "urbanpulse", "forecasts")
     city, weather = _feeds(spark, source_dir, "city_master", "weather_feed")
     frame = _training_frame(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -515,7 +515,7 @@ def train_and_forecast(spark: SparkSession, source_dir: str, output_root: str |
     models = forecasting.fit_models(spark, frame, codes)
     future = forecasting.future_frame(city, weather, codes, start=as_date(start), days=days)
     tall = forecasting.forecast_table(spark, frame, codes, future, models)
-    publish(spark, root, {"forecasts": tall})
+    publish(spark, root, {"forecasts": tall}, csv_copies=("forecasts",) if csv else ())
     frame.unpersist()
     codes.unpersist()
     return read_published(spark, root, "forecasts")
@@ -560,14 +560,16 @@ def anomaly_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies.anomaly_log(scored, city)
 
 
-def detect_anomalies(spark: SparkSession, source_dir: str,
-                     output_root: str | None = None) -> DataFrame:
+def detect_anomalies(spark: SparkSession, source_dir: str, output_root: str | None = None,
+                     csv: bool = False) -> DataFrame:
     """Score every reading, publish the anomaly log as a new version under
-    ``output_root`` (default: the shared folder's ``urbanpulse/anomalies``)
-    and return the published log."""
+    ``output_root`` (default: the shared folder's ``urbanpulse/anomalies``),
+    with a header CSV copy when ``csv`` is set, and return the published
+    log."""
     root = output_root or os.path.join(shared_dir(spark), "urbanpulse", "anomalies")
     scored, city = _scored(spark, source_dir)
-    publish(spark, root, {"anomaly_log": anomalies.anomaly_log(scored, city)})
+    publish(spark, root, {"anomaly_log": anomalies.anomaly_log(scored, city)},
+            csv_copies=("anomaly_log",) if csv else ())
     return read_published(spark, root, "anomaly_log").orderBy(
         F.col("timestamp").desc(), "sensor_id")
 
