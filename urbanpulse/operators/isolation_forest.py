@@ -11,8 +11,9 @@ MLlib has no isolation forest, so it is built from Spark primitives:
 * **Broadcast the forest.** Trees are flat arrays (feature, threshold,
   children, leaf path length), at most ``2 * psi - 1`` nodes each, so the
   broadcast is bounded by groups x trees x nodes, independent of the data.
-* **Score with no shuffle.** ``mapInPandas`` walks all trees for a whole
-  Arrow batch at once with numpy; a hot sensor or a huge group costs no
+* **Score with no shuffle.** ``mapInArrow`` walks all trees for a whole
+  Arrow batch at once with numpy, reading only the group and feature
+  columns; a hot sensor or a huge group costs no
   more per row than any other.
 * **Offset per group.** The anomaly score is the raw score minus the
   group's ``contamination`` quantile of raw scores, taken with
@@ -246,22 +247,32 @@ def _chunks(forests: dict[str, GroupForest], limit: int) -> list[dict[str, Group
 
 def _score_pass(spark: SparkSession, df: DataFrame, forests: dict[str, GroupForest],
                 group_col: str, features: list[str], output: str) -> DataFrame:
+    """Append ``output`` to every Arrow batch of ``df``: only the group and
+    feature columns are read, the other columns pass through untouched."""
     shared = spark.sparkContext.broadcast({g: asdict(f) for g, f in forests.items()})
     schema = T.StructType(df.schema.fields + [T.StructField(output, T.DoubleType())])
 
     def score(batches):
-        local = {g: GroupForest(**arrays) for g, arrays in shared.value.items()}
-        for pdf in batches:
-            result = np.full(len(pdf), np.nan)
-            groups = pdf[group_col].to_numpy()
-            for group, forest in local.items():
-                mask = groups == group
-                if mask.any():
-                    result[mask] = forest.raw_scores(pdf.loc[mask, features].to_numpy(dtype=float))
-            pdf[output] = result
-            yield pdf
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-    return df.mapInPandas(score, schema=schema)
+        local = {g: GroupForest(**arrays) for g, arrays in shared.value.items()}
+        for batch in batches:
+            result = np.full(batch.num_rows, np.nan)
+            if batch.num_rows:
+                groups = batch.column(group_col)
+                x = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False)
+                                     for f in features]).astype(float)
+                for group, forest in local.items():
+                    mask = pc.fill_null(pc.equal(groups, group), False).to_numpy(
+                        zero_copy_only=False)
+                    if mask.any():
+                        result[mask] = forest.raw_scores(x[mask])
+            column = pa.array(result, type=pa.float64(), mask=np.isnan(result))
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [column],
+                                             names=list(batch.schema.names) + [output])
+
+    return df.mapInArrow(score, schema=schema)
 
 
 def raw_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
@@ -287,7 +298,7 @@ def raw_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
         scored = rest
         for part in passes:
             scored = scored.unionByName(part)
-    return scored.withColumn(output, F.when(~F.isnan(output), F.col(output)))
+    return scored
 
 
 def offsets(spark: SparkSession, raw: DataFrame, group_col: str,
