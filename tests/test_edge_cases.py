@@ -254,3 +254,20 @@ def test_weather_condition_slices_the_daily_cards(spark, data_root):
     overview = jobs.dashboard_overview(spark, source, weather="Rain").first()
     card = jobs.traffic_kpi(spark, source, weather="Rain").first()
     assert overview.total_vehicles == card.total_vehicles
+
+
+def test_growth_under_a_selection_compares_with_days_before_it(spark, city):
+    traffic = frame(spark, "traffic_feed", [
+        {"traffic_id": 1, "date": D(2025, 2, 27), "zone_id": 2, "vehicle_count": 100},
+        {"traffic_id": 2, "date": D(2025, 3, 6), "zone_id": 2, "vehicle_count": 120},
+        {"traffic_id": 3, "date": D(2025, 3, 6), "zone_id": 1, "vehicle_count": 50}])
+    got = measures.vehicle_growth(traffic, city, s=Slice.of("2025-03-01", "2025-03-31", 2)) \
+        .collect()
+    assert len(got) == 31 and {r.zone_id for r in got} == {2}
+    march6 = [r for r in got if r.date == D(2025, 3, 6)][0]
+    assert (march6.previous_vehicles, march6.vehicle_growth) == (100, 0.2)
+    air = frame(spark, "air_quality_feed", [
+        {"date": D(2025, 2, 10), "zone_id": 1, "aqi": 100},
+        {"date": D(2025, 3, 10), "zone_id": 1, "aqi": 150}])
+    march = measures.aqi_change(air, city, zone=1, months=(3, 3)).collect()
+    assert [(r.month, r.previous_avg_aqi, r.aqi_change) for r in march] == [(3, 100.0, 0.5)]

@@ -365,16 +365,19 @@ def sensor_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return measures.sensor_measures(iot, city)
 
 
-def vehicle_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Week-over-week vehicle growth per zone and day."""
+def vehicle_growth(spark: SparkSession, source_dir: str, start="2025-01-01", end="2025-12-31",
+                   zone: int = 0) -> DataFrame:
+    """Week-over-week vehicle growth per zone and day of the selection."""
     traffic, city = _feeds(spark, source_dir, "traffic_feed", "city_master")
-    return measures.vehicle_growth(traffic, city)
+    return measures.vehicle_growth(traffic, city, s=_slice(start, end, zone))
 
 
-def aqi_change(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
+def aqi_change(spark: SparkSession, source_dir: str, year: int = 2025, zone: int = 0,
+               first_month: int = 1, last_month: int = 12) -> DataFrame:
     """Month-over-month change of mean AQI per zone."""
     air, city = _feeds(spark, source_dir, "air_quality_feed", "city_master")
-    return measures.aqi_change(air, city, year=year)
+    return measures.aqi_change(air, city, year=year, zone=zone,
+                               months=(first_month, last_month))
 
 
 def zone_day_panel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.functions.slicing import ALL_ZONES, Slice
 from urbanpulse.operators.dimensions import zone_days, zone_months
 from urbanpulse.operators.zones import known_zones
 
@@ -136,34 +137,41 @@ def _growth(current: Column, previous: Column) -> Column:
 
 
 def vehicle_growth(traffic: DataFrame, city: DataFrame, days_back: int = 7,
-                   start=None, end=None) -> DataFrame:
+                   s: Slice = Slice()) -> DataFrame:
     """Daily vehicles per zone against the same zone ``days_back`` days
-    earlier, for every zone and calendar day.
-
-    The frame holds every day of the calendar for every zone, so a fixed lag
-    over it is exactly a shift of the dates; shifts before the calendar start
-    have no previous value.
+    earlier, for every zone and calendar day of the selection ``s``.
+
+    The comparison day may lie outside the selected range (only the zone
+    filter applies to it), as a date shift does in a BI model: the growth is
+    computed over every day of the calendar and the selection is applied to
+    the result. The frame holds every calendar day for every zone, so a
+    fixed lag over it is exactly a shift of the dates; shifts before the
+    calendar start have no previous value.
     """
-    kwargs = {k: v for k, v in (("start", start), ("end", end)) if v is not None}
-    frame = zone_days(city, **kwargs)
+    zones = city if s.zone == ALL_ZONES else city.where(F.col("zone_id") == s.zone)
+    frame = zone_days(zones)
     daily = traffic.groupBy("zone_id", "date").agg(F.sum("vehicle_count").alias("total_vehicles"))
     days = frame.join(daily, ["zone_id", "date"], "left")
     previous = F.lag("total_vehicles", days_back).over(
         Window.partitionBy("zone_id").orderBy("date"))
-    return days.withColumn("previous_vehicles", previous).select(
+    growth = days.withColumn("previous_vehicles", previous).select(
         "zone_id", "date", "total_vehicles", "previous_vehicles",
-        _growth(F.col("total_vehicles"), F.col("previous_vehicles")).alias("vehicle_growth"),
-    ).orderBy("zone_id", "date")
+        _growth(F.col("total_vehicles"), F.col("previous_vehicles")).alias("vehicle_growth"))
+    return growth.where(F.col("date").between(F.lit(s.start), F.lit(s.end))) \
+        .orderBy("zone_id", "date")
 
 
-def aqi_change(air: DataFrame, city: DataFrame, year: int = 2025) -> DataFrame:
+def aqi_change(air: DataFrame, city: DataFrame, year: int = 2025, zone: int = ALL_ZONES,
+               months: tuple[int, int] = (1, 12)) -> DataFrame:
     """Month-over-month change of mean AQI per zone over ``year``; January
-    has no previous month because the calendar holds one year."""
+    has no previous month because the calendar holds one year. ``months``
+    selects the reported months; the previous month may lie before them."""
+    zones = city if zone == ALL_ZONES else city.where(F.col("zone_id") == zone)
     monthly = air.where(F.year("date") == year).groupBy(
         "zone_id", F.month("date").alias("month")).agg(F.avg("aqi").alias("avg_aqi"))
-    months = zone_months(city).join(monthly, ["zone_id", "month"], "left")
+    frame = zone_months(zones).join(monthly, ["zone_id", "month"], "left")
     previous = F.lag("avg_aqi", 1).over(Window.partitionBy("zone_id").orderBy("month"))
-    return months.withColumn("previous_avg_aqi", previous).select(
+    return frame.withColumn("previous_avg_aqi", previous).select(
         "zone_id", F.col("month").cast("int"), "avg_aqi", "previous_avg_aqi",
         _growth(F.col("avg_aqi"), F.col("previous_avg_aqi")).alias("aqi_change"),
-    ).orderBy("zone_id", "month")
+    ).where(F.col("month").between(*months)).orderBy("zone_id", "month")
