@@ -271,3 +271,29 @@ def test_growth_under_a_selection_compares_with_days_before_it(spark, city):
         {"date": D(2025, 3, 10), "zone_id": 1, "aqi": 150}])
     march = measures.aqi_change(air, city, zone=1, months=(3, 3)).collect()
     assert [(r.month, r.previous_avg_aqi, r.aqi_change) for r in march] == [(3, 100.0, 0.5)]
+
+
+def test_measures_under_a_filter_context_match_sql(spark, data_root):
+    source = f"{data_root}/odd"
+    city = spark.read.parquet(f"{source}/city_master.parquet")
+    facts = {name: spark.read.parquet(f"{source}/{name}.parquet")
+             for name in ("traffic_feed", "emergency_feed", "sensor_readings")}
+    s = Slice.of("2025-04-01", "2025-06-30", 2)
+    names = ["total_vehicles", "peak_traffic", "total_emergencies", "total_sensors",
+             "critical_sensors"]
+    got = measures.evaluate(facts, names, ["zone_id"], city.select("zone_id"), s)
+    where = "zone_id = 2 AND {d} BETWEEN DATE '2025-04-01' AND DATE '2025-06-30'"
+    sql = f"""
+        WITH t AS (SELECT zone_id, sum(vehicle_count)::BIGINT AS total_vehicles,
+                          sum(vehicle_count) FILTER (WHERE peak_hour = 'Yes')::BIGINT AS peak_traffic
+                   FROM traffic_feed WHERE {where.format(d='date')} GROUP BY zone_id),
+             e AS (SELECT zone_id, count(*) AS total_emergencies FROM emergency_feed
+                   WHERE {where.format(d='date')} GROUP BY zone_id),
+             i AS (SELECT zone_id, count(DISTINCT sensor_id) AS total_sensors,
+                          count(DISTINCT sensor_id) FILTER (WHERE status = 'Critical') AS critical_sensors
+                   FROM sensor_readings WHERE {where.format(d='CAST(timestamp AS DATE)')} GROUP BY zone_id)
+        SELECT c.zone_id, t.total_vehicles, t.peak_traffic, e.total_emergencies, i.total_sensors,
+               i.critical_sensors
+        FROM city_master c LEFT JOIN t USING (zone_id) LEFT JOIN e USING (zone_id)
+        LEFT JOIN i USING (zone_id)"""
+    assert_same_rows(spark_rows(got), duckdb_rows(sql, source))

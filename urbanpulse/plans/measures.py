@@ -59,18 +59,25 @@ MEASURES: dict[str, Measure] = {
 
 
 def evaluate(facts: dict[str, DataFrame], names: list[str], by: list[str],
-             frame: DataFrame) -> DataFrame:
+             frame: DataFrame, s: Slice | None = None) -> DataFrame:
     """Measures ``names`` per group of ``by``, one row per row of ``frame``.
 
     ``facts`` maps fact names to DataFrames that already carry the ``by``
-    columns. Measures of one fact share a single aggregation.
+    columns. Measures of one fact share a single aggregation. A filter
+    context ``s`` (date range and zone) applies to every fact before it is
+    aggregated; telemetry is dated by its timestamp.
     """
     by_fact: dict[str, list[str]] = {}
     for name in names:
         by_fact.setdefault(MEASURES[name].fact, []).append(name)
     result = frame
     for fact, fact_measures in by_fact.items():
-        agg = facts[fact].groupBy(*by).agg(
+        rows = facts[fact]
+        if s is not None:
+            if "date" not in rows.columns:
+                rows = rows.withColumn("date", F.to_date("timestamp"))
+            rows = s.apply(rows)
+        agg = rows.groupBy(*by).agg(
             *[MEASURES[m].aggregate().alias(m) for m in fact_measures])
         result = result.join(agg, by, "left")
     return result.select(*by, *[
