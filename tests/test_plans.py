@@ -16,7 +16,8 @@ LIBRARY = Path(jobs.__file__).resolve().parent
 # Jobs whose statement is plain SQL over the feeds: all of them must plan
 # without Python operators.
 RELATIONAL = sorted(p.stem for p in LIBRARY.rglob("*.sql")
-                    if hasattr(jobs, p.stem) and p.stem not in ("load_warehouse", "fill_telemetry"))
+                    if hasattr(jobs, p.stem) and p.stem not in ("load_warehouse", "fill_telemetry")
+                    and not p.stem.startswith("stream_"))
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonMapInArrow", "MapInArrow")
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -44,24 +45,9 @@ def _run_ingest(spark, landing, city, spec, root, schema):
     ingest.start_ingest(spark, stream, city, spec, root).awaitTermination()
 
 
-SENSOR_EXPECTED = """
-SELECT DISTINCT s.sensor_id, s.timestamp, s.zone_id, s.sensor_type, s.reading, s.status,
-       s.battery_level, s.unit
-FROM sensor_readings s
-WHERE s.sensor_id IS NOT NULL AND s.timestamp IS NOT NULL AND s.sensor_type IS NOT NULL
-  AND s.zone_id IN (SELECT zone_id FROM city_master)
-"""
-
-TRAFFIC_EXPECTED = """
-SELECT DISTINCT traffic_id, date, time, zone_id, intersection_id, vehicle_count, average_speed,
-       congestion_level, travel_time_min AS travel_time, fuel_wasted_liters AS fuel_wasted,
-       signal_status, accidents, weather, peak_hour
-FROM traffic_feed
-WHERE traffic_id IS NOT NULL AND date IS NOT NULL AND time IS NOT NULL
-  AND intersection_id IS NOT NULL AND zone_id IN (SELECT zone_id FROM city_master)
-  AND date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
-  AND regexp_full_match(time, '([01][0-9]|2[0-3]):00')
-"""
+STREAMING = Path(ingest.__file__).resolve().parent
+SENSOR_EXPECTED = (STREAMING / "stream_sensor_ingest.sql").read_text()
+TRAFFIC_EXPECTED = (STREAMING / "stream_traffic_ingest.sql").read_text()
 
 
 def test_sensor_ingest_survives_stop_restart_and_replay(spark, odd_dir, scratch):

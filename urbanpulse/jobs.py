@@ -613,6 +613,17 @@ def stream_traffic_ingest(spark: SparkSession, source_dir: str,
     return ingest.read_fact(spark, root, ingest.TRAFFIC_INGEST)
 
 
+def stream_emergency_ingest(spark: SparkSession, source_dir: str,
+                            output_root: str | None = None) -> DataFrame:
+    """Stream the emergency feed into the validated, de-duplicated incident
+    fact table and return it once all available input is in."""
+    root = _stream_root(spark, "stream_emergency_ingest", output_root)
+    (city,) = _feeds(spark, source_dir, "city_master")
+    stream = stream_sources.read_feed_stream(spark, source_dir, "emergency_feed")
+    ingest.start_ingest(spark, stream, city, ingest.EMERGENCY_INGEST, root).awaitTermination()
+    return ingest.read_fact(spark, root, ingest.EMERGENCY_INGEST)
+
+
 def stream_iot_dashboard(spark: SparkSession, source_dir: str,
                          output_root: str | None = None) -> DataFrame:
     """Maintain the daily sensor dashboard from the streamed telemetry and
