@@ -158,3 +158,17 @@ def test_live_fill_carries_values_across_micro_batches(spark, scratch):
            for r in spark.table("live_fill").collect()}
     assert got == {("A", 0): (5.0, 90.0), ("A", 1): (5.0, 90.0), ("A", 2): (5.0, 90.0),
                    ("B", 0): (0.0, 70.0), ("B", 1): (8.0, 70.0), ("C", 0): (0.0, 0.0)}
+
+
+def test_emergency_ingest_resumes_and_matches_the_fact_definition(spark, odd_dir, scratch):
+    city = spark.read.parquet(f"{odd_dir}/city_master.parquet")
+    parts = _split(f"{odd_dir}/emergency_feed.parquet", f"{scratch}/parts", 3)
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    schema = FEED_SCHEMAS["emergency_feed"]
+    _land(parts[:1], landing)
+    _run_ingest(spark, landing, city, ingest.EMERGENCY_INGEST, root, schema)
+    _land(parts[1:], landing)
+    _run_ingest(spark, landing, city, ingest.EMERGENCY_INGEST, root, schema)
+    fact = ingest.read_fact(spark, root, ingest.EMERGENCY_INGEST)
+    expected = (STREAMING / "stream_emergency_ingest.sql").read_text()
+    assert_same_rows(spark_rows(fact), duckdb_rows(expected, odd_dir))
