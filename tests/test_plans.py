@@ -30,9 +30,11 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", RELATIONAL)
-def test_relational_jobs_run_without_python(spark, small_dir, name):
+def test_relational_jobs_run_without_python_or_pairing(spark, small_dir, name):
     text = plan_text(getattr(jobs, name)(spark, small_dir))
     assert not any(node in text for node in PYTHON_NODES), name
+    # No job pairs rows without a key.
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
 
 
 def test_fill_runs_without_python(spark, small_dir):
