@@ -65,3 +65,11 @@ def test_panel_aggregates_all_facts_in_one_shuffle(spark, small_dir):
     shuffles = [line for line in text.splitlines()
                 if line.strip().startswith("+- Exchange") or line.strip().startswith(":- Exchange")]
     assert len(shuffles) <= 2, shuffles
+
+
+def test_anomaly_scoring_is_map_only_over_the_readings(spark, small_dir):
+    text = plan_text(jobs.score_anomalies(spark, small_dir))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    # The readings meet the per-type offsets through a broadcast, never a
+    # shuffle of the scored rows.
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
