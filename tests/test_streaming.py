@@ -66,7 +66,7 @@ def test_sensor_ingest_survives_stop_restart_and_replay(spark, odd_dir, scratch)
     fact = ingest.read_fact(spark, root, ingest.SENSOR_INGEST)
     assert fact.count() == before
     assert_same_rows(spark_rows(fact), duckdb_rows(SENSOR_EXPECTED, odd_dir))
-    quarantine = ingest.read_quarantine(spark, root)
+    quarantine = ingest.read_quarantine(spark, root, ingest.SENSOR_INGEST)
     total = spark.read.parquet(f"{odd_dir}/sensor_readings.parquet").count()
     kept = fact.count()
     assert quarantine.count() + kept <= total
@@ -84,7 +84,8 @@ def test_traffic_ingest_validates_and_keeps_each_record_once(spark, odd_dir, scr
     _run_ingest(spark, landing, city, ingest.TRAFFIC_INGEST, root, schema)
     fact = ingest.read_fact(spark, root, ingest.TRAFFIC_INGEST)
     assert_same_rows(spark_rows(fact), duckdb_rows(TRAFFIC_EXPECTED, odd_dir))
-    reasons = {r.reason for r in ingest.read_quarantine(spark, root).select("reason")
+    reasons = {r.reason for r in ingest.read_quarantine(spark, root, ingest.TRAFFIC_INGEST)
+               .select("reason")
                .distinct().collect()}
     assert {"unknown_zone", "time_not_a_clock_slot", "date_outside_calendar"} <= reasons
 
@@ -172,3 +173,27 @@ def test_emergency_ingest_resumes_and_matches_the_fact_definition(spark, odd_dir
     fact = ingest.read_fact(spark, root, ingest.EMERGENCY_INGEST)
     expected = (STREAMING / "stream_emergency_ingest.sql").read_text()
     assert_same_rows(spark_rows(fact), duckdb_rows(expected, odd_dir))
+
+
+def test_ingest_survives_a_batch_with_no_valid_rows(spark, scratch):
+    # Made-up incidents: the first batch is all from an unknown zone.
+    schema = FEED_SCHEMAS["emergency_feed"]
+    city = spark.createDataFrame([(1, "Zone One")], "zone_id bigint, zone string")
+
+    def incident(i, zone):
+        return (i, dt.date(2025, 1, 2), "08:00", zone, "Z-I1", "Fire", "High", 9.0, None, "Yes",
+                "Yes", "Yes")
+
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    spark.createDataFrame([incident(1, 99), incident(2, 99)], schema).coalesce(1) \
+        .write.parquet(f"{landing}/part0")
+    stream = read_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1)
+    ingest.start_ingest(spark, stream, city, ingest.EMERGENCY_INGEST, root).awaitTermination()
+    assert ingest.read_fact(spark, root, ingest.EMERGENCY_INGEST).count() == 0
+    spark.createDataFrame([incident(3, 1), incident(3, 1)], schema).coalesce(1) \
+        .write.parquet(f"{landing}/part1")
+    stream = read_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1)
+    ingest.start_ingest(spark, stream, city, ingest.EMERGENCY_INGEST, root).awaitTermination()
+    assert [r.emergency_id for r in ingest.read_fact(spark, root, ingest.EMERGENCY_INGEST)
+            .collect()] == [3]
+    assert ingest.read_quarantine(spark, root, ingest.EMERGENCY_INGEST).count() == 2
