@@ -197,3 +197,9 @@ def test_ingest_survives_a_batch_with_no_valid_rows(spark, scratch):
     assert [r.emergency_id for r in ingest.read_fact(spark, root, ingest.EMERGENCY_INGEST)
             .collect()] == [3]
     assert ingest.read_quarantine(spark, root, ingest.EMERGENCY_INGEST).count() == 2
+
+
+def test_streamed_dashboard_is_empty_before_any_reading(spark, scratch):
+    city = spark.createDataFrame([(1, "Zone One")], "zone_id bigint, zone string")
+    got = dashboard.current_dashboard(spark, f"{scratch}/nothing-yet", city)
+    assert got.count() == 0 and "sensor_count" in got.columns

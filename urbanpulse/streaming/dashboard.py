@@ -18,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from urbanpulse.functions.rules import count_where
@@ -59,9 +60,27 @@ def start_dashboard(spark: SparkSession, readings: DataFrame, city: DataFrame, r
     return writer.start()
 
 
+# Emitted state rows: the state key, the running totals and the micro-batch.
+UPDATE_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()), T.StructField("zone_id", T.LongType()),
+    T.StructField("sensor_type", T.StringType()), T.StructField("sensor_id", T.StringType()),
+    T.StructField("reading_sum", T.DoubleType()), T.StructField("reading_n", T.LongType()),
+    T.StructField("critical", T.LongType()), T.StructField("warning", T.LongType()),
+    T.StructField("battery_sum", T.DoubleType()), T.StructField("battery_n", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def current_dashboard(spark: SparkSession, root: str, city: DataFrame) -> DataFrame:
-    """The dashboard from the newest version of every state row."""
-    updates = spark.read.parquet(os.path.join(root, "updates"))
+    """The dashboard from the newest version of every state row (empty before
+    any reading arrived)."""
+    path = os.path.join(root, "updates")
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+        updates = spark.read.schema(UPDATE_SCHEMA).parquet(path)
+    else:
+        updates = spark.createDataFrame([], UPDATE_SCHEMA)
     measures = ["reading_sum", "reading_n", "critical", "warning", "battery_sum", "battery_n"]
     latest = updates.groupBy(*STATE_KEY).agg(
         F.max_by(F.struct(*measures), F.col("batch_id")).alias("s")).select(
