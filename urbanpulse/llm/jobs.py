@@ -8,8 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import (exact_dedup, language_id, line_spread, mixing, quality_rules,
-                            segment_bpe, token_files)
+from urbanpulse.llm import (exact_dedup, language_id, line_spread, mixing, near_dedup,
+                            quality_rules, repeated_passages as passages, segment_bpe,
+                            token_files)
 from urbanpulse.session import new_run_dir, shared_dir
 
 END_OF_TEXT = 2
@@ -55,6 +56,21 @@ def boilerplate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return line_spread.remove_widespread_lines(_documents(spark, source_dir))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the passages that occur more than once; a digest of
+    what remains."""
+    shared_dir(spark)
+    cut = passages.remove_repeated_passages(_documents(spark, source_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    shared_dir(spark)
+    return near_dedup.near_duplicates(_documents(spark, source_dir))
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.judge_quality(_documents(spark, source_dir))
