@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import (exact_dedup, language_id, line_spread, mixing, near_dedup,
+from urbanpulse.llm import (class_lm, exact_dedup, language_id, line_spread, mixing, near_dedup,
                             quality_rules, repeated_passages as passages, segment_bpe,
                             token_files)
 from urbanpulse.session import new_run_dir, shared_dir
@@ -71,6 +71,16 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_documents(spark, source_dir))
 
 
+def class_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is under a class-based language model that six
+    of seven documents train."""
+    shared_dir(spark)
+    documents = _documents(spark, source_dir)
+    found = class_lm.score_texts(documents, documents.filter(_fold("doc_id", 7) != 2))
+    return found.select("doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return quality_rules.judge_quality(_documents(spark, source_dir))
