@@ -4,10 +4,11 @@ Each distinct text is a weighted set of five-word shingles. Improved consistent
 weighted sampling draws ``BANDS * ROWS`` elements so that two texts draw the
 same element with the probability of their weighted Jaccard similarity; texts
 that agree on all draws of a band share a bucket. In every bucket a leader is
-compared with all members. Those unlike it are dealt out anew by one more draw
+compared with all members. Those unlike it are dealt out anew by two more draws
 and choose new leaders, and so on until nobody is left, so the work on a bucket
-grows with its size and not with its pairs. Each band orders its leaders
-differently; texts that miss each other in one bucket meet in another. Compared
+grows with its size and not with its pairs. After the first round each band
+orders its leaders differently; texts that miss each other in one bucket meet
+in another. Compared
 pairs are verified on the whole texts, and verified links are joined to classes.
 
 Inverse document frequencies are kept by hash bin, a table of fixed size that
@@ -17,6 +18,7 @@ counts all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +119,8 @@ def signatures(keys: np.ndarray, times: np.ndarray, at: np.ndarray,
 
 
 def _buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """id, band and bucket of each text with a word, and in ``more`` 16 bits of
-    each of the next four draws."""
+    """id, band and bucket of each text with a word, and in ``more`` eight bits
+    of each of the next 16 draws."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys, times, at = shingles(batch.column(1))
@@ -126,18 +128,22 @@ def _buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
             if len(full):
                 draws = signatures(keys, times, np.append(at[:-1][full], at[-1]), idf)
                 draws = draws.reshape(len(full), BANDS, ROWS)
-                bucket, more = np.zeros((2, len(full), BANDS), np.uint64)
+                bucket = np.zeros((len(full), BANDS), np.uint64)
                 for row in range(ROWS):
                     bucket = mix(bucket + draws[:, :, row])
-                    more = more << np.uint64(16) | draws[:, :, row] >> np.uint64(48)
-                more = np.roll(more, -1, axis=1)
+                bits = np.tile((draws >> np.uint64(56)).astype(np.uint8).reshape(len(full), -1), 2)
+                more = [np.ascontiguousarray(bits[:, k:k + 16]) for k in
+                        range(ROWS, ROWS + BANDS * ROWS, ROWS)]
+                more = np.stack(more, axis=1).view(np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column(0).take(pa.array(np.repeat(full, BANDS))),
                     "band": np.tile(np.arange(BANDS, dtype=np.int32), len(full)),
-                    "bucket": bucket.ravel().view(np.int64), "more": more.ravel().view(np.int64)})
+                    "bucket": bucket.ravel().view(np.int64),
+                    "more": pa.ListArray.from_arrays(
+                        np.arange(0, more.size + 1, 2, dtype=np.int32), more.ravel())})
 
     return texts.select("id", "text").mapInArrow(
-        sign, "id bigint, band int, bucket bigint, more bigint")
+        sign, "id bigint, band int, bucket bigint, more array<bigint>")
 
 
 def _similarity(texts: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -181,21 +187,24 @@ def similar_links(texts: DataFrame, distinct: DataFrame, similarity: float = SIM
     (texts.join(waiting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
      .write.parquet(folder))
     texts = spark.read.parquet(folder)
-    compared = spark.createDataFrame([], "a bigint, b bigint, similarity double")
+    found, turn = [], 0
     while not waiting.isEmpty():
-        order = F.struct(F.xxhash64("band", "id").alias("rank"), F.col("id"))
-        leaders = waiting.groupBy("band", "bucket").agg(F.min(order)["id"].alias("leader"))
+        rank = F.xxhash64("band", "id") if turn else F.xxhash64("id")
+        leaders = waiting.groupBy("band", "bucket").agg(
+            F.min(F.struct(rank.alias("rank"), "id"))["id"].alias("leader"))
         led = (waiting.join(leaders, ["band", "bucket"]).filter("id != leader")
                .withColumn("a", F.least("id", "leader")).withColumn("b", F.greatest("id", "leader")))
-        pairs = (led.select("a", "b").distinct()
-                 .join(compared.select("a", "b"), ["a", "b"], "left_anti"))
-        compared = compared.union(_similarity(texts, pairs, idf).checkpoint())
-        links = compared.filter(F.col("similarity") >= similarity)
-        draw = F.col("more").bitwiseAND(0xFFFF)
+        links = (_similarity(texts, led.select("a", "b").distinct(), idf)
+                 .filter(F.col("similarity") >= similarity).checkpoint())
+        found.append(links)
+        draws = F.shiftrightunsigned(F.col("more")[turn // 4 % 2], turn % 4 * 16).bitwiseAND(0xFFFF)
         waiting = (led.join(links.select("a", "b"), ["a", "b"], "left_anti")
-                   .select("id", "band", F.xxhash64("bucket", draw).alias("bucket"),
-                           F.shiftrightunsigned("more", 16).alias("more")).checkpoint())
-    return compared.filter(F.col("similarity") >= similarity)
+                   .select("id", "band", F.xxhash64("bucket", draws).alias("bucket"), "more")
+                   .checkpoint())
+        turn += 1
+    if not found:
+        return spark.createDataFrame([], "a bigint, b bigint, similarity double")
+    return reduce(DataFrame.union, found).distinct()
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
