@@ -4,7 +4,7 @@ Each distinct text is a weighted set of five-word shingles. Improved consistent
 weighted sampling draws ``BANDS * ROWS`` elements so that two texts draw the
 same element with the probability of their weighted Jaccard similarity; texts
 that agree on all draws of a band share a bucket. In every bucket a leader is
-compared with all members. Those unlike it are dealt out anew by two more draws
+compared with all members. Those unlike it are dealt out anew by four more draws
 and choose new leaders, and so on until nobody is left, so the work on a bucket
 grows with its size and not with its pairs. After the first round each band
 orders its leaders differently; texts that miss each other in one bucket meet
@@ -197,7 +197,7 @@ def similar_links(texts: DataFrame, distinct: DataFrame, similarity: float = SIM
         links = (_similarity(texts, led.select("a", "b").distinct(), idf)
                  .filter(F.col("similarity") >= similarity).checkpoint())
         found.append(links)
-        draws = F.shiftrightunsigned(F.col("more")[turn // 4 % 2], turn % 4 * 16).bitwiseAND(0xFFFF)
+        draws = F.shiftrightunsigned(F.col("more")[turn // 2 % 2], turn % 2 * 32).bitwiseAND(0xFFFFFFFF)
         waiting = (led.join(links.select("a", "b"), ["a", "b"], "left_anti")
                    .select("id", "band", F.xxhash64("bucket", draws).alias("bucket"), "more")
                    .checkpoint())
