@@ -35,7 +35,7 @@ def codewords(languages: int) -> np.ndarray:
     """A row of -1 and 1 for each language. Up to seven languages get every
     split into two groups; more get the most distant of many random codes."""
     if languages <= 7:
-        splits = np.arange(2 ** max(languages - 1, 0) - 1)
+        splits = np.arange(1, 2 ** max(languages - 1, 0))
         bits = (splits[None, :] >> np.arange(languages - 1, -1, -1)[:, None]) & 1
         return np.where(bits == 1, 1, -1)
     rng, best, width = np.random.default_rng(11), None, int(np.ceil(12 * np.log2(languages)))
