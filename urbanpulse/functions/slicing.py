@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CALENDAR_START = dt.date(2025, 1, 1)
@@ -17,6 +17,11 @@ def as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
+def in_year(year: int, date_col: str = "date") -> Column:
+    """Dates of one year, as a range that Parquet scans can skip by."""
+    return F.col(date_col).between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
+
+
 @dataclass(frozen=True)
 class Slice:
     """Selection applied to a dated fact: ``start <= date <= end`` and, unless

@@ -22,7 +22,7 @@ from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.session import new_run_dir, shared_dir
 from urbanpulse.sources import warehouse
 from urbanpulse.sources.feeds import read_feed
-from urbanpulse.sources.publish import publish, read_published
+from urbanpulse.sources.publish import publish
 from urbanpulse.streaming import dashboard as stream_dashboard
 from urbanpulse.streaming import ingest, scoring
 from urbanpulse.streaming import sources as stream_sources
@@ -518,10 +518,10 @@ def train_and_forecast(spark: SparkSession, source_dir: str, output_root: str |
     models = forecasting.fit_models(spark, frame, codes)
     future = forecasting.future_frame(city, weather, codes, start=as_date(start), days=days)
     tall = forecasting.forecast_table(spark, frame, codes, future, models)
-    publish(spark, root, {"forecasts": tall}, csv_copies=("forecasts",) if csv else ())
+    version = publish(spark, root, {"forecasts": tall}, csv_copies=("forecasts",) if csv else ())
     frame.unpersist()
     codes.unpersist()
-    return read_published(spark, root, "forecasts")
+    return spark.read.parquet(os.path.join(version, "forecasts"))
 
 
 def forecast_series(spark: SparkSession, source_dir: str, metric: str = "Traffic_Volume",
@@ -571,9 +571,9 @@ def detect_anomalies(spark: SparkSession, source_dir: str, output_root: str | No
     log."""
     root = output_root or os.path.join(shared_dir(spark), "urbanpulse", "anomalies")
     scored, city = _scored(spark, source_dir)
-    publish(spark, root, {"anomaly_log": anomalies.anomaly_log(scored, city)},
-            csv_copies=("anomaly_log",) if csv else ())
-    return read_published(spark, root, "anomaly_log").orderBy(
+    version = publish(spark, root, {"anomaly_log": anomalies.anomaly_log(scored, city)},
+                      csv_copies=("anomaly_log",) if csv else ())
+    return spark.read.parquet(os.path.join(version, "anomaly_log")).orderBy(
         F.col("timestamp").desc(), "sensor_id")
 
 

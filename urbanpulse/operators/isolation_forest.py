@@ -16,10 +16,8 @@ MLlib has no isolation forest, so it is built from Spark primitives:
   columns; a hot sensor or a huge group costs no
   more per row than any other.
 * **Offset per group.** The anomaly score is the raw score minus the
-  group's ``contamination`` quantile of raw scores, taken with
-  ``percentile_approx`` (a mergeable sketch, combined map-side). The
-  quantile is asked at ``contamination - 2/accuracy`` so that the sketch's
-  rank error cannot push the flagged share above ``contamination``.
+  group's exact ``contamination`` quantile of raw scores. A mergeable
+  sketch brackets it, and only the scores in the bracket are ranked.
 
 Everything is deterministic (hash sampling, key-sorted samples, seeded
 generators), so recomputing a lost partition gives the same scores.
@@ -35,7 +33,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -301,14 +299,51 @@ def raw_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
     return scored
 
 
-def offsets(spark: SparkSession, raw: DataFrame, group_col: str,
-            contamination: float = 0.005, raw_col: str = "raw_score") -> DataFrame:
-    """(group, ``_offset``): each group's ``contamination`` quantile of the
-    raw scores in ``raw`` (an approximate-percentile sketch per group,
-    merged map-side)."""
-    quantile = max(contamination - 2.0 / QUANTILE_ACCURACY, 0.0)
-    return raw.where(F.col(raw_col).isNotNull()).groupBy(group_col).agg(
-        F.percentile_approx(raw_col, quantile, QUANTILE_ACCURACY).alias("_offset"))
+def looked_up(values: dict[str, float], group_col: str) -> Column:
+    """Each row's value by its group, or null; a literal map, since there is one
+    entry for each fitted forest."""
+    if not values:
+        return F.lit(None).cast("double")
+    entries = [F.lit(x) for item in values.items() for x in item]
+    return F.try_element_at(F.create_map(*entries), F.col(group_col))
+
+
+def offsets(raw: DataFrame, group_col: str, contamination: float = 0.005,
+            raw_col: str = "raw_score") -> dict[str, float]:
+    """Each group's exact ``contamination`` quantile of the raw scores in
+    ``raw``, interpolated between neighbouring ranks.
+
+    An approximate percentile on either side brackets the quantile; only the
+    distinct scores in the bracket are ranked."""
+    raw = raw.where(F.col(raw_col).isNotNull() & F.col(group_col).isNotNull()).select(
+        F.col(group_col).alias("group"), F.col(raw_col).alias("raw"))
+    margin = 2.0 / QUANTILE_ACCURACY
+    sides = [F.percentile_approx("raw", min(max(contamination + m, 0.0), 1.0), QUANTILE_ACCURACY)
+             for m in (-margin, margin)]
+    brackets = {r["group"]: r for r in raw.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), sides[0].alias("low"), sides[1].alias("high")).collect()}
+    low, high = (looked_up({g: r[side] for g, r in brackets.items()}, "group")
+                 for side in ("low", "high"))
+    below = {r["group"]: r["n"] for r in raw.where(F.col("raw") < low).groupBy("group")
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    before = F.coalesce(looked_up({g: float(n) for g, n in below.items()}, "group"), F.lit(0.0))
+    rank = looked_up({g: float(math.floor((r["n"] - 1) * contamination))
+                      for g, r in brackets.items()}, "group")
+    upto = F.sum("n").over(Window.partitionBy("group").orderBy("raw")) + before
+    inside = (raw.where(F.col("raw").between(low, high)).groupBy("group", "raw")
+              .agg(F.count(F.lit(1)).alias("n")).withColumn("upto", upto))
+    at_rank = {r["group"]: r for r in inside.where(F.col("upto") > rank).groupBy("group")
+               .agg(F.min(F.struct("raw", "upto")).alias("first"))
+               .select("group", "first.*").collect()}
+    value = looked_up({g: r["raw"] for g, r in at_rank.items()}, "group")
+    following = {r["group"]: r["raw"] for r in raw.where(F.col("raw") > value).groupBy("group")
+                 .agg(F.min("raw").alias("raw")).collect()}
+    out = {}
+    for group, row in at_rank.items():
+        place = (brackets[group]["n"] - 1) * contamination
+        above = row["raw"] if row["upto"] > math.ceil(place) else following.get(group, row["raw"])
+        out[group] = row["raw"] + (above - row["raw"]) * (place - math.floor(place))
+    return out
 
 
 def score(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
@@ -327,8 +362,8 @@ def score(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
     raw = raw_scores(spark, df, model)
     if materialize:
         raw = raw.checkpoint(eager=True)
-    centred = raw.join(offsets(spark, raw, group_col, contamination), group_col, "left") \
-        .withColumn("_score", F.col("raw_score") - F.col("_offset"))
+    centred = raw.withColumn("_score", F.col("raw_score") - looked_up(
+        offsets(raw, group_col, contamination), group_col))
     return centred.withColumn(score_col, F.bround("_score", digits)) \
         .withColumn(flag_col, F.when(F.col("_score") < 0, "Yes").otherwise("No")) \
-        .drop("raw_score", "_offset", "_score")
+        .drop("raw_score", "_score")

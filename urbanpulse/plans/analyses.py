@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.rules import count_where, ratio
+from urbanpulse.functions.slicing import in_year
 from urbanpulse.operators.zones import known_zones, with_zone
 
 
@@ -241,7 +242,7 @@ def balanced_scorecard(city: DataFrame, traffic: DataFrame, air: DataFrame, wate
     def prep(df):
         if not monthly:
             return df
-        return df.where(F.year("date") == year).withColumn("month", F.month("date"))
+        return df.where(in_year(year)).withColumn("month", F.month("date"))
 
     if monthly:
         keys = ["zone_id", "month"]

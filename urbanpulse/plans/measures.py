@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from urbanpulse.functions.slicing import ALL_ZONES, Slice
+from urbanpulse.functions.slicing import ALL_ZONES, Slice, in_year
 from urbanpulse.operators.dimensions import zone_days, zone_months
 from urbanpulse.operators.zones import known_zones
 
@@ -94,7 +94,7 @@ ZONE_MONTH_MEASURES = ["total_vehicles", "average_speed", "peak_traffic", "avera
 def measures_by_zone_month(city: DataFrame, facts: dict[str, DataFrame],
                            year: int = 2025) -> DataFrame:
     """The measure set per zone and month of ``year`` (zones x 12 rows)."""
-    monthly = {name: df.where(F.year("date") == year).withColumn("month", F.month("date"))
+    monthly = {name: df.where(in_year(year)).withColumn("month", F.month("date"))
                for name, df in facts.items()}
     return evaluate(monthly, ZONE_MONTH_MEASURES, ["zone_id", "month"], zone_months(city)) \
         .orderBy("zone_id", "month")
@@ -157,7 +157,8 @@ def vehicle_growth(traffic: DataFrame, city: DataFrame, days_back: int = 7,
     """
     zones = city if s.zone == ALL_ZONES else city.where(F.col("zone_id") == s.zone)
     frame = zone_days(zones)
-    daily = traffic.groupBy("zone_id", "date").agg(F.sum("vehicle_count").alias("total_vehicles"))
+    needed = F.col("date").between(F.date_sub(F.lit(s.start), days_back), F.lit(s.end))
+    daily = traffic.where(needed).groupBy("zone_id", "date").agg(F.sum("vehicle_count").alias("total_vehicles"))
     days = frame.join(daily, ["zone_id", "date"], "left")
     previous = F.lag("total_vehicles", days_back).over(
         Window.partitionBy("zone_id").orderBy("date"))
@@ -174,7 +175,7 @@ def aqi_change(air: DataFrame, city: DataFrame, year: int = 2025, zone: int = AL
     has no previous month because the calendar holds one year. ``months``
     selects the reported months; the previous month may lie before them."""
     zones = city if zone == ALL_ZONES else city.where(F.col("zone_id") == zone)
-    monthly = air.where(F.year("date") == year).groupBy(
+    monthly = air.where(in_year(year)).groupBy(
         "zone_id", F.month("date").alias("month")).agg(F.avg("aqi").alias("avg_aqi"))
     frame = zone_months(zones).join(monthly, ["zone_id", "month"], "left")
     previous = F.lag("avg_aqi", 1).over(Window.partitionBy("zone_id").orderBy("month"))

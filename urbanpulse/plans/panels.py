@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from urbanpulse.functions.rules import (
     FIRE_INCIDENTS, NO_POLICE_INCIDENT, congestion_level, count_where, daypart, is_clock_label,
     slot_hour)
-from urbanpulse.functions.slicing import CALENDAR_END, CALENDAR_START
+from urbanpulse.functions.slicing import CALENDAR_END, CALENDAR_START, in_year
 from urbanpulse.operators.dimensions import zone_days
 from urbanpulse.operators.dimensions import zone_months as zone_months_frame
 from urbanpulse.operators.zones import known_zones
@@ -92,7 +92,7 @@ def hospital_dispatch_load(emergency: DataFrame, hospitals: DataFrame,
                            year: int = 2025) -> DataFrame:
     """Monthly incidents and dispatches per receiving hospital of the zone."""
     kind = F.col("incident_type")
-    rows = emergency.where(F.year("date") == year).select(
+    rows = emergency.where(in_year(year)).select(
         "zone_id", "date", "incident_type", "severity", "response_time_min",
     ).join(hospitals.select("zone_id", "hospital"), "zone_id")
     return rows.groupBy("hospital", F.month("date").alias("month")).agg(
@@ -171,7 +171,8 @@ def zone_risk_profile(city: DataFrame, traffic: DataFrame, air: DataFrame,
                       unsafe_aqi: int = 150) -> DataFrame:
     """Per zone and month of ``year``: incidents per 100,000 residents,
     traffic accident rate, share of traffic records in severe congestion
-    (speed-derived) and days with AQI above ``unsafe_aqi``.
+    (speed-derived) and days with AQI above ``unsafe_aqi``. Re-sent incidents
+    and air readings count once.
 
     The three facts are projected onto one schema, unioned and aggregated in
     a single shuffle; every zone gets all twelve months.
@@ -180,7 +181,7 @@ def zone_risk_profile(city: DataFrame, traffic: DataFrame, air: DataFrame,
     null = F.lit(None)
 
     def dated(df):
-        return known_zones(df.where(F.year("date") == year), city).withColumn(
+        return known_zones(df.where(in_year(year)), city).withColumn(
             "month", F.month("date"))
 
     def project(df, **cols):
@@ -193,8 +194,10 @@ def zone_risk_profile(city: DataFrame, traffic: DataFrame, air: DataFrame,
         project(dated(traffic), traffic_row=F.lit(1), accident=F.col("accidents"),
                 severe=F.when(speed.isNotNull(), (congestion_level(speed) == "Severe").cast("int")))
     ).unionByName(
-        project(dated(air), unsafe=(F.col("aqi") > unsafe_aqi).cast("int"))
-    ).unionByName(project(dated(emergency), incident=F.lit(1)))
+        project(dated(air).where(F.col("aqi") > unsafe_aqi).dropDuplicates(["zone_id", "date"]),
+                unsafe=F.lit(1))
+    ).unionByName(project(
+        dated(emergency).dropDuplicates(["emergency_id"]), incident=F.lit(1)))
     sums = rows.groupBy(*keys).agg(
         F.count("incident").alias("incidents"),
         F.count("traffic_row").alias("traffic_records"),

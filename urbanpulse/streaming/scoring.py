@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ from urbanpulse.plans import anomalies
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILL_STATE = T.StructType([T.StructField("reading", T.DoubleType()),
-                            T.StructField("battery", T.DoubleType())])
+                            T.StructField("reading_at", T.LongType()),
+                            T.StructField("battery", T.DoubleType()),
+                            T.StructField("battery_at", T.LongType())])
 
 
 def _fill_schema(readings: DataFrame) -> T.StructType:
@@ -37,29 +40,27 @@ def _fill_schema(readings: DataFrame) -> T.StructType:
 
 def fill_stream(readings: DataFrame) -> DataFrame:
     """Forward-fill reading and battery level per sensor across micro-batches,
-    in time order within each batch; state holds one pair per sensor."""
+    in time order. State holds each sensor's newest values with their times, so
+    a late row is never filled from a later reading."""
     columns = readings.columns
+    targets = (("reading", "reading_filled"), ("battery_level", "battery_filled"))
 
     def fill(key, frames, state):
-        last_reading, last_battery = (state.get if state.exists else (None, None))
-        for pdf in frames:
-            pdf = pdf.sort_values("timestamp", kind="mergesort")
-            for src, dst, last in (("reading", "reading_filled", last_reading),
-                                   ("battery_level", "battery_filled", last_battery)):
-                values = pdf[src].astype(float)
-                filled = values.ffill()
-                if last is not None:
-                    filled = filled.fillna(last)
-                pdf[dst] = filled.fillna(0.0)
-                seen = values.dropna()
-                if len(seen):
-                    last = float(seen.iloc[-1])
-                if src == "reading":
-                    last_reading = last
-                else:
-                    last_battery = last
-            yield pdf[columns + ["reading_filled", "battery_filled"]]
-        state.update((last_reading, last_battery))
+        known = list(state.get) if state.exists else [None] * 4
+        pdf = pd.concat(list(frames)).sort_values("timestamp", kind="mergesort")
+        at = pdf["timestamp"].astype("datetime64[us]").astype("int64")
+        for k, (src, dst) in enumerate(targets):
+            values, (last, last_at) = pdf[src].astype(float), known[2 * k:2 * k + 2]
+            filled, filled_at = values.ffill(), at.where(values.notna()).ffill()
+            if last is not None:
+                newer = values.isna() & (at >= last_at) & ~(filled_at >= last_at)
+                filled = filled.mask(newer, last)
+            pdf[dst] = filled.fillna(0.0)
+            seen = values.notna()
+            if seen.any() and (last is None or at[seen].iloc[-1] >= last_at):
+                known[2 * k:2 * k + 2] = float(values[seen].iloc[-1]), int(at[seen].iloc[-1])
+        state.update(tuple(known))
+        yield pdf[columns + ["reading_filled", "battery_filled"]]
 
     return readings.groupBy("sensor_id").applyInPandasWithState(
         fill, _fill_schema(readings), _FILL_STATE, "append", GroupStateTimeout.NoTimeout)
@@ -73,10 +74,8 @@ def start_live_scoring(spark: SparkSession, readings: DataFrame, city: DataFrame
     ``root/checkpoint``)."""
     known = readings.join(city.select("zone_id", "zone"), "zone_id")
     raw = isolation_forest.raw_scores(spark, fill_stream(known), model)
-    offset_table = spark.createDataFrame(
-        [(g, float(v)) for g, v in offsets.items()], "sensor_type string, _offset double")
-    centred = raw.join(offset_table, "sensor_type", "left") \
-        .withColumn("_score", F.col("raw_score") - F.col("_offset"))
+    centred = raw.withColumn("_score", F.col("raw_score") - isolation_forest.looked_up(
+        offsets, "sensor_type"))
     flagged = centred.where(F.col("_score") < 0).select(
         *[c for c in anomalies.LOG_COLUMNS if c not in ("anomaly_score", "is_anomaly")],
         F.bround("_score", 4).alias("anomaly_score"), F.lit("Yes").alias("is_anomaly"))
@@ -94,5 +93,4 @@ def fit_offsets(spark: SparkSession, features: DataFrame,
     """Per-type offsets on the history; one row per type reaches the driver."""
     raw = isolation_forest.raw_scores(
         spark, features.select(model.group_col, *model.feature_cols), model)
-    rows = isolation_forest.offsets(spark, raw, model.group_col, contamination).collect()
-    return {r[0]: float(r[1]) for r in rows}
+    return isolation_forest.offsets(raw, model.group_col, contamination)
