@@ -182,13 +182,14 @@ def repeated_positions(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     """Runs of start positions (doc_id, version, first, last) in ``texts``
     (doc_id, version, text) whose strings of ``min_bytes`` bytes also start
     elsewhere."""
-    folder = new_run_dir(texts.sparkSession, "repeated_passages")
-    _runs(texts, min_bytes).write.parquet(folder)
-    runs = texts.sparkSession.read.parquet(folder)
+    spark, folder = texts.sparkSession, new_run_dir(texts.sparkSession, "repeated_passages")
+    _runs(texts, min_bytes).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
     whole = runs.groupBy("gram", "around").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct("doc_id", "version", "first", "last", "anchor")).alias("one"))
-    whole = whole.checkpoint()
+    whole.write.parquet(f"{folder}/classes")
+    whole = spark.read.parquet(f"{folder}/classes")
     again = runs.join(whole.filter("n > 1").select("gram", "around"), ["gram", "around"], "left_semi")
     mixed = whole.groupBy("gram").count().filter("count > 1").select("gram")
     partly = whole.join(mixed, "gram", "left_semi").select("one.*")
