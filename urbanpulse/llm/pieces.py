@@ -31,7 +31,7 @@ class PieceEncoder:
     """``encode`` maps a list of distinct pieces to one array of ids each.
     At most ``limit`` pieces are remembered."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], limit: int = 900_000):
         self._encode, self._limit = encode, limit
         self._ids: dict[str, bytes] = {}
 
