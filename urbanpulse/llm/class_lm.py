@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.textbytes import SpanHasher, content, per_text, slices, words
@@ -82,7 +82,12 @@ class Head:
 
 
 def _head(counts: DataFrame) -> Head:
-    top = counts.orderBy(F.desc("n"), "key").limit(HEAD).toPandas()
+    """All words that occur as often as needed to be among ``HEAD``."""
+    words_from = F.sum("count").over(Window.orderBy(F.desc("n")))
+    least = (counts.groupBy("n").count().select("n", words_from.alias("words"))
+             .filter(F.col("words") <= HEAD).agg(F.min("n")).first()[0])
+    top = counts.filter(F.col("n") >= F.lit(least)).toArrow().to_pandas()
+    top = top.sort_values(["n", "key"], ascending=[False, True])
     units = np.where(np.arange(len(top)) < UNITS, np.arange(len(top)) + 1, 0)
     order = np.argsort(top.key.to_numpy())
     return Head(*(top[c].to_numpy()[order] for c in ("key", "n", "ending")), units[order])
@@ -107,7 +112,7 @@ def _neighbour_classes(texts: DataFrame, head: Head, classes: np.ndarray) -> np.
         yield pa.RecordBatch.from_pydict({"cell": used.astype(np.int32), "n": total[used]})
 
     cells = (texts.select("text").mapInArrow(count, "cell int, n bigint")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     out = np.zeros(_N_UNITS * 2 * CLASSES)
     out[cells.cell] = cells.n
     return out.reshape(_N_UNITS, 2, CLASSES)
@@ -165,7 +170,7 @@ def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
     endings = counts.groupBy("ending").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("types"),
         F.count(F.when(F.col("n") == 1, 1)).alias("once"),
-        F.count(F.when(F.col("n") == 2, 1)).alias("twice")).toPandas()
+        F.count(F.when(F.col("n") == 2, 1)).alias("twice")).toArrow().to_pandas()
     once, twice = endings.once.sum(), endings.twice.sum()
     types = np.zeros(_N_UNITS)
     types[1 + UNITS + endings.ending] = endings.types

@@ -113,7 +113,7 @@ def train(labelled: DataFrame, weight_rows: int = WEIGHT_ROWS) -> LanguageModel:
                                               "gram": used.astype(np.int32), "n": total[used]})
 
     counts = (labelled.mapInArrow(count, "lang string, gram int, n bigint")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(counts.lang.unique())
     table = np.zeros((len(languages), 1 << FEATURE_BITS))
     table[[languages.index(x) for x in counts.lang], counts.gram] = counts.n
@@ -150,7 +150,7 @@ def _reliability(labelled: DataFrame, model: LanguageModel, rows: int) -> np.nda
     found = (sample.mapInArrow(rate, "lang bigint, bit bigint, hits double, n double")
              .groupBy("lang", "bit").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n")))
     out = np.ones(model.codes.shape)
-    for row in found.toPandas().itertuples():
+    for row in found.toArrow().to_pandas().itertuples():
         out[row.lang, row.bit] = (row.hits + 1) / (row.n + 2)
     return out / out.sum(1, keepdims=True)
 

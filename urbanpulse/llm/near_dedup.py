@@ -79,7 +79,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
                                           "n": np.append(total[used], n)})
 
     counts = (texts.select("text").mapInArrow(count, "bin int, n bigint")
-              .groupBy("bin").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("bin").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     found = np.zeros(IDF_BINS)
     texts_seen = max(int(counts.n[counts.bin == -1].sum()), 1)
     counts = counts[counts.bin >= 0]

@@ -90,7 +90,7 @@ def language_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.
     total = F.sum("n").over(Window.partitionBy("lang", is_word))
     top = counts.select("lang", "bin", "n", rank.alias("rank"), total.alias("total"))
     out = {}
-    for lang, rows in top.filter(F.col("rank") <= COMMON_WORDS).toPandas().groupby("lang"):
+    for lang, rows in top.filter(F.col("rank") <= COMMON_WORDS).toArrow().to_pandas().groupby("lang"):
         classes = np.zeros(CLASSES)
         chars, common = rows[rows.bin < CLASSES], rows[rows.bin >= CLASSES]
         classes[chars.bin] = chars.n
