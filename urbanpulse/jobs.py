@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions.slicing import Slice, as_date, weather_slice
 from urbanpulse.operators import constraints, dimensions, enrich, forecasting, telemetry
-from urbanpulse.plans import analyses, anomalies, dashboard, measures, panels, sensor_health, views
+from urbanpulse.plans import (analyses, anomalies, arrivals, dashboard, measures, panels,
+                              response_times, sensor_health, views)
 from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.session import new_run_dir, shared_dir
 from urbanpulse.sources import warehouse
@@ -682,3 +683,22 @@ def intersection_hotspots(spark: SparkSession, source_dir: str, k: int = 3) -> D
     traffic, emergency, city = _feeds(spark, source_dir, "traffic_feed", "emergency_feed",
                                       "city_master")
     return analyses.intersection_hotspots(traffic, emergency, city, k=k)
+
+
+# Response times and late data --------------------------------------------------------
+
+def response_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of incidents answered within their severity's target time."""
+    emergency, city = _feeds(spark, source_dir, "emergency_feed", "city_master")
+    return response_times.response_targets(emergency, city)
+
+
+def response_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dispatch delay and travel time per zone and service."""
+    return response_times.response_breakdown(*_feeds(spark, source_dir, "dispatch_log",
+                                                     "emergency_feed"))
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per feed and day that arrived after rows of later days."""
+    return arrivals.late_arrivals(*_feeds(spark, source_dir, "arrival_log"))

@@ -61,6 +61,13 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         ("sensor_id", _S), ("timestamp", _TS), ("zone_id", _L), ("sensor_type", _S),
         ("reading", _D), ("status", _S), ("battery_level", _D), ("unit", _S),
     ),
+    "dispatch_log": _struct(
+        ("dispatch_id", _L), ("emergency_id", _L), ("service", _S), ("called_at", _TS),
+        ("dispatched_at", _TS), ("arrived_at", _TS),
+    ),
+    "arrival_log": _struct(
+        ("arrival_id", _L), ("feed", _S), ("recorded_at", _TS), ("arrived_at", _TS),
+    ),
 }
 
 # Warehouse name of every feed column that changes on load; the rest keep
