@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanpulse.llm.disk import frees_shuffles
 from urbanpulse.llm.textbytes import SpanHasher, content, mix, per_text, slices
 from urbanpulse.session import new_run_dir
 
@@ -197,6 +198,7 @@ def repeated_positions(texts: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
         _resolve(_blocks(texts, partly, min_bytes)))
 
 
+@frees_shuffles
 def remove_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): doc_id, n_bytes, n_removed,
     n_spans (runs of removed bytes) and kept, the remaining UTF-8 bytes. A cut
