@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.components import connected_components
+from urbanpulse.llm.disk import frees_shuffles
 from urbanpulse.llm.textbytes import SpanHasher, content, mix, slices, words
 from urbanpulse.session import new_run_dir
 
@@ -207,6 +208,7 @@ def similar_links(texts: DataFrame, distinct: DataFrame, similarity: float = SIM
     return reduce(DataFrame.union, found).distinct()
 
 
+@frees_shuffles
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): doc_id, class_id (the
     smallest doc_id of its class), class_size, n_links (verified links of its
