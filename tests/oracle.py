@@ -50,7 +50,8 @@ def _close(a, b, rel: float, abs_: float) -> bool:
 
 
 def assert_same_rows(actual: tuple[list[str], list[tuple]], expected: tuple[list[str], list[tuple]],
-                     rel: float = 1e-9, abs_: float = 1e-9, ordered: bool = False) -> None:
+                     rel: float = 1e-9, abs_: float = 1e-9, ordered: bool = False,
+                     last_digit: dict[str, float] | None = None) -> None:
     a_cols, a_rows = actual
     e_cols, e_rows = expected
     assert a_cols == e_cols, (a_cols, e_cols)
@@ -59,4 +60,5 @@ def assert_same_rows(actual: tuple[list[str], list[tuple]], expected: tuple[list
         a_rows, e_rows = sorted(a_rows, key=_key), sorted(e_rows, key=_key)
     for i, (ra, re_) in enumerate(zip(a_rows, e_rows)):
         for col, va, ve in zip(a_cols, ra, re_):
-            assert _close(va, ve, rel, abs_), f"row {i} column {col}: {va!r} != {ve!r}\n{ra}\n{re_}"
+            allowed = (last_digit or {}).get(col, 0.0) * 1.01 + abs_
+            assert _close(va, ve, rel, allowed), f"row {i} column {col}: {va!r} != {ve!r}\n{ra}\n{re_}"

@@ -135,6 +135,7 @@ def test_log_and_feed_shape(spark):
     assert log.where(F.col("is_anomaly") != "Yes").count() == 0
     feed = anomalies.anomaly_feed(log, k=3).collect()
     assert len(feed) == 3
+    assert feed[0].sensor_types == [r[0] for r in anomalies.anomaly_types(log).collect()]
     assert [r.timestamp for r in feed] == sorted((r.timestamp for r in feed), reverse=True)
     assert anomalies.anomaly_feed(log, sensor_type="Flat").count() == 0
 

@@ -115,3 +115,51 @@ def test_forecast_series_equals_a_brute_force_aggregation(spark, small_dir):
         assert len(merged) == len(got) == len(expected)
         np.testing.assert_allclose(merged["value"].astype(float),
                                    merged["forecast_value"].astype(float), rtol=1e-9)
+
+
+def test_backtest_scores_unseen_days_like_a_direct_least_squares_fit(spark, small_dir):
+    got = {r.metric_name: r for r in jobs.forecast_backtest(spark, small_dir).collect()}
+    assert set(got) == set(forecasting.METRIC_TARGETS)
+    frame = jobs.training_frame(spark, small_dir)
+    codes = forecasting.encode_weather(frame.where("date < '2025-12-01'"))
+    for metric, target in forecasting.METRIC_TARGETS.items():
+        seen, unseen = (forecasting.model_rows(frame.where(days), codes, target).toPandas()
+                        for days in ("year(date) = 2025 and month(date) < 12",
+                                     "year(date) = 2025 and month(date) = 12"))
+        row = got[metric]
+        assert (row.train_rows, row.test_rows) == (len(seen), len(unseen))
+        assert np.isclose(row.mean_actual, unseen.label.mean())
+        assert np.isclose(row.baseline_mae, (unseen.label - seen.label.mean()).abs().mean())
+        if metric in forecasting.LINEAR_METRICS:
+            a, b = (np.column_stack([np.ones(len(x)), x[forecasting.FEATURES]])
+                    for x in (seen, unseen))
+            terms = np.linalg.lstsq(a, seen.label, rcond=None)[0]
+            expected = np.abs(unseen.label - np.maximum(b @ terms, 0)).mean()
+            assert np.isclose(row.model_mae, expected, rtol=1e-6)
+        else:
+            assert 0 <= row.model_mae <= max(abs(unseen.label.max() - seen.label.min()),
+                                             abs(seen.label.max() - unseen.label.min()))
+
+
+def test_backtest_without_training_or_test_days(spark, tiny_dir):
+    frame = jobs.training_frame(spark, tiny_dir)
+    no_training = forecasting.backtest(spark, frame, dt.date(2030, 1, 1), dt.date(2025, 12, 1),
+                                       dt.date(2025, 12, 31)).collect()
+    assert all(r.train_rows == 0 and r.mean_actual is not None and r.baseline_mae is None
+               and r.model_mae is None for r in no_training) and len(no_training) == 4
+    no_test = forecasting.backtest(spark, frame.where("date < '2025-03-01'"), dt.date(2025, 1, 1),
+                                   dt.date(2025, 12, 1), dt.date(2025, 12, 31)).collect()
+    assert all(r.test_rows == 0 and r.mean_actual is None and r.model_mae is None for r in no_test)
+
+
+def test_forecast_days_take_the_weather_of_their_own_month(spark):
+    # Made-up weather: warm in January, cold in February.
+    weather = spark.createDataFrame(
+        [(dt.date(2025, 1, 5), 1, 30.0, 50.0, 0.0, "Sunny"),
+         (dt.date(2025, 2, 5), 1, 10.0, 60.0, 4.0, "Rain")],
+        "date date, zone_id bigint, temperature double, humidity double, rainfall_mm double, "
+        "weather string")
+    codes = forecasting.encode_weather(weather)
+    city = spark.createDataFrame([(1,)], "zone_id bigint")
+    rows = forecasting.future_frame(city, weather, codes, dt.date(2026, 1, 30), 4).collect()
+    assert {r.date.day: r.temperature for r in rows} == {30: 30.0, 31: 30.0, 1: 10.0, 2: 10.0}

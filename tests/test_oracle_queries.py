@@ -14,6 +14,9 @@ from urbanpulse import jobs
 LIBRARY = Path(jobs.__file__).resolve().parent
 SQL_FILES = sorted(p for p in LIBRARY.rglob("*.sql") if hasattr(jobs, p.stem))
 
+# Rounded columns may differ in their last digit on binary ties.
+LAST_DIGIT = {"expected_fuel_liters": 0.01}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
@@ -21,5 +24,4 @@ def test_job_matches_sql(spark, data_root, sql_file, folder):
     source_dir = f"{data_root}/{folder}"
     actual = spark_rows(getattr(jobs, sql_file.stem)(spark, source_dir))
     expected = duckdb_rows(sql_file.read_text(), source_dir)
-    # Rounded outputs may differ in the last kept digit on binary ties.
-    assert_same_rows(actual, expected, rel=1e-9, abs_=0.0101)
+    assert_same_rows(actual, expected, last_digit=LAST_DIGIT)

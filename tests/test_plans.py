@@ -73,3 +73,8 @@ def test_anomaly_scoring_is_map_only_over_the_readings(spark, small_dir):
     # The readings meet the per-type offsets through a broadcast, never a
     # shuffle of the scored rows.
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_dashboard_overview_reads_each_fact_once(spark, tiny_dir):
+    plan = jobs.dashboard_overview(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 6

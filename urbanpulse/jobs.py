@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from urbanpulse.functions.slicing import Slice, as_date, weather_slice
 from urbanpulse.operators import constraints, dimensions, enrich, forecasting, telemetry
-from urbanpulse.plans import (analyses, anomalies, arrivals, dashboard, measures, panels,
-                              response_times, sensor_health, views)
+from urbanpulse.plans import (analyses, anomalies, arrivals, calibration, dashboard,
+                              incident_impact, measures, panels, response_times, sensor_health,
+                              views)
 from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.session import new_run_dir, shared_dir
 from urbanpulse.sources import warehouse
@@ -532,6 +533,17 @@ def forecast_series(spark: SparkSession, source_dir: str, metric: str = "Traffic
     return forecasting.forecast_series(tall, metric=metric, zone=zone)
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str, first_train="2025-01-01",
+                      first_test="2025-12-01", last_test="2025-12-31") -> DataFrame:
+    """Error of the four metric models on days they have not seen, against
+    always predicting the mean."""
+    frame = _training_frame(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    found = forecasting.backtest(spark, frame, as_date(first_train), as_date(first_test),
+                                 as_date(last_test))
+    frame.unpersist()
+    return found
+
+
 # Sensor anomalies ------------------------------------------------------------------
 
 def fill_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -671,6 +683,12 @@ def sensor_outages(spark: SparkSession, source_dir: str, min_hours: float = 6.0)
     return sensor_health.sensor_outages(iot, city, min_hours=min_hours)
 
 
+def sensor_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance of each sensor's daily mean from the zone's official value."""
+    return calibration.sensor_calibration(*_feeds(
+        spark, source_dir, "sensor_readings", "weather_feed", "air_quality_feed", "city_master"))
+
+
 def zone_risk_profile(spark: SparkSession, source_dir: str, year: int = 2025) -> DataFrame:
     """Monthly incident, accident, congestion and air risk per zone."""
     city, traffic, air, emergency = _feeds(spark, source_dir, "city_master", "traffic_feed",
@@ -699,6 +717,12 @@ def response_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
                                                      "emergency_feed"))
 
 
+def incident_traffic_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much slower traffic is at an intersection around an incident."""
+    return incident_impact.incident_traffic_impact(*_feeds(spark, source_dir, "emergency_feed",
+                                                           "traffic_feed"))
+
+
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per feed and day that arrived after rows of later days."""
     return arrivals.late_arrivals(*_feeds(spark, source_dir, "arrival_log"))

@@ -68,8 +68,10 @@ def anomaly_types(log: DataFrame) -> DataFrame:
 
 def anomaly_feed(log: DataFrame, sensor_type: str | None = None, k: int = 25) -> DataFrame:
     """The ``k`` newest anomalies, optionally of one sensor type, for the live
-    feed (a top-k report: Spark keeps only k rows per partition)."""
+    feed (a top-k report: Spark keeps only k rows per partition). Each row
+    lists in ``sensor_types`` the types that the whole log offers to choose."""
+    offered = anomaly_types(log).select(F.array_sort(F.collect_list("sensor_type"))).scalar()
     rows = log if sensor_type is None else log.where(F.col("sensor_type") == sensor_type)
     return rows.orderBy(F.col("timestamp").desc(), "sensor_id").limit(k).select(
         "sensor_id", "timestamp", "zone", "sensor_type", "reading", "unit", "battery_level",
-        "anomaly_score")
+        "anomaly_score", offered.alias("sensor_types"))

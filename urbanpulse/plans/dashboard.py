@@ -98,8 +98,8 @@ def dashboard_overview(spark: SparkSession, traffic: DataFrame, air: DataFrame,
                        iot: DataFrame, s: Slice = Slice()) -> DataFrame:
     """Every headline card in one row.
 
-    Each card is a scalar subquery over its own fact, so the facts are
-    scanned independently (and in parallel) and never joined to each other.
+    Each card is one scalar subquery over its own fact, so every fact is
+    scanned once, in parallel with the others and never joined to them.
     """
     cards = {
         "traffic": traffic_kpi(traffic, s), "air": air_kpi(air, s),
@@ -114,8 +114,9 @@ def dashboard_overview(spark: SparkSession, traffic: DataFrame, air: DataFrame,
         ("emergency", "avg_response_min"), ("iot", "online_readings"),
         ("iot", "critical_readings"),
     ]
-    return spark.range(1).select(
-        *[cards[card].select(col).scalar().alias(col) for card, col in layout])
+    row = spark.range(1).select(*[
+        card.select(F.struct(*card.columns)).scalar().alias(name) for name, card in cards.items()])
+    return row.select(*[F.col(f"{card}.{col}") for card, col in layout])
 
 
 # Filter domains and map ------------------------------------------------------
