@@ -141,6 +141,37 @@ def test_near_duplicates(documents, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def edited(words: list[str], seed: int, changes: int) -> list[str]:
+    """The words with every n-th one replaced, shifted by the seed."""
+    out, step = list(words), len(words) // changes
+    for k in range(changes):
+        out[k * step + seed % step] = f"e{seed}-{k}"
+    return out
+
+
+def test_copies_unlike_each_other_join_their_original(spark):
+    original = prose(11, 400, 100_000).split(" ")
+    texts = [original, *(edited(original, seed, 8) for seed in range(300))]
+    rows = [(1000 - i, " ".join(words)) for i, words in enumerate(texts)]
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    together = sum(row.class_id == found[1000].class_id for row in found.values())
+    assert together >= 0.99 * len(rows)
+
+
+def test_block_similarity_counts_repeated_shingles():
+    words = [prose(k, 60, 3).split(" ") for k in range(5)]
+    words[3] = words[1][:55] + ["new"]
+    grams = [collections.Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4)) for w in words]
+    idf = np.ones(near_dedup.IDF_BINS)
+    found = near_dedup.block_similarity(pa.array([" ".join(w) for w in words]), np.array([0, 1]),
+                                        np.array([2, 3, 4]), idf)
+    for i, a in enumerate((0, 1)):
+        for j, b in enumerate((2, 3, 4)):
+            a_, b_ = grams[a], grams[b]
+            assert found[i, j] == pytest.approx(max((a_ & b_).total() / (a_ | b_).total(),
+                                                    len(a_ & b_) / len(a_ | b_)))
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 5), (200, 201), (203, 202), (202, 201)]
     found = dict(components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())

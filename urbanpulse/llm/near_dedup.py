@@ -4,12 +4,12 @@ Each distinct text is a weighted set of five-word shingles. Improved consistent
 weighted sampling draws ``BANDS * ROWS`` elements so that two texts draw the
 same element with the probability of their weighted Jaccard similarity; texts
 that agree on all draws of a band share a bucket. In every bucket a leader is
-compared with all members. Those unlike it are dealt out anew by four more draws
-and choose new leaders, and so on until nobody is left, so the work on a bucket
-grows with its size and not with its pairs. After the first round each band
-orders its leaders differently; texts that miss each other in one bucket meet
-in another. Compared
-pairs are verified on the whole texts, and verified links are joined to classes.
+first compared with all members, which ties together most of a large group at a
+cost that grows with its size. Then every two members that are still in different
+classes are compared, so each pair that shares a bucket is either compared or
+known to belong together. Large buckets are cut into blocks for that, and any two
+blocks meet in a task of their own. All similarities are those of the whole
+texts, and verified links are joined to classes.
 
 Inverse document frequencies are kept by hash bin, a table of fixed size that
 counts all documents.
@@ -18,7 +18,6 @@ counts all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,11 @@ SIMILARITY = 0.8
 BANDS, ROWS = 14, 4
 IDF_BINS = 1 << 18
 _DRAWS = 1 << 16
+# Buckets of up to this many texts are compared pair by pair, larger ones in
+# blocks of about so many texts and bytes.
+_FEW = 16
+_BLOCK_TEXTS, _BLOCK_BYTES = 512, 2 << 20
+_COLUMNS = 2048
 
 
 def shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,8 +124,7 @@ def signatures(keys: np.ndarray, times: np.ndarray, at: np.ndarray,
 
 
 def _buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """id, band and bucket of each text with a word, and in ``more`` eight bits
-    of each of the next 16 draws."""
+    """id, band and bucket of each text with a word."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys, times, at = shingles(batch.column(1))
@@ -132,19 +135,12 @@ def _buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
                 bucket = np.zeros((len(full), BANDS), np.uint64)
                 for row in range(ROWS):
                     bucket = mix(bucket + draws[:, :, row])
-                bits = np.tile((draws >> np.uint64(56)).astype(np.uint8).reshape(len(full), -1), 2)
-                more = [np.ascontiguousarray(bits[:, k:k + 16]) for k in
-                        range(ROWS, ROWS + BANDS * ROWS, ROWS)]
-                more = np.stack(more, axis=1).view(np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column(0).take(pa.array(np.repeat(full, BANDS))),
                     "band": np.tile(np.arange(BANDS, dtype=np.int32), len(full)),
-                    "bucket": bucket.ravel().view(np.int64),
-                    "more": pa.ListArray.from_arrays(
-                        np.arange(0, more.size + 1, 2, dtype=np.int32), more.ravel())})
+                    "bucket": bucket.ravel().view(np.int64)})
 
-    return texts.select("id", "text").mapInArrow(
-        sign, "id bigint, band int, bucket bigint, more array<bigint>")
+    return texts.select("id", "text").mapInArrow(sign, "id bigint, band int, bucket bigint")
 
 
 def _similarity(texts: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFrame:
@@ -176,36 +172,120 @@ def _similarity(texts: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFram
     return joined.mapInArrow(compare, "a bigint, b bigint, similarity double")
 
 
+def block_similarity(text: pa.Array, left: np.ndarray, right: np.ndarray,
+                     idf: np.ndarray) -> np.ndarray:
+    """The similarity, as in ``_similarity``, of each text of ``left`` (places
+    in ``text``) to each of ``right``."""
+    keys, times, at = shingles(text)
+    n, size = len(text), np.diff(at)
+    owner = np.repeat(np.arange(n), size)
+    weight = idf[(keys % np.uint64(IDF_BINS)).astype(np.int64)].astype(float)
+    total = np.bincount(owner, times * weight, n)
+    # The k-th occurrence of a shingle is a column of its own, so that products
+    # of rows of zeros and ones sum up the smaller count of each shingle.
+    occurrence = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    column = mix(np.repeat(keys, times) + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    owner, weight = np.repeat(owner, times), np.repeat(weight, times)
+    order = np.argsort(column, kind="stable")
+    column, owner, weight, first = column[order], owner[order], weight[order], occurrence[order] == 0
+    new = np.append(True, column[1:] != column[:-1])[:len(column)]
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column)[column] > 1
+    column, owner, weight, first = column[shared], owner[shared], weight[shared], first[shared]
+    column = np.cumsum(np.append(True, column[1:] != column[:-1])[:len(column)]) - 1
+    weighted, plain = np.zeros((2, len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        place = column[part] - start
+        rows, value, once = np.zeros((n, _COLUMNS)), np.zeros(_COLUMNS), np.zeros(_COLUMNS)
+        rows[owner[part], place] = 1
+        value[place], once[place] = weight[part], first[part]
+        weighted += (rows[left] * value) @ rows[right].T
+        plain += (rows[left] * once) @ rows[right].T
+    weighted /= np.maximum(total[left][:, None] + total[right] - weighted, 1e-9)
+    plain /= np.maximum(size[left][:, None] + size[right] - plain, 1)
+    return np.maximum(weighted, plain)
+
+
+def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of a symmetric matrix of links, as many as tie together each class."""
+    a, b = [], []
+    waiting = linked.any(axis=0)
+    while waiting.any():
+        reached = np.flatnonzero(waiting)[:1]
+        waiting[reached] = False
+        while len(reached):
+            near = linked[reached] & waiting
+            fresh = np.flatnonzero(near.any(axis=0))
+            a.append(reached[near[:, fresh].argmax(axis=0)])
+            b.append(fresh)
+            waiting[fresh] = False
+            reached = fresh
+    return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, int), np.zeros(0, int))
+
+
+def _crowd_links(texts: DataFrame, crowds: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """Links (a, b, similarity) between the members of each bucket of ``crowds``
+    (band, bucket, id, class) that are in different classes."""
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, classes, block, low, high = (group[c].to_numpy() for c in ("id", "class", "block", "low", "high"))
+        left, right = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
+        found = np.zeros((len(ids), len(ids)))
+        if len(left) and len(right):
+            text = pa.concat_arrays(group["text"].chunks)
+            found[np.ix_(left, right)] = block_similarity(text, left, right, idf)
+        found = np.maximum(found, found.T)
+        a, b = _spanning((found >= similarity) & (classes[:, None] != classes))
+        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]),
+                         "similarity": found[a, b]})
+
+    sized = crowds.join(texts.select("id", F.octet_length("text").alias("bytes")), "id")
+    blocks = sized.groupBy("band", "bucket").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / _BLOCK_TEXTS, F.sum("bytes") / _BLOCK_BYTES)).cast("int").alias("blocks"))
+    dealt = (crowds.join(blocks, ["band", "bucket"])
+             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", "bucket", "id", "class", "block", F.least("block", "other").alias("low"),
+                     F.greatest("block", "other").alias("high")))
+    return (dealt.join(texts.select("id", "text"), "id").groupBy("band", "bucket", "low", "high")
+            .applyInArrow(compare, "a bigint, b bigint, similarity double"))
+
+
 def similar_links(texts: DataFrame, distinct: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Verified links (a, b, similarity) between the rows of ``texts`` (id,
     text) that ``distinct`` (id) names, enough to tie together each class."""
     spark = texts.sparkSession
+    bucket = ["band", "bucket"]
     idf = inverse_frequencies(texts)
     members = _buckets(texts, idf).join(distinct, "id", "left_semi").checkpoint()
-    crowded = members.groupBy("band", "bucket").count().filter("count > 1").drop("count")
-    waiting = members.join(crowded, ["band", "bucket"], "left_semi").checkpoint()
+    crowded = members.groupBy(*bucket).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("id").alias("rank"), "id"))["id"]
+        .alias("leader")).filter("n > 1").drop("n")
+    led = members.join(crowded, bucket).filter("id != leader").checkpoint()
     folder = new_run_dir(spark, "near_duplicates")
-    (texts.join(waiting.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-     .write.parquet(folder))
+    (texts.join(led.select(F.explode(F.array("id", "leader")).alias("id")).distinct(), "id", "left_semi")
+     .dropDuplicates(["id"]).write.parquet(folder))
     texts = spark.read.parquet(folder)
-    found, turn = [], 0
-    while not waiting.isEmpty():
-        rank = F.xxhash64("band", "id") if turn else F.xxhash64("id")
-        leaders = waiting.groupBy("band", "bucket").agg(
-            F.min(F.struct(rank.alias("rank"), "id"))["id"].alias("leader"))
-        led = (waiting.join(leaders, ["band", "bucket"]).filter("id != leader")
-               .withColumn("a", F.least("id", "leader")).withColumn("b", F.greatest("id", "leader")))
-        links = (_similarity(texts, led.select("a", "b").distinct(), idf)
-                 .filter(F.col("similarity") >= similarity).checkpoint())
-        found.append(links)
-        draws = F.shiftrightunsigned(F.col("more")[turn // 2 % 2], turn % 2 * 32).bitwiseAND(0xFFFFFFFF)
-        waiting = (led.join(links.select("a", "b"), ["a", "b"], "left_anti")
-                   .select("id", "band", F.xxhash64("bucket", draws).alias("bucket"), "more")
-                   .checkpoint())
-        turn += 1
-    if not found:
-        return spark.createDataFrame([], "a bigint, b bigint, similarity double")
-    return reduce(DataFrame.union, found).distinct()
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return _similarity(texts, pairs, idf).filter(F.col("similarity") >= similarity).checkpoint()
+
+    to_leaders = verified(led.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    classes = connected_components(to_leaders.select("a", "b"))
+    rest = led.join(classes, "id", "left").select(
+        *bucket, "id", F.coalesce("component", "id").alias("class")).checkpoint()
+    open_buckets = rest.groupBy(*bucket).agg(
+        F.count(F.lit(1)).alias("n"), F.min("class").alias("least"), F.max("class").alias("most")
+    ).filter("least < most").select(*bucket, "n")
+    rest = rest.join(open_buckets, bucket).checkpoint()
+    few = rest.filter(F.col("n") <= _FEW).drop("n")
+    pairs = (few.withColumnRenamed("id", "a").withColumnRenamed("class", "class_a")
+             .join(few.withColumnRenamed("id", "b"), bucket).filter("a < b and class_a != class"))
+    in_crowds = _crowd_links(texts, rest.filter(F.col("n") > _FEW).drop("n"), idf, similarity)
+    return to_leaders.union(verified(pairs.select("a", "b"))).union(
+        in_crowds.checkpoint()).dropDuplicates(["a", "b"]).checkpoint()
 
 
 @frees_shuffles
