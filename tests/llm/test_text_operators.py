@@ -158,6 +158,16 @@ def test_copies_unlike_each_other_join_their_original(spark):
     assert together >= 0.99 * len(rows)
 
 
+def test_pages_of_one_template_find_their_copies(spark):
+    template = prose(12, 400, 100_000).split(" ")
+    pages = [edited(template, seed, 8) for seed in range(1000)]
+    copies = [edited(page, 5000 + 7 * seed, 8) for seed, page in enumerate(pages)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(pages + copies)]
+    found = by_id(near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    missed = sum(found[i].class_id != found[i + 1000].class_id for i in range(1000))
+    assert missed <= 3
+
+
 def test_block_similarity_counts_repeated_shingles():
     words = [prose(k, 60, 3).split(" ") for k in range(5)]
     words[3] = words[1][:55] + ["new"]
