@@ -168,11 +168,22 @@ def test_pages_of_one_template_find_their_copies(spark):
     assert missed <= 3
 
 
+def test_shingle_weights_do_not_fade_in_large_tables(spark):
+    often = "a b c d e"
+    for size in (2000, 20_000):
+        rows = spark.range(size).selectExpr(
+            f"concat(if(id % 10 = 0, '{often}', ''), "
+            "array_join(transform(sequence(1, 60), x -> concat(' ', id, '-', x)), '')) text")
+        idf = near_dedup.inverse_frequencies(rows)
+        keys = [near_dedup.shingles(pa.array([text]))[0] for text in (often, "7-1 7-2 7-3 7-4 7-5")]
+        assert idf(keys[0]) == pytest.approx(4 / 3) and idf(keys[1]) == 2
+
+
 def test_block_similarity_counts_repeated_shingles():
     words = [prose(k, 60, 3).split(" ") for k in range(5)]
     words[3] = words[1][:55] + ["new"]
     grams = [collections.Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4)) for w in words]
-    idf = np.ones(near_dedup.IDF_BINS)
+    idf = near_dedup.Weights(np.zeros(0, np.uint64), np.zeros(0))
     found = near_dedup.block_similarity(pa.array([" ".join(w) for w in words]), np.array([0, 1]),
                                         np.array([2, 3, 4]), idf)
     for i, a in enumerate((0, 1)):

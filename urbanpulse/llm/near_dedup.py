@@ -11,8 +11,9 @@ known to belong together. Large buckets are cut into blocks for that, and any tw
 blocks meet in a task of their own. All similarities are those of the whole
 texts, and verified links are joined to classes.
 
-Inverse document frequencies are kept by hash bin, a table of fixed size that
-counts all documents.
+Shingles weigh by the share of all documents that hold them. The share is exact
+for every shingle above ``RARE``; all others weigh the same, so the table of
+weights stays small and a pair is as similar in a large corpus as in a small one.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from urbanpulse.session import new_run_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 14, 4
-IDF_BINS = 1 << 18
+RARE = 0.001
+_BINS = 1 << 20
 _DRAWS = 1 << 16
 # Buckets of up to this many texts are compared pair by pair, larger ones in
 # blocks of about so many texts and bytes.
@@ -70,27 +72,58 @@ def shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return key[starts], times, np.searchsorted(owner[starts], np.arange(len(count) + 1))
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The weight of each hash bin of shingles, from 1 (in every text) to 2 (in
-    one text), over all rows of ``texts`` (text)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(IDF_BINS, np.int64), 0
+def _bin(keys: np.ndarray) -> np.ndarray:
+    return (keys & np.uint64(_BINS - 1)).astype(np.int64)
+
+
+class Weights:
+    """The weight of each shingle: that of ``keys`` (sorted) is in ``values``,
+    any other one weighs 2."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._keys = np.append(keys, np.uint64(0))
+        self._values = np.append(values, 2).astype(np.float32)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self._keys[:-1], keys)
+        return np.where(self._keys[place] == keys, self._values[place], np.float32(2))
+
+
+def inverse_frequencies(texts: DataFrame) -> Weights:
+    """The weight of each shingle, from 1 (in every text) to 2 (in one text, or
+    in a share of up to ``RARE``), over all rows of ``texts`` (text).
+
+    Counts by hash bin, which are never below those of their shingles, tell
+    first which shingles can be frequent; only these are then counted singly.
+    """
+    def count_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(_BINS, np.int64), 0
         for batch in slices(batches):
             keys, _, _ = shingles(batch.column(0))
-            total += np.bincount((keys % np.uint64(IDF_BINS)).astype(np.int64), minlength=IDF_BINS)
+            total += np.bincount(_bin(keys), minlength=_BINS)
             n += len(batch)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bin": np.append(used, -1).astype(np.int32),
                                           "n": np.append(total[used], n)})
 
-    counts = (texts.select("text").mapInArrow(count, "bin int, n bigint")
-              .groupBy("bin").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    found = np.zeros(IDF_BINS)
-    texts_seen = max(int(counts.n[counts.bin == -1].sum()), 1)
-    counts = counts[counts.bin >= 0]
-    found[counts.bin] = counts.n
-    scale = np.log(texts_seen + 1)
-    return (1 + np.log((texts_seen + 1) / np.clip(found, 1, texts_seen)) / scale).astype(np.float32)
+    bins = (texts.select("text").mapInArrow(count_bins, "bin int, n bigint")
+            .groupBy("bin").agg(F.sum("n").alias("n")).checkpoint())
+    n_texts = max(bins.filter("bin = -1").agg(F.sum("n")).first()[0] or 0, 1)
+    least = max(1.0, RARE * n_texts)
+    full = np.zeros(_BINS, bool)
+    full[bins.filter((F.col("bin") >= 0) & (F.col("n") > least)).toArrow()["bin"].to_numpy()] = True
+
+    def count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, _, _ = shingles(batch.column(0))
+            found, n = np.unique(keys[full[_bin(keys)]], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n})
+
+    frequent = (texts.select("text").mapInArrow(count_shingles, "key bigint, n bigint")
+                .groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") > least).toArrow())
+    keys, n = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    order = np.argsort(keys)
+    return Weights(keys[order], 1 + np.log(n_texts / n[order]) / max(np.log(n_texts / least), 1e-9))
 
 
 def _tables() -> tuple[np.ndarray, ...]:
@@ -102,11 +135,11 @@ def _tables() -> tuple[np.ndarray, ...]:
 
 
 def signatures(keys: np.ndarray, times: np.ndarray, at: np.ndarray,
-               idf: np.ndarray) -> np.ndarray:
+               idf: Weights) -> np.ndarray:
     """A hash of each draw for each text with shingles; ``at`` are the offsets
     of those texts."""
     r_table, ln_c, beta_table = _tables()
-    weight = np.log(times * idf[(keys % np.uint64(IDF_BINS)).astype(np.int64)]).astype(np.float32)
+    weight = np.log(times * idf(keys)).astype(np.float32)
     size, starts = np.diff(at), at[:-1]
     out = np.zeros((len(size), BANDS * ROWS), np.uint64)
     for draw in range(BANDS * ROWS):
@@ -123,7 +156,7 @@ def signatures(keys: np.ndarray, times: np.ndarray, at: np.ndarray,
     return mix(out)
 
 
-def _buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
+def _buckets(texts: DataFrame, idf: Weights) -> DataFrame:
     """id, band and bucket of each text with a word."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -143,7 +176,7 @@ def _buckets(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return texts.select("id", "text").mapInArrow(sign, "id bigint, band int, bucket bigint")
 
 
-def _similarity(texts: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFrame:
+def _similarity(texts: DataFrame, pairs: DataFrame, idf: Weights) -> DataFrame:
     """``pairs`` (a, b) with the weighted Jaccard similarity of their texts, or
     the one of their plain shingle sets where that is higher: weights shall
     find further pairs and not lose any."""
@@ -152,7 +185,7 @@ def _similarity(texts: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFram
             n, sides = len(batch), []
             for column in (2, 3):
                 keys, times, at = shingles(batch.column(column))
-                weight = times * idf[(keys % np.uint64(IDF_BINS)).astype(np.int64)]
+                weight = times * idf(keys)
                 sides.append((keys, np.repeat(np.arange(n), np.diff(at)), weight))
             keys, owner, weight = (np.concatenate(x) for x in zip(*sides))
             order = np.lexsort((keys, owner))
@@ -173,13 +206,13 @@ def _similarity(texts: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFram
 
 
 def block_similarity(text: pa.Array, left: np.ndarray, right: np.ndarray,
-                     idf: np.ndarray) -> np.ndarray:
+                     idf: Weights) -> np.ndarray:
     """The similarity, as in ``_similarity``, of each text of ``left`` (places
     in ``text``) to each of ``right``."""
     keys, times, at = shingles(text)
     n, size = len(text), np.diff(at)
     owner = np.repeat(np.arange(n), size)
-    weight = idf[(keys % np.uint64(IDF_BINS)).astype(np.int64)].astype(float)
+    weight = idf(keys).astype(float)
     total = np.bincount(owner, times * weight, n)
     # The k-th occurrence of a shingle is a column of its own, so that products
     # of rows of zeros and ones sum up the smaller count of each shingle.
@@ -224,7 +257,7 @@ def _spanning(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(a), np.concatenate(b)) if a else (np.zeros(0, int), np.zeros(0, int))
 
 
-def _crowd_links(texts: DataFrame, crowds: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+def _crowd_links(texts: DataFrame, crowds: DataFrame, idf: Weights, similarity: float) -> DataFrame:
     """Links (a, b, similarity) between the members of each bucket of ``crowds``
     (band, bucket, id, class) that are in different classes."""
     def compare(group: pa.Table) -> pa.Table:
