@@ -214,6 +214,21 @@ def test_quality_measures(documents, nothing):
     assert quality_rules.judge_quality(nothing).count() == 0
 
 
+def test_texts_without_common_words_fail(spark):
+    rng = np.random.default_rng(8)
+    common = [f"c{chr(97 + k)}" for k in range(20)]
+
+    def text(words: int, share: float) -> str:
+        rare = ["".join(map(chr, rng.integers(97, 123, 5))) for _ in range(words)]
+        return " ".join(str(rng.choice(common)) if rng.random() < share else w for w in rare)
+
+    clean = [(i, text(60 if i % 2 else 600, 0.3), "en") for i in range(200)]
+    strange = [(1000 + i, text(60 if i % 2 else 600, 0), None) for i in range(20)]
+    found = by_id(quality_rules.judge_quality(
+        spark.createDataFrame(clean + strange, "doc_id bigint, text string, lang string")))
+    assert all(row.kept == (i < 1000) for i, row in found.items())
+
+
 def test_class_model_base_score(documents, nothing):
     training = documents.filter("doc_id % 2 = 0")
     tokens = [[*WORDS.findall("".join(c.lower() if c.isascii() else c for c in t or "")), None] for t in TEXTS]

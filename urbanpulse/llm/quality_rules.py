@@ -3,8 +3,8 @@ text with how its language is usually written.
 
 A reference holds, for each language, the shares of character classes and of
 its most common words over all documents. A text fails when either of its own
-shares lies far from those of the nearest language (Jensen-Shannon distance). Short
-texts have too few characters and words for that, so they are judged by the
+shares lies far from those of the nearest language (Jensen-Shannon distance), or
+when it has too few common words of every language for its length. Short texts have too few characters and words for that, so they are judged by the
 plain rules alone.
 """
 
@@ -41,6 +41,10 @@ WINDOW = 8
 MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.48
+# A text has too few common words when their share is below this part of the
+# language's own, by more than chance explains (in standard deviations).
+LEAST_COMMON = 0.5
+CHANCE = 4
 
 
 def _bins(hashes: np.ndarray) -> np.ndarray:
@@ -151,9 +155,10 @@ def measure(text: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _distances(text: pa.Array, hashes: np.ndarray, first: np.ndarray,
-               references: dict) -> tuple[np.ndarray, np.ndarray]:
+               references: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distance of each text to the nearest language, by characters and by
-    words; the language is the one nearest by words."""
+    words; the language is the one nearest by words. Also whether the text has
+    enough common words of any language."""
     data, at = content(text)
     n = len(text)
     owner = np.repeat(np.arange(n), np.diff(at))
@@ -161,7 +166,8 @@ def _distances(text: pa.Array, hashes: np.ndarray, first: np.ndarray,
     counts[:, _SKIPPED] = 0
     classes, bins = _shares(counts), _bins(hashes)
     owner = np.repeat(np.arange(n), np.diff(first))
-    by_class, by_word = [], []
+    by_class, by_word, enough = [], [], np.zeros(n, bool)
+    n_words = np.diff(first)
     for shares, common, word_shares in references.values():
         place = np.full(WORD_BINS, len(common))
         place[common] = np.arange(len(common))
@@ -169,8 +175,12 @@ def _distances(text: pa.Array, hashes: np.ndarray, first: np.ndarray,
         found = np.bincount(owner * size + place[bins], minlength=n * size).reshape(n, size)
         by_word.append(distance(_shares(found), word_shares))
         by_class.append(distance(classes, shares))
+        usual = 1 - word_shares[-1]
+        chance = CHANCE * np.sqrt(n_words * usual * (1 - usual))
+        enough |= found[:, :-1].sum(1) >= np.minimum(LEAST_COMMON * n_words * usual, n_words * usual - chance)
     nearest = np.argmin(by_word, axis=0)
-    return np.array(by_class)[nearest, np.arange(n)], np.array(by_word)[nearest, np.arange(n)]
+    return (np.array(by_class)[nearest, np.arange(n)], np.array(by_word)[nearest, np.arange(n)],
+            enough)
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -181,7 +191,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     A text fails the plain rules with under 20 words or when over 30 % of its
     words stand in repeated windows of eight words. It is kept if it passes
     them and is either shorter than ``MIN_WORDS`` or near a language in both
-    characters and words. lang only serves to build the references; without any,
+    characters and words, with enough of its common words. lang only serves to build the references; without any,
     the plain rules decide. A null text counts as empty. Rows that repeat are
     judged alike. An empty table gives an empty result.
     """
@@ -196,9 +206,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
             near = np.ones(len(text), bool)
             by_class = by_word = np.zeros(len(text))
             if references:
-                by_class, by_word = _distances(text, hashes, first, references)
+                by_class, by_word, enough = _distances(text, hashes, first, references)
                 near = (found["n_words"] < MIN_WORDS) | (
-                    (by_class <= MAX_CLASS_DISTANCE) & (by_word <= MAX_WORD_DISTANCE))
+                    (by_class <= MAX_CLASS_DISTANCE) & (by_word <= MAX_WORD_DISTANCE) & enough)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), **{k: v.astype(np.int64) for k, v in found.items()},
                 "base_failed": failed, "kept": ~failed & near,
