@@ -279,6 +279,16 @@ def test_mixture_meets_its_targets(spark, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_rare_languages_reach_their_targets(spark):
+    rows = [(i, prose(i, 20), "en" if i % 100 < 90 else "fr" if i % 100 < 99 else "de", "a", "x")
+            for i in range(1000)]
+    mixed = mixing.mix_documents(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    reached = (mixed.tokens * mixed.probability).groupby(mixed.lang).sum()
+    wanted = {"en": 0.9 ** 0.8, "fr": 0.09 ** 0.8, "de": 0.01 ** 0.8}
+    assert (reached / reached.sum()).to_dict() == pytest.approx(
+        {k: v / sum(wanted.values()) for k, v in wanted.items()}, rel=5e-3)
+
+
 def test_pipeline_stages(spark, documents, nothing):
     import corpus_pipeline
 

@@ -9,6 +9,7 @@ recovered task draws the same documents.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 ATTRIBUTES = ("source", "lang", "topic")
 TEMPERATURES = {"source": 0.8, "lang": 0.8, "topic": 1.0}
-MAX_GAIN = 1.5
 _UNKNOWN = "unknown"
 
 
@@ -45,13 +45,14 @@ def tempered_targets(cells: DataFrame, attribute: str, temperature: float) -> Da
                            .alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = MAX_GAIN,
+def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = math.inf,
          tolerance: float = 1e-3, max_rounds: int = 20) -> DataFrame:
     """``cells`` (the attributes, tokens) with the columns share, of all tokens,
     and weight: the shares scaled so that each attribute's totals match its
-    ``targets`` (value, target) within ``tolerance``. No cell's weight exceeds
-    ``max_gain`` times its share, so a rare cell cannot push down all others.
-    Stops at ``max_rounds`` if the targets contradict each other or that bound."""
+    ``targets`` (value, target) within ``tolerance``. With a ``max_gain``, no
+    cell's weight exceeds that many times its share, and targets of rare values
+    may be missed. Stops at ``max_rounds`` if the targets contradict each other
+    or that bound."""
     share = F.col("tokens") / F.sum("tokens").over(Window.partitionBy())
     fitted = cells.withColumn("share", share).withColumn("weight", F.col("share"))
     for attribute, target in targets.items():
@@ -74,13 +75,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = MAX_
 
 
 def mix_documents(documents: DataFrame, temperatures: dict[str, float] | None = None,
-                  max_gain: float = MAX_GAIN, seed: int = 7) -> DataFrame:
+                  max_gain: float = math.inf, seed: int = 7) -> DataFrame:
     """Each row of ``documents`` (doc_id, text, source, lang and, if present,
     topic) as doc_id, tokens, source, lang, topic, probability and kept.
 
     Targets are the tempered shares of each source, language and topic
-    (``TEMPERATURES``). Probabilities are proportional to the raked weights; a
-    cell whose share is to grow by ``max_gain`` keeps all its documents. Tokens are words without white space. Null attributes form a value
+    (``TEMPERATURES``). Probabilities are proportional to the raked weights; the
+    cell whose share is to grow most keeps all its documents, so rare values that
+    are to grow much leave fewer documents of the others. Tokens are words without
+    white space. Null attributes form a value
     of their own; documents without a word have no weight and are kept. Rows
     that repeat a doc_id share one draw. An empty table gives an empty result.
     """
@@ -97,7 +100,8 @@ def mix_documents(documents: DataFrame, temperatures: dict[str, float] | None =
     fitted = rake(cells, {attribute: tempered_targets(cells, attribute, temperature)
                           for attribute, temperature in (temperatures or TEMPERATURES).items()},
                   max_gain)
-    rates = fitted.select(*ATTRIBUTES, (F.col("weight") / F.col("share") / max_gain).alias("rate"))
+    gain = F.col("weight") / F.col("share")
+    rates = fitted.select(*ATTRIBUTES, (gain / F.max(gain).over(Window.partitionBy())).alias("rate"))
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
     probability = F.coalesce("rate", F.lit(1.0))
     return rows.join(rates, list(ATTRIBUTES), "left").select(
