@@ -8,9 +8,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanpulse.llm import (class_lm, exact_dedup, language_id, line_spread, mixing, near_dedup,
-                            quality_rules, repeated_passages as passages, segment_bpe,
-                            token_files)
+from urbanpulse.llm import (class_lm, exact_dedup, fill_in_middle as middles, language_id,
+                            line_spread, mixing, near_dedup, phrases, quality_rules,
+                            repeated_passages as passages, segment_bpe, token_files,
+                            words_kept_once)
 from urbanpulse.session import new_run_dir, shared_dir
 
 END_OF_TEXT = 2
@@ -100,3 +101,27 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     target shares."""
     shared_dir(spark)
     return mixing.mix_documents(_documents(spark, source_dir))
+
+
+def repeated_word_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents without the passages of fifty words that an earlier one
+    holds; a digest of what remains."""
+    shared_dir(spark)
+    kept = words_kept_once.keep_words_once(_documents(spark, source_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    shared_dir(spark)
+    return phrases.collocations(_documents(spark, source_dir))
+
+
+def fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents rearranged for learning to fill in a missing middle, with
+    digests of the output and of the text restored from it."""
+    found = middles.fill_in_middle(_documents(spark, source_dir))
+    text = middles.restored(F.col("form"), F.col("output"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(text, 256).alias("restored_sha256"))

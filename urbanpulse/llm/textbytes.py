@@ -74,12 +74,13 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """Hashes of any spans of a byte array: equal bytes have equal hashes
-    wherever they stand."""
+    """Hashes of any spans of an array of bytes, or of 64-bit hashes: equal
+    contents have equal hashes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * _powers(_ODD, len(data)), out=self._sums[1:])
+        values = _VALUES[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * _powers(_ODD, len(data)), out=self._sums[1:])
         self._back = _powers(_INVERSE, len(data) + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -94,6 +95,25 @@ class SpanHasher:
         return mix((self._sums[size:] - self._sums[:n]) * self._back[:n])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                piece: int = SLICE_BYTES) -> np.ndarray:
+    """A hash of each span; starts and ends ascend. Works through ``data`` in
+    pieces, so that a long text or span does not multiply in memory."""
+    found, i = np.zeros(len(starts), np.uint64), 0
+    while i < len(starts):
+        low = int(starts[i])
+        stop = int(np.searchsorted(ends, low + piece, side="right"))
+        if stop > i:
+            found[i:stop] = SpanHasher(data[low:ends[stop - 1]])(starts[i:stop] - low, ends[i:stop] - low)
+        else:
+            stop = i + 1
+            for start in range(low, int(ends[i]), piece):
+                part = data[start:min(start + piece, int(ends[i]))]
+                found[i:stop] = mix(found[i:stop] ^ SpanHasher(part)(np.array([0]), np.array([len(part)])))
+        i = stop
+    return found
+
+
 def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words (runs without ASCII white space) and the
     number of words before each text."""
