@@ -35,7 +35,8 @@ PER_LANGUAGE = 2000
 # A phrase goes when a longer one holds at least this percentage of it.
 COVERED_PERCENT = 50
 UNKNOWN_LANGUAGE = "und"
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
+_HASHED_BYTES = 1 << 20
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _MARKS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes.maketrans(_UPPER + b"\t" + _MARKS, _UPPER.lower() + b" " + b"\n" * len(_MARKS))
@@ -106,7 +107,7 @@ class _Occurrences:
         self.places = np.flatnonzero(bits)
         self._starts, self._ends = starts[self.places], ends[self.places + length - 1]
         tag = np.frombuffer(lang.encode(), np.uint8)
-        self.keys = mix(span_hashes(data, self._starts, self._ends)
+        self.keys = mix(span_hashes(data, self._starts, self._ends, _HASHED_BYTES)
                         ^ SpanHasher(tag)(np.array([0]), np.array([len(tag)])))
 
     def keep(self, frequent: np.ndarray) -> tuple[bytes, list[dict]]:
