@@ -166,7 +166,7 @@ def frequent_phrases(documents: DataFrame, max_words: int = MAX_WORDS,
     spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "phrases")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = documents.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
@@ -175,15 +175,17 @@ def frequent_phrases(documents: DataFrame, max_words: int = MAX_WORDS,
     totals = blocks.groupBy("lang").agg(F.sum("words").alias("n"))
     relation, found = ["block", "lang", "text", "frequent"], []
     for length in range(1, max_words + 1):
-        blocks = blocks.select(*relation)
         groups = "block bigint, key bigint, n bigint"
         frequent = stored(blocks.mapInArrow(_counted(length), groups).groupBy("key").agg(
             F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), f"frequent_{length}")
         back = (blocks.mapInArrow(_counted(length, min_count), groups).join(frequent, "key", "left_semi")
                 .groupBy("block").agg(F.collect_list("key").alias("back")))
-        blocks = stored(blocks.join(back, "block", "left").select(*relation, "back").mapInArrow(
+        marked = blocks.join(back, "block", "left").select(*relation, "back").mapInArrow(
             _marked(length, min_count), "block bigint, lang string, text binary, frequent binary, "
-                                        "phrases array<struct<phrase string, n bigint>>"), f"phrases_{length}")
+                                        "phrases array<struct<phrase string, n bigint>>")
+        # The longest phrases are not extended, so their occurrences can go.
+        last = length == max_words
+        blocks = stored(marked.select("lang", "phrases") if last else marked, f"phrases_{length}")
         found.append(blocks.select("lang", F.explode("phrases").alias("p")).groupBy("lang", "p.phrase").agg(
             F.sum("p.n").alias("a")).filter(F.col("a") >= min_count).select(
             "lang", "phrase", F.lit(length).alias("words"), "a"))
