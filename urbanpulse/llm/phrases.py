@@ -175,12 +175,13 @@ def frequent_phrases(documents: DataFrame, max_words: int = MAX_WORDS,
     totals = blocks.groupBy("lang").agg(F.sum("words").alias("n"))
     relation, found = ["block", "lang", "text", "frequent"], []
     for length in range(1, max_words + 1):
+        blocks = blocks.select(*relation)
         groups = "block bigint, key bigint, n bigint"
         frequent = stored(blocks.mapInArrow(_counted(length), groups).groupBy("key").agg(
             F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), f"frequent_{length}")
         back = (blocks.mapInArrow(_counted(length, min_count), groups).join(frequent, "key", "left_semi")
                 .groupBy("block").agg(F.collect_list("key").alias("back")))
-        marked = blocks.join(back, "block", "left").select(*relation, "back").mapInArrow(
+        marked = blocks.join(back, "block", "left").mapInArrow(
             _marked(length, min_count), "block bigint, lang string, text binary, frequent binary, "
                                         "phrases array<struct<phrase string, n bigint>>")
         # The longest phrases are not extended, so their occurrences can go.
