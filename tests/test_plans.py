@@ -70,9 +70,9 @@ def test_panel_aggregates_all_facts_in_one_shuffle(spark, small_dir):
 def test_anomaly_scoring_is_map_only_over_the_readings(spark, small_dir):
     text = plan_text(jobs.score_anomalies(spark, small_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-    # The readings meet the per-type offsets through a broadcast, never a
-    # shuffle of the scored rows.
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    # The offsets are looked up in a literal map: no join and no shuffle
+    # follows the scored rows.
+    assert "Join" not in text and "Exchange" not in text
 
 
 def test_dashboard_overview_reads_each_fact_once(spark, tiny_dir):
