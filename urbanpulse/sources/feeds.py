@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from urbanpulse.schemas import FEED_SCHEMAS
 
@@ -39,28 +40,63 @@ def read_feed(spark: SparkSession, source_dir: str, name: str,
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a CSV file or folder with a header row, every column as text."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    """Scan a CSV file or folder with a header row, every column as text.
 
+    Quoted values may hold commas, line breaks and doubled quotes; backslashes
+    are ordinary characters and spaces stay. All files of a folder must have the
+    same header, otherwise the scan fails. One file is one task, because a line
+    break does not always end a record.
+    """
+    return spark.read.options(header=True, inferSchema=False, enforceSchema=False, multiLine=True,
+                              quote='"', escape='"', lineSep="\n").csv(path)
+
+
+# How a value of each type is written in full; what looks otherwise is no value.
+# A cast alone would also take "2025-1-5" for a date and "5d" for a number.
+_WRITTEN = {
+    T.DateType: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    T.TimestampNTZType: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$",
+    T.IntegerType: r"^[+-]?[0-9]+$",
+    T.LongType: r"^[+-]?[0-9]+$",
+    T.DoubleType: r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$",
+}
+
+
+def filled(cell: Column, kind: T.DataType) -> Column:
+    """The content of a text cell, or null when there is none. Text is taken as
+    it is; around other values white space does not count."""
+    content = cell if isinstance(kind, T.StringType) else F.btrim(cell, F.lit(" \t\r\n\f\v"))
+    return F.when(content != "", content)
 
-def conform(raw: DataFrame, name: str, renames: dict[str, str] | None = None) -> DataFrame:
-    """Bind a text feed to feed ``name``'s schema by header name.
+
+def parsed(content: Column, kind: T.DataType) -> Column:
+    """The value of a filled text cell, or null when it does not fit its type."""
+    if isinstance(kind, T.StringType):
+        return content
+    value = F.when(content.rlike(_WRITTEN[type(kind)]), content).try_cast(kind)
+    return F.when(F.abs(value) < float("inf"), value) if isinstance(kind, T.DoubleType) else value
+
+
+def bind(raw: DataFrame, name: str, renames: dict[str, str] | None = None) -> dict[str, Column]:
+    """The column of ``raw`` that holds each column of feed ``name``.
 
     ``renames`` maps header names to schema names (for example
     ``{"Tank_Level_%": "tank_level_pct"}``); headers are otherwise matched
-    case-insensitively. Columns the schema lacks are dropped; a schema column
-    missing from the header raises ``KeyError``. Values that do not parse
-    become nulls (``try_cast``), which the null checks then count.
+    whatever their case, order and outer spaces. A schema column missing from
+    the header raises ``KeyError``.
     """
     renames = renames or {}
-    by_name = {}
-    for header in raw.columns:
-        target = renames.get(header, header).strip().lower()
-        by_name[target] = header
-    columns = []
-    for field in FEED_SCHEMAS[name].fields:
-        if field.name not in by_name:
-            raise KeyError(f"{name}: column {field.name!r} missing from the header")
-        source = F.col(f"`{by_name[field.name]}`")
-        columns.append(source.try_cast(field.dataType).alias(field.name))
-    return raw.select(*columns)
+    by_name = {renames.get(header, header).strip().lower(): header for header in raw.columns}
+    missing = [c for c in FEED_SCHEMAS[name].fieldNames() if c not in by_name]
+    if missing:
+        raise KeyError(f"{name}: columns {missing} missing from the header")
+    return {c: F.col("`{}`".format(by_name[c].replace("`", "``"))) for c in FEED_SCHEMAS[name].fieldNames()}
+
+
+def conform(raw: DataFrame, name: str, renames: dict[str, str] | None = None) -> DataFrame:
+    """A text feed with the columns and types of feed ``name``, bound as in
+    :func:`bind`. Columns the schema lacks are dropped. Values that do not parse
+    become nulls; ``sources.csv_load`` counts them."""
+    cells = bind(raw, name, renames)
+    return raw.select(*[parsed(filled(cells[f.name], f.dataType), f.dataType).alias(f.name)
+                        for f in FEED_SCHEMAS[name].fields])
