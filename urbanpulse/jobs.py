@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanpulse.functions.slicing import Slice, as_date, weather_slice
-from urbanpulse.operators import constraints, dimensions, enrich, forecasting, telemetry
-from urbanpulse.plans import (analyses, anomalies, arrivals, calibration, dashboard,
-                              incident_impact, measures, panels, response_times, sensor_health,
-                              views)
+from urbanpulse.operators import (constraints, dimensions, enrich, forecasting, nearest,
+                                  telemetry)
+from urbanpulse.plans import (active_sensors as sensor_counts, analyses, anomalies, arrivals,
+                              calibration, congestion, dashboard, incident_impact, measures,
+                              panels, response_times, sensor_health, sensor_shifts as shifts,
+                              views, weather_risk)
 from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.session import new_run_dir, shared_dir
 from urbanpulse.sources import warehouse
@@ -544,6 +546,21 @@ def forecast_backtest(spark: SparkSession, source_dir: str, first_train="2025-01
     return found
 
 
+def forecast_scenario(spark: SparkSession, source_dir: str, scenario: DataFrame,
+                      output_root: str | None = None, share: float = 0.9) -> DataFrame:
+    """Forecast the four metrics under a supplied weather (date, zone_id,
+    temperature, humidity, rainfall_mm, weather), with ranges meant to hold in
+    ``share`` of all cases, and publish them as a new version under
+    ``output_root``. Every fifth day of a month is kept from the models to
+    measure their errors."""
+    root = output_root or os.path.join(shared_dir(spark), "urbanpulse", "scenario_forecasts")
+    frame = _training_frame(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    found = forecasting.forecast_with_ranges(frame, scenario, F.dayofmonth("date") % 5 == 0, share)
+    version = publish(spark, root, {"forecasts": found})
+    frame.unpersist()
+    return spark.read.parquet(os.path.join(version, "forecasts"))
+
+
 # Sensor anomalies ------------------------------------------------------------------
 
 def fill_telemetry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -726,3 +743,37 @@ def incident_traffic_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per feed and day that arrived after rows of later days."""
     return arrivals.late_arrivals(*_feeds(spark, source_dir, "arrival_log"))
+
+
+# Network planning --------------------------------------------------------------------
+
+def congestion_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of consecutive congested slots per intersection."""
+    return congestion.congestion_episodes(*_feeds(spark, source_dir, "traffic_feed"))
+
+
+def weather_accident_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accident risk of each weather against sunshine, within zone and slot."""
+    return weather_risk.weather_accident_ratio(*_feeds(spark, source_dir, "traffic_feed"))
+
+
+def backup_hospitals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone the nearest hospital of another zone."""
+    shared_dir(spark)
+    return nearest.backup_hospitals(*_feeds(spark, source_dir, "city_master", "hospital_map"))
+
+
+def sensor_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sensors whose level jumped or drifted away from those of their type."""
+    return shifts.sensor_shifts(*_feeds(spark, source_dir, "sensor_readings"))
+
+
+def active_sensors(spark: SparkSession, source_dir: str, days: int = 7,
+                   output_root: str | None = None) -> DataFrame:
+    """Distinct sensors per zone in the week up to each day. Publishes the daily
+    sketches under ``output_root``, from which other ranges can be counted
+    without the readings (``plans.active_sensors.sensors_between``)."""
+    root = output_root or os.path.join(shared_dir(spark), "urbanpulse", "sensor_sketches")
+    sketches = sensor_counts.daily_sketches(*_feeds(spark, source_dir, "sensor_readings", "city_master"))
+    version = publish(spark, root, {"sketches": sketches})
+    return sensor_counts.active_sensors(spark.read.parquet(os.path.join(version, "sketches")), days)
