@@ -211,3 +211,20 @@ def test_published_log_has_an_exact_csv_copy(spark, small_dir, scratch):
     assert text.columns == log.columns
     typed = text.select(*[F.col(c).cast(log.schema[c].dataType).alias(c) for c in log.columns])
     assert typed.exceptAll(log).count() == 0 and log.exceptAll(typed).count() == 0
+
+
+def test_every_tree_draws_the_smallest_hashes_of_all_rows(spark):
+    rows = spark.range(0, 60_000, 1, 7).select(
+        F.lit("Noise").alias("kind"), F.col("id"), (F.col("id") / 100.0).alias("x"))
+    limit = {"Noise": isolation_forest._sample_limit(60_000, 256)}
+    drawn = isolation_forest.tree_samples(rows, "kind", ["x"], ["id"], limit, 20, 1).toPandas()
+    every = isolation_forest.tree_samples(rows, "kind", ["x"], ["id"], {"Noise": 1.0}, 20, 1).toPandas()
+    seen = set()
+    for tree in range(20):
+        sample = drawn[drawn.tree == tree].nsmallest(256, "hash")
+        whole = every[every.tree == tree].nsmallest(256, "hash")
+        assert len(sample) == 256 and sample.x.tolist() == whole.x.tolist()
+        assert abs(sample.x.mean() - 300) < 50
+        seen |= set(sample.x)
+    # Samples of different trees hardly overlap.
+    assert len(seen) > 0.95 * 20 * 256

@@ -19,6 +19,7 @@ from urbanpulse.schemas import FEED_SCHEMAS
 from urbanpulse.streaming import dashboard, ingest, scoring
 from urbanpulse.streaming.sources import read_stream
 from urbanpulse.operators import telemetry
+from urbanpulse.operators.telemetry import forward_fill
 
 
 def _split(feed_path: str, folder: str, parts: int) -> list[str]:
@@ -130,35 +131,58 @@ def test_live_scoring_flags_planted_spikes(spark, scratch):
     stream = read_stream(spark, f"{landing}/batch1", schema)
     scoring.start_live_scoring(spark, stream, city, model, offsets,
                                f"{scratch}/live").awaitTermination()
-    log = spark.read.parquet(f"{scratch}/live/log")
+    log = scoring.read_log(spark, f"{scratch}/live")
     assert log.columns == anomalies.LOG_COLUMNS
     flagged = {r.reading for r in log.collect()}
     assert 500.0 in flagged
     assert log.count() <= 20
 
 
-def test_live_fill_carries_values_across_micro_batches(spark, scratch):
-    # Made-up readings: the second file starts with gaps that only the first
-    # file's values can fill.
-    schema = FEED_SCHEMAS["sensor_readings"]
-
-    def reading(sensor, hour, value, battery):
-        return (sensor, dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour), 1, "Noise", value,
-                "Normal", battery, "dB")
-
-    first = [reading("A", 0, 5.0, 90.0), reading("A", 1, None, None), reading("B", 0, None, 70.0)]
-    second = [reading("A", 2, None, None), reading("B", 1, 8.0, None), reading("C", 0, None, None)]
-    landing = f"{scratch}/landing"
-    for i, rows in enumerate((first, second)):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/part{i}")
-    stream = read_stream(spark, f"{landing}/*", schema, max_files_per_trigger=1)
-    query = scoring.fill_stream(stream).writeStream.format("memory").queryName("live_fill") \
-        .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start()
-    query.awaitTermination()
-    got = {(r.sensor_id, r.timestamp.hour): (r.reading_filled, r.battery_filled)
-           for r in spark.table("live_fill").collect()}
-    assert got == {("A", 0): (5.0, 90.0), ("A", 1): (5.0, 90.0), ("A", 2): (5.0, 90.0),
-                   ("B", 0): (0.0, 70.0), ("B", 1): (8.0, 70.0), ("C", 0): (0.0, 0.0)}
+def test_live_fill_equals_the_batch_fill_for_any_split(spark):
+    # Made-up readings in time order; one meter has most of them.
+    rng = np.random.default_rng(6)
+    rows = [("METER" if rng.random() < 0.6 else f"S{rng.integers(5)}",
+             dt.datetime(2025, 1, 1) + dt.timedelta(minutes=37 * i),
+             *[None if rng.random() < 0.5 else float(rng.integers(100)) for _ in range(2)]) for i in range(600)]
+    whole = forward_fill(spark.createDataFrame(rows, scoring.KNOWN), scoring.GAPS)
+    expected = {(r.sensor_id, r.timestamp): (r.reading_filled, r.battery_level_filled) for r in whole.collect()}
+    for cuts in ([0, 600], [0, 1, 250, 251, 600], [0, 100, 200, 300, 400, 500, 600]):
+        known, got = spark.createDataFrame([], scoring.KNOWN), {}
+        for start, end in zip(cuts, cuts[1:]):
+            batch = spark.createDataFrame(rows[start:end], scoring.KNOWN)
+            got |= {(r.sensor_id, r.timestamp): (r.reading_filled, r.battery_filled)
+                    for r in scoring.fill_batch(batch, known).collect()}
+            known = scoring.last_known(batch.unionByName(known)).checkpoint()
+        assert got == expected
+    assert known.count() <= 6 * 2 * (scoring.LATE_DAYS + 1)
+
+
+def test_late_readings_are_filled_from_earlier_days(spark):
+    # Made-up readings: the late one of 8 January comes after those of 9 and 10.
+    def reading(day, value, sensor="A"):
+        return sensor, dt.datetime(2025, 1, day, 12), value, None
+
+    first = spark.createDataFrame([reading(d, float(d)) for d in (1, 7, 9, 10)], scoring.KNOWN)
+    late = spark.createDataFrame([reading(8, None), reading(2, None), reading(11, None), reading(8, None, "B")], scoring.KNOWN)
+    found = {(r.sensor_id, r.timestamp.day): r.reading_filled
+             for r in scoring.fill_batch(late, scoring.last_known(first)).collect()}
+    assert found == {("A", 8): 7.0, ("A", 2): 1.0, ("A", 11): 10.0, ("B", 8): 0.0}
+
+
+def test_repeated_micro_batches_change_nothing(spark, scratch):
+    # A made-up batch that is handed over twice, as after a failure.
+    city = spark.createDataFrame([(1, "Zone One")], "zone_id bigint, zone string")
+    rows = [("A", dt.datetime(2025, 1, 1) + dt.timedelta(hours=i), 1, "Noise", 900.0 if i == 50 else 50.0 + i % 7, "Normal",
+             90.0, "dB") for i in range(200)]
+    batch = spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"])
+    features = scoring.fill_batch(batch, spark.createDataFrame([], scoring.KNOWN))
+    model = anomalies.fit_sensor_forests(features)
+    offsets = scoring.fit_offsets(spark, features, model)
+    for _ in range(2):
+        scoring.score_batch(spark, batch, 0, city, model, offsets, scratch)
+    log = scoring.read_log(spark, scratch).collect()
+    assert [r.reading for r in log].count(900.0) == 1
+    assert scoring.read_log(spark, f"{scratch}/nothing").count() == 0
 
 
 def test_emergency_ingest_resumes_and_matches_the_fact_definition(spark, odd_dir, scratch):

@@ -677,7 +677,7 @@ def stream_anomaly_scoring(spark: SparkSession, source_dir: str,
     offsets = scoring.fit_offsets(spark, features, model)
     stream = stream_sources.read_feed_stream(spark, source_dir, "sensor_readings")
     scoring.start_live_scoring(spark, stream, city, model, offsets, root).awaitTermination()
-    return spark.read.parquet(os.path.join(root, "log"))
+    return scoring.read_log(spark, root)
 
 
 # Warehouse load ----------------------------------------------------------------------

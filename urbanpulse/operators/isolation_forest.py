@@ -2,12 +2,12 @@
 
 MLlib has no isolation forest, so it is built from Spark primitives:
 
-* **Fit on a bounded sample.** Each tree sees ``psi = min(max_samples, n)``
-  rows. Per group, a seeded hash of the row key keeps about
-  ``n_trees * psi`` rows (every row of small groups), so the training input
-  of a group is bounded whatever its size. The samples are grouped by the
-  group column and every group grows its trees in one ``applyInPandas``
-  call, in parallel across groups.
+* **Every tree draws from all rows.** Each tree sees ``psi = min(max_samples,
+  n)`` rows of its group: those with the smallest hashes of row key and tree.
+  Where the psi-th smallest hash of n rows lies is known beforehand within
+  narrow limits, so each partition drops nearly all rows before the shuffle,
+  and a tree's candidates stay few whatever the size of its group. Trees grow
+  in parallel, one ``applyInPandas`` group each.
 * **Broadcast the forest.** Trees are flat arrays (feature, threshold,
   children, leaf path length), at most ``2 * psi - 1`` nodes each, so the
   broadcast is bounded by groups x trees x nodes, independent of the data.
@@ -160,16 +160,48 @@ class IsolationForestModel:
     forests: dict[str, GroupForest]
 
 
-def _sample_fraction(n: int, n_trees: int, psi: int) -> float:
-    return min(1.0, n_trees * psi / float(n))
+def _sample_limit(n: int, psi: int) -> float:
+    """The share of all hashes that holds the ``psi`` smallest of ``n`` (by ten
+    standard deviations)."""
+    return min(1.0, (psi + 10.0 * math.sqrt(psi) + 100.0) / n)
+
+
+def tree_samples(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[str],
+                 limits: dict[str, float], n_trees: int, seed: int) -> DataFrame:
+    """Candidates (group, tree, hash, features) of each tree's sample: the rows
+    of ``df`` whose hash for the tree is within the group's limit."""
+    rows = df.where(F.col(group_col).isin(list(limits))).select(
+        F.col(group_col).cast("string").alias("group"),
+        *[F.col(c).cast("double").alias(c) for c in feature_cols], F.xxhash64(*key_cols, F.lit(seed)).alias("hash"))
+
+    def draw(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            keys = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
+            limit = np.array([limits[g] for g in batch.column(0).to_pylist()])
+            drawn, hashes = [], []
+            for tree in range(n_trees):
+                mixed = (keys ^ np.uint64(tree + 1)) * np.uint64(0x9E3779B97F4A7C15)
+                mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+                unit = (mixed >> np.uint64(11)) / float(1 << 53)
+                drawn.append(np.flatnonzero(unit < limit))
+                hashes.append(unit[drawn[-1]])
+            part = batch.take(pa.array(np.concatenate(drawn)))
+            trees = np.repeat(np.arange(n_trees, dtype=np.int32), [len(d) for d in drawn])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(trees), pa.array(np.concatenate(hashes)), *part.columns[1:-1]],
+                names=["group", "tree", "hash", *feature_cols])
+
+    schema = ["group string", "tree int", "hash double", *[f"`{c}` double" for c in feature_cols]]
+    return rows.mapInArrow(draw, ", ".join(schema))
 
 
 def fit(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[str],
         n_trees: int = 100, max_samples: int = 256, seed: int = 42,
         min_rows: int = 10) -> IsolationForestModel:
     """Fit one forest per value of ``group_col`` with at least ``min_rows``
-    rows. ``key_cols`` identify a row (used for the seeded sample and a
-    stable order)."""
+    rows. ``key_cols`` identify a row (used for the seeded samples)."""
     spark = df.sparkSession
     counts = {r[0]: r[1] for r in df.groupBy(group_col).count().collect() if r[0] is not None}
     modelled = {g: n for g, n in counts.items() if n >= min_rows}
@@ -177,30 +209,19 @@ def fit(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[s
         return IsolationForestModel(group_col, feature_cols, {})
 
     psis = {g: min(max_samples, n) for g, n in modelled.items()}
-    fractions = spark.createDataFrame(
-        [(g, _sample_fraction(n, n_trees, psis[g])) for g, n in modelled.items()],
-        T.StructType([T.StructField(group_col, df.schema[group_col].dataType),
-                      T.StructField("_fraction", T.DoubleType())]))
-    unit = F.pmod(F.xxhash64(*key_cols, F.lit(seed)), F.lit(1 << 31)) / float(1 << 31)
-    sample = df.join(fractions, group_col).where(unit < F.col("_fraction")).select(
-        F.col(group_col).alias("group"), *key_cols, *feature_cols)
+    sample = tree_samples(df, group_col, feature_cols, key_cols,
+                          {g: _sample_limit(n, psis[g]) for g, n in modelled.items()}, n_trees, seed)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        group = pdf["group"].iloc[0]
-        pdf = pdf.sort_values(key_cols, kind="mergesort")
+        group, tree = pdf["group"].iloc[0], int(pdf["tree"].iloc[0])
+        pdf = pdf.sort_values(["hash", *feature_cols], kind="mergesort").head(psis[group])
         x = pdf[feature_cols].to_numpy(dtype=float)
-        psi = min(psis[group], len(x))
-        depth = int(math.ceil(math.log2(max(psi, 2))))
-        rng = np.random.default_rng([seed, zlib.crc32(str(group).encode("utf-8"))])
-        out = []
-        for tree in range(n_trees):
-            rows = rng.choice(len(x), size=psi, replace=False)
-            feat, thr, lft, rgt, val = grow_tree(x[rows], rng, depth)
-            out.append((group, tree, psi, feat.tolist(), thr.tolist(), lft.tolist(),
-                        rgt.tolist(), val.tolist()))
-        return pd.DataFrame(out, columns=[f.name for f in _TREE_SCHEMA.fields])
-
-    trees = sample.groupBy("group").applyInPandas(grow, schema=_TREE_SCHEMA).collect()
+        depth = int(math.ceil(math.log2(max(len(x), 2))))
+        rng = np.random.default_rng([seed, zlib.crc32(group.encode("utf-8")), tree])
+        arrays = [a.tolist() for a in grow_tree(x, rng, depth)]
+        return pd.DataFrame([(group, tree, len(x), *arrays)], columns=[f.name for f in _TREE_SCHEMA.fields])
+
+    trees = sample.groupBy("group", "tree").applyInPandas(grow, schema=_TREE_SCHEMA).collect()
     forests = {}
     for group in {t["group"] for t in trees}:
         rows = sorted((t for t in trees if t["group"] == group), key=lambda t: t["tree"])

@@ -18,18 +18,13 @@ from pyspark.sql import types as T
 
 from urbanpulse.schemas import FEED_SCHEMAS, WAREHOUSE_SOURCES
 from urbanpulse.sources.feeds import bind, filled, parsed, read_csv
-from urbanpulse.sources.publish import publish
+from urbanpulse.sources.publish import exists, publish
 from urbanpulse.sources.warehouse import to_warehouse
 
 REPORT = ("feed string, column_name string, loaded_rows bigint, loaded_values bigint, "
           "unparsed_values bigint, total double")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
-
-
 def typed_feed(raw: DataFrame, name: str, counts: Observation,
                renames: dict[str, str] | None = None) -> DataFrame:
     """Feed ``name`` from its text cells. ``counts`` receives, once the result is
@@ -67,7 +62,7 @@ def load_csv_warehouse(spark: SparkSession, folder: str, root: str,
         if feed is None:
             continue
         path = os.path.join(folder, f"{feed}.csv")
-        if _exists(spark, path):
+        if exists(spark, path):
             counts[feed] = Observation()
             rows = typed_feed(read_csv(spark, path), feed, counts[feed], (renames or {}).get(feed))
         else:

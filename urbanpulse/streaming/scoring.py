@@ -1,96 +1,122 @@
 """Live anomaly scoring of streaming telemetry with fitted per-type forests.
 
-The forests and the per-type score offsets are fitted on the telemetry
-history (a batch job); the stream then fills gaps per sensor with its last
-known reading and battery level, kept in per-sensor state
-(``applyInPandasWithState``), scores every reading with the broadcast trees
-and appends the flagged ones to the live anomaly log through the file sink,
-which with its checkpoint writes every batch exactly once.
+The forests and the per-type score offsets are fitted on the telemetry history (a
+batch job). Each micro-batch of the stream then has its gaps filled with the
+sensor's last known reading and battery level, is scored with the broadcast trees
+and adds its flagged readings to the live anomaly log.
+
+Gaps are filled by the batch job's own forward fill, which cuts a sensor's
+readings into days: however much of a batch comes from one meter, no task holds
+it whole. What earlier batches knew comes from a small table of each sensor's last
+values on its recent days, so that a late reading is filled from an earlier day
+and never from a later one. Every batch writes a new version of that table and its
+part of the log under its own number; a batch repeated after a failure finds both
+and does nothing.
 """
 
 from __future__ import annotations
 
 import os
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from urbanpulse.operators import isolation_forest
+from urbanpulse.operators.telemetry import forward_fill
 from urbanpulse.plans import anomalies
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_FILL_STATE = T.StructType([T.StructField("reading", T.DoubleType()),
-                            T.StructField("reading_at", T.LongType()),
-                            T.StructField("battery", T.DoubleType()),
-                            T.StructField("battery_at", T.LongType())])
-
-
-def _fill_schema(readings: DataFrame) -> T.StructType:
-    return T.StructType(readings.schema.fields + [
-        T.StructField("reading_filled", T.DoubleType()),
-        T.StructField("battery_filled", T.DoubleType())])
-
-
-def fill_stream(readings: DataFrame) -> DataFrame:
-    """Forward-fill reading and battery level per sensor across micro-batches,
-    in time order. State holds each sensor's newest values with their times, so
-    a late row is never filled from a later reading."""
-    columns = readings.columns
-    targets = (("reading", "reading_filled"), ("battery_level", "battery_filled"))
-
-    def fill(key, frames, state):
-        known = list(state.get) if state.exists else [None] * 4
-        pdf = pd.concat(list(frames)).sort_values("timestamp", kind="mergesort")
-        at = pdf["timestamp"].astype("datetime64[us]").astype("int64")
-        for k, (src, dst) in enumerate(targets):
-            values, (last, last_at) = pdf[src].astype(float), known[2 * k:2 * k + 2]
-            filled, filled_at = values.ffill(), at.where(values.notna()).ffill()
-            if last is not None:
-                newer = values.isna() & (at >= last_at) & ~(filled_at >= last_at)
-                filled = filled.mask(newer, last)
-            pdf[dst] = filled.fillna(0.0)
-            seen = values.notna()
-            if seen.any() and (last is None or at[seen].iloc[-1] >= last_at):
-                known[2 * k:2 * k + 2] = float(values[seen].iloc[-1]), int(at[seen].iloc[-1])
-        state.update(tuple(known))
-        yield pdf[columns + ["reading_filled", "battery_filled"]]
-
-    return readings.groupBy("sensor_id").applyInPandasWithState(
-        fill, _fill_schema(readings), _FILL_STATE, "append", GroupStateTimeout.NoTimeout)
+from urbanpulse.schemas import FEED_SCHEMAS
+from urbanpulse.sources.publish import exists
+from urbanpulse.streaming.ingest import committed
+
+GAPS = ["reading", "battery_level"]
+# Readings may come this many days late and still be filled from the day before.
+LATE_DAYS = 4
+KNOWN = "sensor_id string, timestamp timestamp_ntz, reading double, battery_level double"
+
+
+def last_known(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Each sensor's last value of either kind on each of its newest days, and
+    the one before those, as readings that hold nothing else."""
+    values = readings.select("sensor_id", "timestamp", F.to_date("timestamp").alias("day"), *GAPS).unpivot(
+        ["sensor_id", "timestamp", "day"], GAPS, "kind", "value").where("value is not null")
+    last = F.max(F.struct("timestamp", "value")).alias("last")
+    daily = values.groupBy("sensor_id", "kind", "day").agg(last)
+    newest = F.max("day").over(Window.partitionBy("sensor_id", "kind"))
+    recent = daily.select("sensor_id", "kind", "last.*", F.when(
+        F.col("day") > F.date_sub(newest, late_days), F.col("day")).alias("day"))
+    kept = recent.groupBy("sensor_id", "kind", "day").agg(last)
+    return kept.select("sensor_id", "last.timestamp", *[
+        F.when(F.col("kind") == c, F.col("last.value")).alias(c) for c in GAPS])
+
+
+def fill_batch(readings: DataFrame, known: DataFrame) -> DataFrame:
+    """``readings`` with reading_filled and battery_filled: the value, else the
+    sensor's last one in them or in ``known``, else 0."""
+    involved = known.join(readings.select("sensor_id").distinct(), "sensor_id", "left_semi")
+    rows = readings.withColumn("_new", F.lit(True)).unionByName(
+        involved.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    return forward_fill(rows, GAPS).where("_new").drop("_new").withColumnRenamed(
+        "battery_level_filled", "battery_filled")
+
+
+def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, city: DataFrame,
+                model: isolation_forest.IsolationForestModel, offsets: dict[str, float],
+                root: str) -> None:
+    """Add the flagged readings of one micro-batch to the log and remember the
+    sensors' last values (idempotent)."""
+    part, memory = (os.path.join(root, name, f"batch_id={batch_id}") for name in ("log", "known"))
+    before = os.path.join(root, "known", f"batch_id={batch_id - 1}")
+    known = spark.read.schema(KNOWN).parquet(before) if exists(spark, before) else spark.createDataFrame([], KNOWN)
+    rows = batch.join(city.select("zone_id", "zone"), "zone_id").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not committed(spark, part):
+            raw = isolation_forest.raw_scores(spark, fill_batch(rows, known), model)
+            centred = raw.withColumn("_score", F.col("raw_score") - isolation_forest.looked_up(
+                offsets, "sensor_type"))
+            centred.where(F.col("_score") < 0).select(
+                *[c for c in anomalies.LOG_COLUMNS if c not in ("anomaly_score", "is_anomaly")],
+                F.bround("_score", 4).alias("anomaly_score"), F.lit("Yes").alias("is_anomaly")
+            ).select(*anomalies.LOG_COLUMNS).write.mode("append").parquet(part)
+        if not committed(spark, memory):
+            last_known(rows.select("sensor_id", "timestamp", *GAPS).unionByName(known)) \
+                .write.mode("append").parquet(memory)
+    finally:
+        rows.unpersist()
 
 
 def start_live_scoring(spark: SparkSession, readings: DataFrame, city: DataFrame,
                        model: isolation_forest.IsolationForestModel,
                        offsets: dict[str, float], root: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Append flagged readings of the stream to ``root/log`` (checkpoint in
+    """Append flagged readings of the stream to ``root/log``, read by
+    :func:`read_log` (last values in ``root/known``, progress in
     ``root/checkpoint``)."""
-    known = readings.join(city.select("zone_id", "zone"), "zone_id")
-    raw = isolation_forest.raw_scores(spark, fill_stream(known), model)
-    centred = raw.withColumn("_score", F.col("raw_score") - isolation_forest.looked_up(
-        offsets, "sensor_type"))
-    flagged = centred.where(F.col("_score") < 0).select(
-        *[c for c in anomalies.LOG_COLUMNS if c not in ("anomaly_score", "is_anomaly")],
-        F.bround("_score", 4).alias("anomaly_score"), F.lit("Yes").alias("is_anomaly"))
-    writer = flagged.select(*anomalies.LOG_COLUMNS).writeStream.format("parquet") \
-        .option("path", os.path.join(root, "log")) \
-        .option("checkpointLocation", os.path.join(root, "checkpoint")).outputMode("append")
+    writer = readings.writeStream.foreachBatch(
+        lambda batch, batch_id: score_batch(spark, batch, batch_id, city, model, offsets, root)
+    ).option("checkpointLocation", os.path.join(root, "checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The live anomaly log; empty before the first batch."""
+    types = {f.name: f.dataType.simpleString() for f in FEED_SCHEMAS["sensor_readings"].fields}
+    types |= {"zone": "string", "anomaly_score": "double", "is_anomaly": "string"}
+    schema = ", ".join(f"{c} {types[c]}" for c in anomalies.LOG_COLUMNS)
+    path = os.path.join(root, "log")
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*anomalies.LOG_COLUMNS)
+
+
 def fit_offsets(spark: SparkSession, features: DataFrame,
                 model: isolation_forest.IsolationForestModel,
                 contamination: float = 0.005) -> dict[str, float]:
-    """Per-type offsets on the history; one row per type reaches the driver."""
+    """Per-type offsets on the history; one row per type reaches the driver. The
+    raw scores are read several times, so they are checkpointed."""
     raw = isolation_forest.raw_scores(
-        spark, features.select(model.group_col, *model.feature_cols), model)
+        spark, features.select(model.group_col, *model.feature_cols), model).checkpoint()
     return isolation_forest.offsets(raw, model.group_col, contamination)
