@@ -282,11 +282,49 @@ def test_mixture_meets_its_targets(spark, nothing):
 def test_rare_languages_reach_their_targets(spark):
     rows = [(i, prose(i, 20), "en" if i % 100 < 90 else "fr" if i % 100 < 99 else "de", "a", "x")
             for i in range(1000)]
-    mixed = mixing.mix_documents(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    frame = spark.createDataFrame(rows, SCHEMA)
+    mixed = mixing.mix_documents(frame, kept_tokens=0.3).toPandas()
     reached = (mixed.tokens * mixed.probability).groupby(mixed.lang).sum()
     wanted = {"en": 0.9 ** 0.8, "fr": 0.09 ** 0.8, "de": 0.01 ** 0.8}
-    assert (reached / reached.sum()).to_dict() == pytest.approx(
-        {k: v / sum(wanted.values()) for k, v in wanted.items()}, rel=5e-3)
+    wanted = {k: v / sum(wanted.values()) for k, v in wanted.items()}
+    assert (reached / reached.sum()).to_dict() == pytest.approx(wanted, rel=5e-3)
+    assert mixed.groupby("lang").lang_reached.first().to_dict() == pytest.approx(wanted, rel=5e-3)
+    # With more tokens to draw, the rarest language gives all it has and says so.
+    mixed = mixing.mix_documents(frame, kept_tokens=0.9).toPandas()
+    assert (mixed.tokens * mixed.probability).sum() == pytest.approx(0.9 * mixed.tokens.sum(), rel=1e-3)
+    rare = mixed[mixed.lang == "de"]
+    assert rare.kept.all() and (rare.lang_reached < 0.9 * rare.lang_target).all()
+
+
+@pytest.mark.parametrize("size", [2000, 20_000])
+def test_one_rare_document_costs_no_others(spark, size):
+    rows = [(i, "a few words", "en", "a", "x") for i in range(size)] + [(size, "quelques mots rares", "fr", "b", "x")]
+    for given in (rows[:-1], rows):
+        mixed = mixing.mix_documents(spark.createDataFrame(given, SCHEMA)).toPandas()
+        assert mixed.kept.mean() == pytest.approx(mixing.KEPT_TOKENS, abs=0.04)
+
+
+def test_raking_equals_plain_proportional_fitting(spark):
+    rng = np.random.default_rng(11)
+    tokens = rng.integers(1, 1000, (5, 4, 3)).astype(float)
+    goals = [rng.dirichlet(np.full(n, 5.0)) for n in tokens.shape]
+    names = ("source", "lang", "topic")
+    cells = spark.createDataFrame([(*map(str, at), int(n)) for at, n in np.ndenumerate(tokens)],
+                                  "source string, lang string, topic string, tokens bigint")
+    targets = {name: spark.createDataFrame([(str(i), float(x)) for i, x in enumerate(goal)], f"{name} string, target double")
+               for name, goal in zip(names, goals)}
+    weight = tokens / tokens.sum()
+    for _ in range(200):
+        for axis, goal in enumerate(goals):
+            others = tuple(k for k in range(3) if k != axis)
+            weight = weight * np.expand_dims(goal / weight.sum(axis=others), others)
+    fitted = mixing.rake(cells, targets, tolerance=1e-9, max_rounds=40)
+    for r in fitted.collect():
+        assert r.weight == pytest.approx(weight[int(r.source), int(r.lang), int(r.topic)], rel=1e-5)
+    rates = mixing.drawing_rates(fitted, 0.8).toPandas()
+    assert (rates.rate * rates.share).sum() == pytest.approx(0.8)
+    open_cells = rates[rates.rate < 1]
+    assert np.ptp(open_cells.rate * open_cells.share / open_cells.weight) < 1e-6
 
 
 def test_pipeline_stages(spark, documents, nothing):
@@ -295,3 +333,28 @@ def test_pipeline_stages(spark, documents, nothing):
     for docs in (documents, nothing):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, docs, "").columns == docs.columns
+
+
+def test_remembered_pieces_stay_within_their_bytes():
+    from urbanpulse.llm.pieces import PieceEncoder
+
+    calls = []
+    encoder = PieceEncoder(lambda pieces: [calls.append(p) or np.array([len(p)]) for p in pieces], limit=2000)
+    for round_ in range(5):
+        names = [f"{round_}-{i}" * 3 for i in range(20)]
+        ids, at = encoder(names, np.array([3, 0, 3]))
+        assert ids.tolist() == [len(names[3]), len(names[0]), len(names[3])] and at.tolist() == [0, 1, 2, 3]
+        assert len(encoder._ids) <= 40
+
+
+def test_unlike_texts_in_a_large_bucket_are_compared_once_with_all(spark):
+    # A template with many copies that differ in a word, and five other texts.
+    copies = [(i, f"{prose(50, 60)} end{i}", 0) for i in range(1200)]
+    others = [(5000 + i, prose(60 + i, 60), 5000 + i) for i in range(5)]
+    others.append((6000, f"{prose(50, 60)} last", 6000))
+    members = spark.createDataFrame(copies + others, "id bigint, text string, class bigint")
+    idf = near_dedup.Weights(np.zeros(0, np.uint64), np.zeros(0))
+    crowds = members.selectExpr("0 band", "cast(1 as bigint) bucket", "id", "class").checkpoint()
+    links = near_dedup._crowd_links(members.select("id", "text"), crowds, idf, 0.8)
+    found = {(r.a, r.b) for r in links.collect()}
+    assert found and all(b == 6000 and a < 1200 for a, b in found)

@@ -2,9 +2,11 @@
 
 Iterative proportional fitting ("raking") scales the token weight of each cell
 (one combination of source, language and topic) until the totals of every
-attribute match their targets together. A document is then drawn with the
-probability of its cell, decided by a hash of its id, so that a repeated or
-recovered task draws the same documents.
+attribute match their targets together. Documents are then drawn until they hold a
+given share of all tokens, each with the probability of its cell. A cell that lacks
+the documents for its weight gives all it has, and the others make up for it, so a
+rare value never costs more than its own tokens. A hash of a document's id decides,
+so that a repeated or recovered task draws the same documents.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ATTRIBUTES = ("source", "lang", "topic")
+KEPT_TOKENS = 0.7
 TEMPERATURES = {"source": 0.8, "lang": 0.8, "topic": 1.0}
 _UNKNOWN = "unknown"
 
@@ -33,16 +36,19 @@ def topic(text: Column) -> Column:
             .otherwise("prose"))
 
 
+def _total(rows: DataFrame, column: str) -> Column:
+    """The sum of a column of ``rows``, as one number."""
+    return F.lit(float(rows.agg(F.sum(column)).first()[0] or 1))
+
+
 def tempered_targets(cells: DataFrame, attribute: str, temperature: float) -> DataFrame:
     """Target share of each value of ``attribute``: its share of all tokens to
     the power ``temperature``, scaled to sum to one. Below 1, large values give
     way to small ones."""
     totals = cells.groupBy(attribute).agg(F.sum("tokens").alias("total"))
-    everything = Window.partitionBy()
-    tempered = totals.withColumn("total", F.pow(F.col("total") / F.sum("total").over(everything),
-                                                F.lit(temperature)))
-    return tempered.select(attribute, (F.col("total") / F.sum("total").over(everything))
-                           .alias("target"))
+    tempered = totals.select(attribute, F.pow(F.col("total") / _total(totals, "total"),
+                                              F.lit(temperature)).alias("power"))
+    return tempered.select(attribute, (F.col("power") / _total(tempered, "power")).alias("target"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = math.inf,
@@ -53,7 +59,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = math
     cell's weight exceeds that many times its share, and targets of rare values
     may be missed. Stops at ``max_rounds`` if the targets contradict each other
     or that bound."""
-    share = F.col("tokens") / F.sum("tokens").over(Window.partitionBy())
+    share = F.col("tokens") / _total(cells, "tokens")
     fitted = cells.withColumn("share", share).withColumn("weight", F.col("share"))
     for attribute, target in targets.items():
         fitted = fitted.join(target.withColumnRenamed("target", f"{attribute}_target"), attribute)
@@ -74,18 +80,33 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], max_gain: float = math
     return fitted.select(*cells.columns, "share", "weight")
 
 
+def drawing_rates(fitted: DataFrame, kept_tokens: float, max_rounds: int = 50) -> DataFrame:
+    """``fitted`` (from :func:`rake`) with the column rate: the part of each
+    cell's documents to draw, so that all hold ``kept_tokens`` of the tokens and
+    cells with enough documents keep the proportions of their weights."""
+    gain, scale = F.col("weight") / F.col("share"), kept_tokens
+    for _ in range(max_rounds):
+        full = gain * scale >= 1
+        given, open_weight = fitted.agg(F.sum(F.when(full, F.col("share"))), F.sum(F.when(~full, F.col("weight")))).first()
+        if not open_weight or (following := (kept_tokens - (given or 0)) / open_weight) <= scale * (1 + 1e-9):
+            break
+        scale = following
+    return fitted.withColumn("rate", F.least(gain * scale, F.lit(1.0)))
+
+
 def mix_documents(documents: DataFrame, temperatures: dict[str, float] | None = None,
-                  max_gain: float = math.inf, seed: int = 7) -> DataFrame:
+                  kept_tokens: float = KEPT_TOKENS, seed: int = 7) -> DataFrame:
     """Each row of ``documents`` (doc_id, text, source, lang and, if present,
-    topic) as doc_id, tokens, source, lang, topic, probability and kept.
+    topic) as doc_id, tokens, source, lang, topic, probability and kept, with the
+    target and the expected reached share of its source, language and topic.
 
     Targets are the tempered shares of each source, language and topic
-    (``TEMPERATURES``). Probabilities are proportional to the raked weights; the
-    cell whose share is to grow most keeps all its documents, so rare values that
-    are to grow much leave fewer documents of the others. Tokens are words without
-    white space. Null attributes form a value
-    of their own; documents without a word have no weight and are kept. Rows
-    that repeat a doc_id share one draw. An empty table gives an empty result.
+    (``TEMPERATURES``). The drawn documents hold about ``kept_tokens`` of all
+    tokens. A value that has too few tokens for its target is drawn whole and stays
+    below it, which its reached share tells. Tokens are words without white space.
+    Null attributes form a value of their own; documents without a word have no
+    weight and are kept. Rows that repeat a doc_id share one draw. Long texts are
+    split by Spark's own functions. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     tokens = F.size(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda x: x != ""))
@@ -97,13 +118,17 @@ def mix_documents(documents: DataFrame, temperatures: dict[str, float] | None =
     rows = rows.checkpoint()
     cells = (rows.filter("tokens > 0").groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens"))
              .checkpoint())
-    fitted = rake(cells, {attribute: tempered_targets(cells, attribute, temperature)
-                          for attribute, temperature in (temperatures or TEMPERATURES).items()},
-                  max_gain)
-    gain = F.col("weight") / F.col("share")
-    rates = fitted.select(*ATTRIBUTES, (gain / F.max(gain).over(Window.partitionBy())).alias("rate"))
+    targets = {attribute: tempered_targets(cells, attribute, temperature).checkpoint()
+               for attribute, temperature in (temperatures or TEMPERATURES).items()}
+    rates = drawing_rates(rake(cells, targets), kept_tokens).withColumn(
+        "drawn", F.col("rate") * F.col("share")).checkpoint()
+    drawn_tokens = _total(rates, "drawn")
+    for attribute, target in targets.items():
+        reached = rates.groupBy(attribute).agg((F.sum("drawn") / drawn_tokens).alias(f"{attribute}_reached"))
+        rates = rates.join(reached, attribute).join(target.withColumnRenamed("target", f"{attribute}_target"), attribute)
+    found = [f"{attribute}_{kind}" for attribute in targets for kind in ("target", "reached")]
     drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
     probability = F.coalesce("rate", F.lit(1.0))
-    return rows.join(rates, list(ATTRIBUTES), "left").select(
+    return rows.join(rates.select(*ATTRIBUTES, "rate", *found), list(ATTRIBUTES), "left").select(
         "doc_id", "tokens", *ATTRIBUTES, probability.alias("probability"),
-        (drawn < probability).alias("kept"))
+        (drawn < probability).alias("kept"), *found)

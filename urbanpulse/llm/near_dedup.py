@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanpulse.llm.components import connected_components
@@ -273,13 +273,25 @@ def _crowd_links(texts: DataFrame, crowds: DataFrame, idf: Weights, similarity:
         return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]),
                          "similarity": found[a, b]})
 
+    # Members of a bucket's largest class need no comparison with each other, so
+    # they get blocks of their own, and only pairs with another block are dealt.
+    bucket = ["band", "bucket"]
+    largest = crowds.groupBy(*bucket, "class").count().groupBy(*bucket).agg(
+        F.max(F.struct("count", "class"))["class"].alias("largest"))
+    crowds = crowds.join(largest, bucket).withColumn("main", F.col("class") == F.col("largest")).drop("largest")
     sized = crowds.join(texts.select("id", F.octet_length("text").alias("bytes")), "id")
-    blocks = sized.groupBy("band", "bucket").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / _BLOCK_TEXTS, F.sum("bytes") / _BLOCK_BYTES)).cast("int").alias("blocks"))
-    dealt = (crowds.join(blocks, ["band", "bucket"])
-             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("band", "bucket", "id", "class", "block", F.least("block", "other").alias("low"),
+
+    def needed(main: bool) -> Column:
+        inside = F.when(F.col("main") == F.lit(main), 1)
+        return F.ceil(F.greatest(F.count(inside) / _BLOCK_TEXTS, F.sum(inside * F.col("bytes")) / _BLOCK_BYTES)).cast("int")
+
+    blocks = sized.groupBy(*bucket).agg(needed(True).alias("own"), needed(False).alias("rest"))
+    number = F.when(F.col("main"), F.pmod(F.xxhash64("id"), "own")).otherwise(
+        F.col("own") + F.pmod(F.xxhash64("id"), "rest")).cast("int")
+    dealt = (crowds.join(blocks, bucket).withColumn("block", number)
+             .withColumn("other", F.explode(F.sequence(F.when(F.col("main"), F.col("own")).otherwise(0),
+                                                       F.col("own") + F.col("rest") - 1)))
+             .select(*bucket, "id", "class", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
     return (dealt.join(texts.select("id", "text"), "id").groupBy("band", "bucket", "low", "high")
             .applyInArrow(compare, "a bigint, b bigint, similarity double"))
@@ -324,8 +336,8 @@ def similar_links(texts: DataFrame, distinct: DataFrame, similarity: float = SIM
 @frees_shuffles
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """For each row of ``documents`` (doc_id, text): doc_id, class_id (the
-    smallest doc_id of its class), class_size, n_links (verified links of its
-    text) and kept (the document of class_id).
+    smallest doc_id of its class), class_size and kept (the document of
+    class_id).
 
     Texts of the same words are one text whatever their white space. Texts
     without a word, null included, are no duplicates of each other and form
@@ -341,13 +353,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     links = similar_links(texts, rows.filter("doc_id = id").select("id").distinct(), similarity)
     rows = rows.select("doc_id", F.col("own").alias("id"))
     classes = connected_components(links.select("a", "b"))
-    degree = (links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id")
-              .agg(F.count(F.lit(1)).alias("n_links")))
-    found = (rows.join(classes, "id", "left").join(degree, "id", "left")
-             .select("doc_id", F.coalesce("component", "id").alias("class_id"),
-                     F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")))
+    found = rows.join(classes, "id", "left").select("doc_id", F.coalesce("component", "id").alias("class_id"))
     sizes = found.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     return found.join(sizes.withColumnRenamed("class_id", "sized"),
                       F.col("class_id").eqNullSafe(F.col("sized"))).select(
-        "doc_id", "class_id", "class_size", "n_links",
+        "doc_id", "class_id", "class_size",
         F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))

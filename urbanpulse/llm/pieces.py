@@ -27,12 +27,16 @@ def once_per_worker(kind: Callable, *args):
     return _KEPT[key]
 
 
+# What a remembered piece takes besides its characters and ids.
+_ENTRY_BYTES = 190
+
+
 class PieceEncoder:
     """``encode`` maps a list of distinct pieces to one array of ids each.
-    At most ``limit`` pieces are remembered."""
+    Remembered pieces take about ``limit`` bytes at most."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], limit: int = 900_000):
-        self._encode, self._limit = encode, limit
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], limit: int = 96 << 20):
+        self._encode, self._limit, self._used = encode, limit, 0
         self._ids: dict[str, bytes] = {}
 
     def __call__(self, pieces: list[str], index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,10 +44,13 @@ class PieceEncoder:
         their offsets."""
         known = self._ids
         new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > self._limit:
-            known = self._ids = {}
+        if self._used > self._limit:
+            known, self._used = {}, 0
+            self._ids = known
             new = pieces
-        known.update(zip(new, [np.asarray(x, np.uint32).tobytes() for x in self._encode(new)]))
+        found = [np.asarray(x, np.uint32).tobytes() for x in self._encode(new)]
+        known.update(zip(new, found))
+        self._used += sum(map(len, new)) + sum(map(len, found)) + _ENTRY_BYTES * len(new)
         ids = [known[p] for p in pieces]
         at = np.zeros(len(ids) + 1, np.int64)
         np.cumsum([len(x) // 4 for x in ids], out=at[1:])
