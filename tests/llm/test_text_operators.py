@@ -358,3 +358,38 @@ def test_unlike_texts_in_a_large_bucket_are_compared_once_with_all(spark):
     links = near_dedup._crowd_links(members.select("id", "text"), crowds, idf, 0.8)
     found = {(r.a, r.b) for r in links.collect()}
     assert found and all(b == 6000 and a < 1200 for a, b in found)
+
+
+def test_repeated_rows_are_scored_each_on_their_own(spark):
+    rows = spark.createDataFrame([(1, "one two two"), (1, "one two two"), (1, "three"), (2, "one"), (None, None)],
+                                 "doc_id bigint, text string")
+    found = class_lm.score_texts(rows, rows).collect()
+    counts = {"one": 3, "two": 4, "three": 1, None: 5}
+    total = sum(counts.values())
+
+    def base(*tokens):
+        return sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in (*tokens, None))
+
+    expected = [(4, 4, base("one", "two", "two"))] * 2 + [(2, 2, base("three")), (2, 2, base("one")), (1, 1, base())]
+    assert sorted((r.n_tokens, r.n_known) for r in found) == sorted(e[:2] for e in expected)
+    assert sorted(r.base_score for r in found) == pytest.approx(sorted(e[2] for e in expected))
+    again = [r.score for r in found if r.n_tokens == 4]
+    assert again[0] == pytest.approx(again[1])
+
+
+@pytest.mark.parametrize("size", [398, 399, 400, 401, 402])
+def test_passages_around_the_shortest_length_that_goes(spark, size):
+    rng = np.random.default_rng(size)
+
+    def letters(n):
+        return bytes(rng.integers(97, 123, n, np.uint8)).decode()
+
+    shared = letters(size)
+    # Different neighbours on either side end the passage exactly there.
+    texts = [f"{letters(700)}{a}{shared}{b}{letters(900)}" for a, b in ("AB", "CD", "EF")] + [shared, letters(500)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(repeated_passages.remove_repeated_passages(frame))
+    gone = size if size >= 400 else 0
+    assert [found[i].n_removed for i in range(5)] == [gone] * 4 + [0]
+    assert [bytes(found[i].kept).decode() for i in range(5)] == [
+        t.replace(shared, "") if gone else t for t in texts]

@@ -230,27 +230,28 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     Tokens are the words, with A-Z in lower case, and one end for each text.
     Scores are log10 probabilities of the whole text: base_score by single
     tokens with one added to each count, score by the class model. A null or
-    empty text is its end alone. Rows that repeat a doc_id count as one text
-    written on. Other columns are not read. Without training texts nothing is
+    empty text is its end alone. Rows that repeat a doc_id are scored each
+    on their own. Other columns are not read. Without training texts nothing is
     known, and every token has the probability of the one unknown type.
     """
     folder = new_run_dir(documents.sparkSession, "class_model")
     count_words(training).write.parquet(f"{folder}/counts")
     counts = documents.sparkSession.read.parquet(f"{folder}/counts")
     model = train(training, counts)
-    _score_parts(documents, model).write.parquet(f"{folder}/parts")
+    (_score_parts(documents, model).withColumn("row", F.monotonically_increasing_id())
+     .write.parquet(f"{folder}/parts"))
     parts = documents.sparkSession.read.parquet(f"{folder}/parts")
 
     n = F.coalesce("n", F.lit(0))
-    rare = (parts.select("doc_id", F.explode("rare").alias("word")).select("doc_id", "word.*")
+    rare = (parts.select("doc_id", "row", F.explode("rare").alias("word")).select("doc_id", "row", "word.*")
             .join(counts.select("key", "n"), "key", "left")
-            .select("doc_id", F.lit(0).alias("n_tokens"),
+            .select("doc_id", "row", F.lit(0).alias("n_tokens"),
                     F.when(n > 0, F.col("times")).otherwise(0).alias("n_known"),
                     (F.col("times") * F.log10(n + 1.0)).alias("base"),
                     (F.col("times") * F.when(n > 0, F.log10(n - F.lit(model.discount)))
                      .otherwise(F.col("unseen"))).alias("score")))
     ends = int(model.class_tokens[_END]) if model.tokens else 0
-    found = parts.drop("rare").union(rare).groupBy("doc_id").agg(
+    found = parts.drop("rare").unionByName(rare).groupBy("row", "doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
     end_log = float(np.log10(ends + 1))
     return found.select(
