@@ -124,17 +124,19 @@ class _Occurrences:
 
 
 def _counted(length: int, below: int | None = None):
-    """The distinct phrases (block, key, n) of each block; with ``below`` only
-    those that occur less often there."""
+    """The distinct phrases (key, n) of each block; with ``below`` those that
+    occur less often there (block, key)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, lang, text, frequent in zip(*(batch.column(k) for k in range(4))):
                 found = _Occurrences(lang.as_py(), text.as_py(), frequent.as_py(), length)
                 keys, n = np.unique(found.keys, return_counts=True)
                 if below:
-                    keys, n = keys[n < below], n[n < below]
-                yield pa.RecordBatch.from_pydict({
-                    "block": np.full(len(keys), block.as_py()), "key": keys.view(np.int64), "n": n})
+                    keys = keys[n < below]
+                    yield pa.RecordBatch.from_pydict({
+                        "block": np.full(len(keys), block.as_py()), "key": keys.view(np.int64)})
+                else:
+                    yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
     return count
 
@@ -176,10 +178,12 @@ def frequent_phrases(documents: DataFrame, max_words: int = MAX_WORDS,
     relation, found = ["block", "lang", "text", "frequent"], []
     for length in range(1, max_words + 1):
         blocks = blocks.select(*relation)
-        groups = "block bigint, key bigint, n bigint"
-        frequent = stored(blocks.mapInArrow(_counted(length), groups).groupBy("key").agg(
+        frequent = stored(blocks.mapInArrow(_counted(length), "key bigint, n bigint").groupBy("key").agg(
             F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), f"frequent_{length}")
-        back = (blocks.mapInArrow(_counted(length, min_count), groups).join(frequent, "key", "left_semi")
+        # Few groups are frequent, so each task looks its many rows up in a table of
+        # its share of those instead of sorting them.
+        back = (blocks.mapInArrow(_counted(length, min_count), "block bigint, key bigint")
+                .join(frequent.hint("shuffle_hash"), "key", "left_semi")
                 .groupBy("block").agg(F.collect_list("key").alias("back")))
         marked = blocks.join(back, "block", "left").mapInArrow(
             _marked(length, min_count), "block bigint, lang string, text binary, frequent binary, "
