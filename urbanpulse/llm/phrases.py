@@ -96,7 +96,7 @@ class _Occurrences:
         data = np.frombuffer(text, np.uint8)
         gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
         starts, ends = np.append(0, gaps + 1), np.append(gaps, len(data))
-        self._text, self._words = text, len(starts)
+        self._data, self._words = data, len(starts)
         bits = np.unpackbits(np.frombuffer(frequent, np.uint8), count=self._words).astype(bool)
         if length > 1:
             # Merge each occurrence with the one at the next position.
@@ -110,7 +110,7 @@ class _Occurrences:
         self.keys = mix(span_hashes(data, self._starts, self._ends, _HASHED_BYTES)
                         ^ SpanHasher(tag)(np.array([0]), np.array([len(tag)])))
 
-    def keep(self, frequent: np.ndarray) -> tuple[bytes, list[dict]]:
+    def keep(self, frequent: np.ndarray) -> tuple[bytes, pa.StructArray]:
         """The bits of the occurrences whose keys are in ``frequent`` (sorted),
         and their phrases with counts."""
         place = np.searchsorted(frequent, self.keys)
@@ -118,9 +118,12 @@ class _Occurrences:
         bits = np.zeros(self._words, bool)
         bits[self.places[kept]] = True
         _, first, n = np.unique(place[kept], return_index=True, return_counts=True)
-        spans = zip(self._starts[kept[first]].tolist(), self._ends[kept[first]].tolist())
-        phrases = [self._text[a:b].decode() for a, b in spans]
-        return np.packbits(bits).tobytes(), [{"phrase": p, "n": k} for p, k in zip(phrases, n.tolist())]
+        starts, ends = self._starts[kept[first]], self._ends[kept[first]]
+        at = np.append(0, np.cumsum(ends - starts))
+        taken = np.arange(at[-1]) + np.repeat(starts - at[:-1], ends - starts)
+        phrases = pa.Array.from_buffers(pa.large_string(), len(first), [
+            None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(self._data[taken])]).cast(pa.string())
+        return np.packbits(bits).tobytes(), pa.StructArray.from_arrays([phrases, pa.array(n)], ["phrase", "n"])
 
 
 def _counted(length: int, below: int | None = None):
@@ -155,7 +158,7 @@ def _marked(length: int, min_count: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block.as_py()]), batch.column(1)[i:i + 1], batch.column(2)[i:i + 1],
                      pa.array([bits], pa.binary()),
-                     pa.array([phrases], pa.list_(pa.struct([("phrase", pa.string()), ("n", pa.int64())])))],
+                     pa.ListArray.from_arrays(pa.array([0, len(phrases)], pa.int32()), phrases)],
                     ["block", "lang", "text", "frequent", "phrases"])
 
     return mark
