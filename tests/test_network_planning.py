@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from urbanpulse import jobs
 from urbanpulse.operators import forecasting, nearest
-from urbanpulse.plans import active_sensors, congestion, sensor_shifts
+from urbanpulse.plans import active_sensors, battery_plan, congestion, sensor_shifts
 from urbanpulse.sources.feeds import read_feed
 
 PLACES = "id bigint, latitude double, longitude double"
@@ -129,3 +129,21 @@ def test_ranges_hold_in_an_unseen_month(spark, small_dir, scratch):
     gaps = found.where("date = '2026-07-01'").collect()
     assert len(gaps) == 4 and all(r.forecast is r.low is r.high is None and r.margin > 0 for r in gaps)
     assert found.where("date = '2026-07-02' and forecast is null").count() == 0
+
+
+def test_battery_plan_starts_at_the_last_change(spark):
+    start = dt.datetime(2025, 5, 1, 6)
+    levels = {"falls": [60, 58, 56, 54], "changed": [30, 28, 90, 89, 88], "rises": [50, 51, 52],
+              "gone": [40, 30, 20], "once": [70], "silent": [None], "by 20": [50, 70, 69]}
+    rows = [(sensor, start + dt.timedelta(days=i), None if level is None else float(level))
+            for sensor, days in levels.items() for i, level in enumerate(days)]
+    found = {r.sensor_id: r for r in battery_plan.battery_plan(spark.createDataFrame(
+        rows + rows[:2], "sensor_id string, timestamp timestamp_ntz, battery_level double")).collect()}
+    assert set(found) == set(levels) - {"silent"}
+    assert found["falls"].days_left == pytest.approx(14.5) and found["falls"].changed_on is None
+    assert found["changed"].changed_on == dt.date(2025, 5, 3)
+    assert found["changed"].days_left == pytest.approx(63)
+    assert found["by 20"].changed_on == dt.date(2025, 5, 2)
+    assert found["rises"].daily_loss == pytest.approx(-1) and found["rises"].days_left is None
+    assert found["gone"].days_left == 0
+    assert found["once"].daily_loss is None and found["once"].days_left is None

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 from urbanpulse.plans import anomalies, views
 from urbanpulse.schemas import FEED_SCHEMAS
-from urbanpulse.streaming import dashboard, ingest, scoring
+from urbanpulse.streaming import dashboard, incidents, ingest, scoring
 from urbanpulse.streaming.sources import read_stream
 from urbanpulse.operators import telemetry
 from urbanpulse.operators.telemetry import forward_fill
@@ -227,3 +227,24 @@ def test_streamed_dashboard_is_empty_before_any_reading(spark, scratch):
     city = spark.createDataFrame([(1, "Zone One")], "zone_id bigint, zone string")
     got = dashboard.current_dashboard(spark, f"{scratch}/nothing-yet", city)
     assert got.count() == 0 and "sensor_count" in got.columns
+
+
+def test_incident_board_is_the_same_for_any_order_split_and_restart(spark, odd_dir, scratch):
+    feeds = {name: _split(f"{odd_dir}/{name}.parquet", f"{scratch}/{name}", 4)
+             for name in ("emergency_feed", "dispatch_log")}
+
+    def run():
+        news, sent = (read_stream(spark, f"{scratch}/landing_{name}", FEED_SCHEMAS[name], max_files_per_trigger=1)
+                      for name in ("emergency_feed", "dispatch_log"))
+        incidents.start_board(spark, news, sent, f"{scratch}/board").awaitTermination()
+        return incidents.read_board(spark, f"{scratch}/board")
+
+    # All dispatches but the first come before most incidents; then the job is started again.
+    _land(feeds["dispatch_log"][1:], f"{scratch}/landing_dispatch_log")
+    _land(feeds["emergency_feed"][3:], f"{scratch}/landing_emergency_feed")
+    first = run().count()
+    _land(feeds["dispatch_log"][:1], f"{scratch}/landing_dispatch_log")
+    _land(feeds["emergency_feed"][:3], f"{scratch}/landing_emergency_feed")
+    board = run()
+    assert 0 < first < board.count()
+    assert_same_rows(spark_rows(board), duckdb_rows((STREAMING / "stream_incident_board.sql").read_text(), odd_dir))

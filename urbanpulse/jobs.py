@@ -19,16 +19,16 @@ from urbanpulse.functions.slicing import Slice, as_date, weather_slice
 from urbanpulse.operators import (constraints, dimensions, enrich, forecasting, nearest,
                                   telemetry)
 from urbanpulse.plans import (active_sensors as sensor_counts, analyses, anomalies, arrivals,
-                              calibration, congestion, dashboard, incident_impact, measures,
+                              battery_plan as batteries, calibration, congestion, dashboard, incident_impact, measures,
                               panels, response_times, sensor_health, sensor_shifts as shifts,
                               views, weather_risk)
 from urbanpulse.schemas import WAREHOUSE_SOURCES
 from urbanpulse.session import new_run_dir, shared_dir
-from urbanpulse.sources import warehouse
+from urbanpulse.sources import repair, warehouse
 from urbanpulse.sources.feeds import read_feed
 from urbanpulse.sources.publish import publish
 from urbanpulse.streaming import dashboard as stream_dashboard
-from urbanpulse.streaming import ingest, scoring
+from urbanpulse.streaming import incidents, ingest, scoring
 from urbanpulse.streaming import sources as stream_sources
 
 
@@ -680,6 +680,17 @@ def stream_anomaly_scoring(spark: SparkSession, source_dir: str,
     return scoring.read_log(spark, root)
 
 
+def stream_incident_board(spark: SparkSession, source_dir: str,
+                          output_root: str | None = None) -> DataFrame:
+    """Keep a board of incidents and the services sent to them current from the
+    two streamed feeds and return it once all available input is in."""
+    root = _stream_root(spark, "stream_incident_board", output_root)
+    news, sent = (stream_sources.read_feed_stream(spark, source_dir, name)
+                  for name in ("emergency_feed", "dispatch_log"))
+    incidents.start_board(spark, news, sent, root).awaitTermination()
+    return incidents.read_board(spark, root)
+
+
 # Warehouse load ----------------------------------------------------------------------
 
 def load_warehouse(spark: SparkSession, source_dir: str,
@@ -692,6 +703,14 @@ def load_warehouse(spark: SparkSession, source_dir: str,
     return warehouse.load_warehouse(spark, _source_feeds(spark, source_dir), root)
 
 
+def repair_warehouse(spark: SparkSession, source_dir: str,
+                     warehouse_root: str | None = None) -> DataFrame:
+    """Publish all valid rows of the feeds, the last received of each key, and
+    set the others aside with their reasons. Returns the per-table counts."""
+    root = warehouse_root or os.path.join(shared_dir(spark), "urbanpulse", "warehouse")
+    return repair.repair_warehouse(spark, _source_feeds(spark, source_dir), root)
+
+
 # Sensor health ----------------------------------------------------------------------
 
 def sensor_outages(spark: SparkSession, source_dir: str, min_hours: float = 6.0) -> DataFrame:
@@ -700,6 +719,11 @@ def sensor_outages(spark: SparkSession, source_dir: str, min_hours: float = 6.0)
     return sensor_health.sensor_outages(iot, city, min_hours=min_hours)
 
 
+def battery_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days until each sensor's battery turns critical."""
+    return batteries.battery_plan(*_feeds(spark, source_dir, "sensor_readings"))
+
+
 def sensor_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distance of each sensor's daily mean from the zone's official value."""
     return calibration.sensor_calibration(*_feeds(
