@@ -4,19 +4,22 @@ Exchange clustering puts each word into the class where the class bigrams of
 the training texts become most likely. The model then predicts the class of the
 next token from the class before it, and the token from its class.
 
-Counts cover every word of every training text. The most frequent ``UNITS``
-words move between classes on their own; rarer ones move in groups that share
-their last two bytes, so a word that training never saw has a class too. A
-round counts, in one pass over the texts, in which classes the neighbours of
-each unit lie, and then moves all units at once.
-
-Tasks know the counts of the ``HEAD`` most frequent words, a table of fixed
-size. Rarer words of a text are joined with the table of all counts.
+Counts cover every word of every training text. The most frequent ``MOVERS``
+words, and the others in groups that share their last two bytes, exchange
+classes until the training texts stop becoming more likely: a round counts in
+which classes the neighbours of each unit lie, and then moves all units at once.
+After that every other word with ``OFTEN`` occurrences goes to the class that
+suits its own neighbours best. Only rarer words stay with their ending, so a
+word that training never saw has a class too.
+
+Texts are turned into unit numbers once; all rounds read those. Tasks know the
+counts and classes of the ``HEAD`` most frequent words, a table of fixed size.
+Rarer words of a text are joined with the table of all counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,14 +31,19 @@ from urbanpulse.llm.textbytes import SpanHasher, content, per_text, slices, word
 from urbanpulse.session import new_run_dir
 
 HEAD = 1 << 18
-UNITS = 4096
+MOVERS = 4096
+OFTEN = 10
 ENDINGS = 1024
 CLASSES = 96
-ROUNDS = 4
+# Rounds go on while they gain at least this much for a token (natural log).
+LEAST_GAIN = 0.002
 _END = 0  # unit and class of the end of a text
+# Units: the end, the endings, and then words by falling frequency.
+_OWN = 1 + ENDINGS
+_MOVING = _OWN + MOVERS
+_CHUNK = 1 << 18
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_N_UNITS = 1 + UNITS + ENDINGS
 
 
 def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,11 +82,19 @@ class Head:
     def find(self, keys: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The count (0 if not among these) and unit of each word."""
         if not len(self.keys):
-            return np.zeros(len(keys), np.int64), 1 + UNITS + ending
+            return np.zeros(len(keys), np.int64), 1 + ending
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         known = self.keys[at] == keys
         own = np.where(known, self.units[at], 0)
-        return np.where(known, self.counts[at], 0), np.where(own > 0, own, 1 + UNITS + ending)
+        return np.where(known, self.counts[at], 0), np.where(own > 0, own, 1 + ending)
+
+    def with_endings(self) -> np.ndarray:
+        """For each unit the one it moves with: itself, or its ending group for
+        words that are not among the movers."""
+        out = np.arange(max(_OWN, int(self.units.max(initial=0)) + 1))
+        follows = self.units >= _MOVING
+        out[self.units[follows]] = 1 + self.endings[follows]
+        return out
 
 
 def _head(counts: DataFrame) -> Head:
@@ -88,7 +104,8 @@ def _head(counts: DataFrame) -> Head:
              .filter(F.col("words") <= HEAD).agg(F.min("n")).first()[0])
     top = counts.filter(F.col("n") >= F.lit(least)).toArrow().to_pandas()
     top = top.sort_values(["n", "key"], ascending=[False, True])
-    units = np.where(np.arange(len(top)) < UNITS, np.arange(len(top)) + 1, 0)
+    rank = np.arange(len(top))
+    units = np.where((rank < MOVERS) | (top.n.to_numpy() >= OFTEN), _OWN + rank, 0)
     order = np.argsort(top.key.to_numpy())
     return Head(*(top[c].to_numpy()[order] for c in ("key", "n", "ending")), units[order])
 
@@ -97,25 +114,55 @@ def _with_ends(values: np.ndarray, first: np.ndarray, end: float) -> np.ndarray:
     return np.insert(values, first[1:], end)
 
 
-def _neighbour_classes(texts: DataFrame, head: Head, classes: np.ndarray) -> np.ndarray:
-    """How often each unit follows (first half of a row) and precedes (second
-    half) a token of each class."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_N_UNITS * 2 * CLASSES, np.int64)
+def _write_units(texts: DataFrame, head: Head, path: str) -> DataFrame:
+    """The units of all tokens in runs (little-endian 32-bit integers) that
+    start with the last token of the run before, or with an end."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             keys, ending, first = _tokens(batch.column(0))
-            units = np.append(_END, _with_ends(head.find(keys, ending)[1], first, _END))
-            row, own = units * 2 * CLASSES, classes[units]
-            total += np.bincount(row[1:] + own[:-1], minlength=len(total))
-            total += np.bincount(row[:-1] + CLASSES + own[1:], minlength=len(total))
+            units = np.append(_END, _with_ends(head.find(keys, ending)[1], first, _END)).astype("<i4")
+            runs = [units[i:i + _CHUNK + 1].tobytes() for i in range(0, len(units) - 1, _CHUNK)]
+            yield pa.RecordBatch.from_pydict({"units": pa.array(runs, pa.binary())})
+
+    texts.select("text").mapInArrow(number, "units binary").write.option("compression", "zstd").parquet(path)
+    return texts.sparkSession.read.parquet(path)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for run in batch.column(0):
+            yield np.frombuffer(run.as_buffer(), "<i4")
+
+
+def _count_cells(runs: DataFrame, size: int, cells: Callable[[np.ndarray], list[np.ndarray]]) -> np.ndarray:
+    """How often ``cells`` names each of ``size`` cells for the runs of units."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for units in _runs(batches):
+            for named in cells(units):
+                if size > len(named):
+                    np.add.at(total, named, 1)
+                else:
+                    total += np.bincount(named, minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"cell": used.astype(np.int32), "n": total[used]})
 
-    cells = (texts.select("text").mapInArrow(count, "cell int, n bigint")
-             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow().to_pandas())
-    out = np.zeros(_N_UNITS * 2 * CLASSES)
-    out[cells.cell] = cells.n
-    return out.reshape(_N_UNITS, 2, CLASSES)
+    found = (runs.mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+             .toArrow().to_pandas())
+    out = np.zeros(size)
+    out[found.cell] = found.n
+    return out
+
+
+def _neighbour_classes(runs: DataFrame, moves_with: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each moving unit follows (first half of a row) and precedes
+    (second half) a token of each class."""
+    def cells(units: np.ndarray) -> list[np.ndarray]:
+        units = moves_with[units]
+        row, own = units * 2 * CLASSES, classes[units]
+        return [row[1:] + own[:-1], row[:-1] + CLASSES + own[1:]]
+
+    return _count_cells(runs, _MOVING * 2 * CLASSES, cells).reshape(_MOVING, 2, CLASSES)
 
 
 def _transitions(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -125,12 +172,28 @@ def _transitions(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return out
 
 
+def likelihood(bigrams: np.ndarray) -> float:
+    """The part of the training texts' log-likelihood, for a token, that
+    depends on the classes."""
+    def weigh(n: np.ndarray) -> float:
+        return float(np.sum(n * np.log(np.maximum(n, 1))))
+
+    return (weigh(bigrams) - weigh(bigrams.sum(0)) - weigh(bigrams.sum(1))) / max(bigrams.sum(), 1)
+
+
+def _gains(bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each class gains from a token after and before one of each class,
+    and what it loses for a token."""
+    smooth = bigrams + 0.1
+    follows = np.log(smooth)
+    return follows, follows.T, np.log(smooth.sum(0)) + np.log(smooth.sum(1))
+
+
 def exchange(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Move each unit to the class in which its neighbours make it most likely;
     the end of a text keeps a class of its own."""
-    bigrams = _transitions(neighbours, classes) + 0.1
-    follows, total = np.log(bigrams), np.log(bigrams.sum(0)) + np.log(bigrams.sum(1))
-    gain = neighbours[:, 0] @ follows + neighbours[:, 1] @ follows.T \
+    after, before, total = _gains(_transitions(neighbours, classes))
+    gain = neighbours[:, 0] @ after + neighbours[:, 1] @ before \
         - neighbours[:, 0].sum(1, keepdims=True) * total
     gain[:, _END] = -np.inf
     moved = np.argmax(gain, axis=1)
@@ -139,6 +202,61 @@ def exchange(neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return moved
 
 
+def cluster(runs: DataFrame, moves_with: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of the moving units when no further round makes the texts
+    clearly more likely, and the class bigrams under them."""
+    classes = np.append(_END, np.arange(_MOVING - 1) % (CLASSES - 1) + 1)
+    kept, bigrams, best = classes, np.zeros((CLASSES, CLASSES)), -np.inf
+    while True:
+        neighbours = _neighbour_classes(runs, moves_with, classes)
+        found = _transitions(neighbours, classes)
+        reached = likelihood(found)
+        gain = reached - best
+        if gain > 0:
+            kept, bigrams, best = classes, found, reached
+        if gain < LEAST_GAIN:
+            return kept, bigrams
+        classes = exchange(neighbours, classes)
+
+
+def _place_others(runs: DataFrame, moves_with: np.ndarray, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """The classes of all units: words that did not move on their own go where
+    their neighbours make them most likely."""
+    parts = max(1, -(-len(moves_with) // 16384))
+    after, before, total = _gains(bigrams)
+    gains = np.vstack([after - total, before])
+    gains[:, _END] = -np.inf
+    own = classes[moves_with]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for units in _runs(batches):
+            near, row = own[units], units.astype(np.int64) * 2 * CLASSES
+            cells = np.concatenate([(row[1:] + near[:-1])[units[1:] >= _MOVING],
+                                    (row[:-1] + CLASSES + near[1:])[units[:-1] >= _MOVING]])
+            cells, n = np.unique(cells, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"cell": cells, "n": n.astype(np.int32)})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The units of a part are those with one remainder.
+        table, part = np.zeros((len(moves_with) // parts + 1) * 2 * CLASSES), 0
+        for batch in batches:
+            unit, side = np.divmod(np.asarray(batch.column(0)), 2 * CLASSES)
+            if len(unit):
+                part = int(unit[0] % parts)
+                np.add.at(table, unit // parts * 2 * CLASSES + side, np.asarray(batch.column(1)))
+        table = table.reshape(-1, 2 * CLASSES)
+        used = np.flatnonzero(table.any(1))
+        best = 1 + np.argmax(table[used] @ gains[:, 1:], axis=1)
+        yield pa.RecordBatch.from_pydict({"unit": used * parts + part, "class": best})
+
+    part = (F.floor(F.col("cell") / (2 * CLASSES)) % parts).cast("int")
+    placed = (runs.mapInArrow(count, "cell bigint, n int").repartitionById(parts, part)
+              .mapInArrow(place, "unit bigint, class bigint").toArrow().to_pandas())
+    out = own.copy()
+    out[placed["unit"]] = placed["class"]
+    return out
+
+
 @dataclass
 class ClassModel:
     """Log10 probabilities of the next class, and what the probability of a word
@@ -155,14 +273,16 @@ class ClassModel:
     types: int
 
 
-def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Learn from all rows of ``texts`` (text), whose words ``counts`` holds."""
+def train(texts: DataFrame, counts: DataFrame, folder: str) -> ClassModel:
+    """Learn from all rows of ``texts`` (text), whose words ``counts`` holds.
+    The unit numbers of the texts are written below ``folder``."""
     head = _head(counts)
-    classes = np.append(_END, np.arange(_N_UNITS - 1) % (CLASSES - 1) + 1)
-    for _ in range(ROUNDS):
-        neighbours = _neighbour_classes(texts, head, classes)
-        classes = exchange(neighbours, classes)
-    bigrams = _transitions(_neighbour_classes(texts, head, classes), classes)
+    runs, moves_with = _write_units(texts, head, f"{folder}/units"), head.with_endings()
+    classes, bigrams = cluster(runs, moves_with)
+    if len(moves_with) > _MOVING:
+        classes = _place_others(runs, moves_with, classes, bigrams)
+        bigrams = _count_cells(runs, CLASSES * CLASSES, lambda units: [
+            classes[units[:-1]] * CLASSES + classes[units[1:]]]).reshape(CLASSES, CLASSES)
     n = bigrams.sum()
     share = (bigrams.sum(0) + 0.5) / (n + 0.5 * CLASSES)
     follows = np.log10((bigrams + 5 * share) / (bigrams.sum(1, keepdims=True) + 5))
@@ -172,10 +292,10 @@ def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
         F.count(F.when(F.col("n") == 1, 1)).alias("once"),
         F.count(F.when(F.col("n") == 2, 1)).alias("twice")).toArrow().to_pandas()
     once, twice = endings.once.sum(), endings.twice.sum()
-    types = np.zeros(_N_UNITS)
-    types[1 + UNITS + endings.ending] = endings.types
+    types = np.zeros(len(classes))
+    types[1 + endings.ending] = endings.types
     own = head.units > 0
-    np.subtract.at(types, 1 + UNITS + head.endings[own], 1)
+    np.subtract.at(types, 1 + head.endings[own], 1)
     types[head.units[own]] = 1
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
     class_types = np.bincount(classes, types, CLASSES)
@@ -237,7 +357,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     folder = new_run_dir(documents.sparkSession, "class_model")
     count_words(training).write.parquet(f"{folder}/counts")
     counts = documents.sparkSession.read.parquet(f"{folder}/counts")
-    model = train(training, counts)
+    model = train(training, counts, folder)
     (_score_parts(documents, model).withColumn("row", F.monotonically_increasing_id())
      .write.parquet(f"{folder}/parts"))
     parts = documents.sparkSession.read.parquet(f"{folder}/parts")
