@@ -222,7 +222,7 @@ def cluster(runs: DataFrame, moves_with: np.ndarray) -> tuple[np.ndarray, np.nda
 def _place_others(runs: DataFrame, moves_with: np.ndarray, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
     """The classes of all units: words that did not move on their own go where
     their neighbours make them most likely."""
-    parts = max(1, -(-len(moves_with) // 16384))
+    parts = max(-(-len(moves_with) // 16384), int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     after, before, total = _gains(bigrams)
     gains = np.vstack([after - total, before])
     gains[:, _END] = -np.inf

@@ -5,7 +5,8 @@ segment tree whose nodes hold the smallest rank below them, the leftmost one
 on ties. The root therefore names the next merge. A merge changes at most
 three leaves, each updated along its path to the root, until no pair of the
 word can be merged. Words of similar length share one array, so each step
-advances all of them.
+advances all of them; where only a few have a length, such as very long ones,
+each is merged alone.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from urbanpulse.llm.pieces import PieceEncoder, once_per_worker
 from urbanpulse.llm.textbytes import ragged_take, slices
 
 _NONE = np.iinfo(np.int64).max
+_FEW = 16  # words of similar length that are faster merged one by one
 
 
 # Words of Latin letters with punctuation after them: one piece for the letters
@@ -54,6 +56,7 @@ class MergeTable:
         keys = left << 32 | right
         self._order = np.argsort(keys, kind="stable")
         self._keys = keys[self._order]
+        self._rank_of = dict(zip(self._keys.tolist(), self._order.tolist()))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or -1."""
@@ -72,6 +75,12 @@ class MergeTable:
         while width < 2 * sizes.max(initial=0):
             rows = np.flatnonzero((sizes > width // 2) & (sizes <= width) & (sizes > 1))
             step = max(1, (1 << 18) // width)
+            if len(rows) < _FEW:
+                for row in rows:
+                    word = symbols[at[row]:at[row + 1]]
+                    word[:] = self._merge_one(word)
+                    kept[at[row]:at[row + 1]] = word >= 0
+                rows = rows[:0]
             for part in np.split(rows, range(step, len(rows), step)):
                 if len(part):
                     where = at[part][:, None] + np.arange(width)
@@ -83,6 +92,45 @@ class MergeTable:
         ends = np.append(0, np.cumsum(kept))
         return symbols[kept], ends[at]
 
+    def _merge_one(self, word: np.ndarray) -> list[int]:
+        """Merge the symbols of one word; those merged into one before them
+        become -1. A leaf's way to the root ends where nothing changes."""
+        width = 1 << (len(word) - 1).bit_length()
+        tree = np.full(2 * width, _NONE, np.int64)
+        rank = self._ranks(word[:-1], word[1:])
+        pairs = np.flatnonzero(rank >= 0)
+        tree[width + pairs] = rank[pairs] * width + pairs
+        level = width
+        while level > 1:
+            tree[level // 2:level] = np.minimum(tree[level:2 * level:2], tree[level + 1:2 * level:2])
+            level //= 2
+        tree, symbol = tree.tolist(), [*word.tolist(), -1]
+        after, before = list(range(1, len(word) + 2)), list(range(-1, len(word)))
+        ranks, none = self._rank_of, int(_NONE)
+
+        def put(left: int, right: int) -> None:
+            found = ranks.get(symbol[left] << 32 | symbol[right]) if symbol[right] >= 0 and symbol[left] >= 0 else None
+            node = width + left
+            tree[node] = none if found is None else found * width + left
+            while node > 1:
+                low = min(tree[node], tree[node ^ 1])
+                node >>= 1
+                if tree[node] == low:
+                    break
+                tree[node] = low
+
+        while tree[1] != none:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            following = after[gone]
+            symbol[at], symbol[gone] = int(self._merged[rank]), -1
+            after[at], before[following] = following, at
+            put(gone, following)
+            put(at, following)
+            if before[at] >= 0:
+                put(before[at], at)
+        return symbol[:-1]
+
     def _merge_all(self, words: np.ndarray, inside: np.ndarray, width: int) -> np.ndarray:
         """Merge the symbols of each row; those merged into one before them
         become -1."""
