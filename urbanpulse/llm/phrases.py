@@ -9,19 +9,21 @@ are frequent enough leaves the occurrences that the next length starts from.
 A row of the relation is a block: some megabytes of normalised pieces of one
 language, with one bit for each position, in order. Adjacent occurrences are
 thus always in one block and merge without a shuffle. Only the distinct phrases
-of a block are shuffled, under 64-bit hashes. Hashes that collide let a rare
-phrase through at worst, as the phrases that remain are counted by their text.
+of a block are shuffled, as sorted runs of 64-bit hashes: each range of hashes is
+counted over all blocks, and every block gets back which of its own are frequent.
+Hashes that collide let a rare phrase through at worst, as the phrases that remain
+are counted by their text.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ COVERED_PERCENT = 50
 UNKNOWN_LANGUAGE = "und"
 _BLOCK_BYTES = 4 << 20
 _HASHED_BYTES = 1 << 20
+_RANGE_WORDS = 1 << 19
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _MARKS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes.maketrans(_UPPER + b"\t" + _MARKS, _UPPER.lower() + b" " + b"\n" * len(_MARKS))
@@ -45,8 +48,15 @@ _NORMAL = bytes.maketrans(_UPPER + b"\t" + _MARKS, _UPPER.lower() + b" " + b"\n"
 def pieces(texts: list[bytes]) -> bytes:
     """All pieces of the texts in lower case, each on a line, their words
     separated by one space."""
-    flat = re.sub(rb"  +", b" ", b"\n".join(texts).translate(_NORMAL))
-    return re.sub(rb" ?\n[ \n]*", b"\n", flat).strip(b" \n")
+    flat = _single(b"\n".join(texts).translate(_NORMAL), b" ")
+    return _single(flat.replace(b" \n", b"\n").replace(b"\n ", b"\n"), b"\n").strip(b" \n")
+
+
+def _single(flat: bytes, mark: bytes) -> bytes:
+    """``flat`` with one ``mark`` in place of each run of them."""
+    while mark * 2 in flat:
+        flat = flat.replace(mark * 2, mark)
+    return flat
 
 
 def _cut(flat: bytes) -> Iterator[bytes]:
@@ -117,44 +127,70 @@ class _Occurrences:
         kept = np.flatnonzero(np.append(frequent, 0)[place] == self.keys) if len(frequent) else place[:0]
         bits = np.zeros(self._words, bool)
         bits[self.places[kept]] = True
-        _, first, n = np.unique(place[kept], return_index=True, return_counts=True)
-        starts, ends = self._starts[kept[first]], self._ends[kept[first]]
+        n = np.bincount(place[kept], minlength=len(frequent))
+        sample = np.zeros(len(frequent), np.int64)
+        sample[place[kept]] = kept
+        sample, n = sample[n > 0], n[n > 0]
+        starts, ends = self._starts[sample], self._ends[sample]
         at = np.append(0, np.cumsum(ends - starts))
         taken = np.arange(at[-1]) + np.repeat(starts - at[:-1], ends - starts)
-        phrases = pa.Array.from_buffers(pa.large_string(), len(first), [
+        phrases = pa.Array.from_buffers(pa.large_string(), len(n), [
             None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(self._data[taken])]).cast(pa.string())
         return np.packbits(bits).tobytes(), pa.StructArray.from_arrays([phrases, pa.array(n)], ["phrase", "n"])
 
 
-def _counted(length: int, below: int | None = None):
-    """The distinct phrases (key, n) of each block; with ``below`` those that
-    occur less often there (block, key)."""
+def _counted(length: int, width: int):
+    """The distinct phrases of each block and their counts there, a row (part,
+    block, keys, n) for each range of ``width`` keys."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, lang, text, frequent in zip(*(batch.column(k) for k in range(4))):
                 found = _Occurrences(lang.as_py(), text.as_py(), frequent.as_py(), length)
                 keys, n = np.unique(found.keys, return_counts=True)
-                if below:
-                    keys = keys[n < below]
-                    yield pa.RecordBatch.from_pydict({
-                        "block": np.full(len(keys), block.as_py()), "key": keys.view(np.int64)})
-                else:
-                    yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
+                part = (keys // np.uint64(width)).astype(np.int64)
+                first = np.flatnonzero(np.diff(part, prepend=-1))
+                at = np.append(first, len(keys))
+                yield pa.RecordBatch.from_pydict({
+                    "part": part[first], "block": np.full(len(first), block.as_py()),
+                    "keys": _runs(keys, at), "n": _runs(n.astype(np.uint32), at)})
 
     return count
 
 
-def _marked(length: int, min_count: int):
-    """Keep the occurrences of frequent phrases: those that are frequent in the
-    block alone, and those of the keys that came back to it."""
+def _runs(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The runs ``values[at[i]:at[i + 1]]`` as binary values."""
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [
+        None, pa.py_buffer((at * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _frequent(min_count: int):
+    """Count the phrases of one range over all blocks, and return to each block
+    (block, back) those of its keys that are frequent."""
+    def select(rows: pa.Table) -> pa.Table:
+        (keys, at), (n, _) = (content(rows[name].combine_chunks()) for name in ("keys", "n"))
+        keys, at = keys.view(np.uint64), at // 8
+        # The keys of each block are in order, which a stable sort makes use of.
+        order = np.argsort(keys, kind="stable")
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        sums = np.add.reduceat(n.view(np.uint32)[order], first, dtype=np.int64)
+        enough = np.zeros(len(keys), bool)
+        enough[order] = np.repeat(sums >= min_count, np.diff(first, append=len(keys)))
+        kept = np.flatnonzero(enough)
+        back = _runs(keys[kept], np.searchsorted(kept, at))
+        return pa.table({"block": rows["block"], "back": back}).filter(pc.greater(pc.binary_length(back), 0))
+
+    return select
+
+
+def _marked(length: int):
+    """Keep the occurrences of the frequent phrases, whose keys came back."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 block, lang, text, frequent, back = (batch.column(k)[i] for k in range(5))
                 found = _Occurrences(lang.as_py(), text.as_py(), frequent.as_py(), length)
-                keys, n = np.unique(found.keys, return_counts=True)
-                back = np.asarray(back.values if back.is_valid else [], np.int64).view(np.uint64)
-                bits, phrases = found.keep(np.union1d(keys[n >= min_count], back))
+                keys = np.frombuffer(b"".join(back.as_py() or []), np.uint64)
+                bits, phrases = found.keep(np.sort(keys))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([block.as_py()]), batch.column(1)[i:i + 1], batch.column(2)[i:i + 1],
                      pa.array([bits], pa.binary()),
@@ -179,18 +215,16 @@ def frequent_phrases(documents: DataFrame, max_words: int = MAX_WORDS,
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "words")
     totals = blocks.groupBy("lang").agg(F.sum("words").alias("n"))
     relation, found = ["block", "lang", "text", "frequent"], []
+    # Hashes are even, so ranges of this width hold a bounded number of keys.
+    width = (1 << 64) // (2 + (blocks.agg(F.sum("words")).first()[0] or 0) // _RANGE_WORDS) + 1
     for length in range(1, max_words + 1):
         blocks = blocks.select(*relation)
-        frequent = stored(blocks.mapInArrow(_counted(length), "key bigint, n bigint").groupBy("key").agg(
-            F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("key"), f"frequent_{length}")
-        # Few groups are frequent, so each task looks its many rows up in a table of
-        # its share of those instead of sorting them.
-        back = (blocks.mapInArrow(_counted(length, min_count), "block bigint, key bigint")
-                .join(frequent.hint("shuffle_hash"), "key", "left_semi")
-                .groupBy("block").agg(F.collect_list("key").alias("back")))
+        back = (blocks.mapInArrow(_counted(length, width), "part bigint, block bigint, keys binary, n binary")
+                .groupBy("part").applyInArrow(_frequent(min_count), "block bigint, back binary")
+                .groupBy("block").agg(F.collect_list("back").alias("back")))
         marked = blocks.join(back, "block", "left").mapInArrow(
-            _marked(length, min_count), "block bigint, lang string, text binary, frequent binary, "
-                                        "phrases array<struct<phrase string, n bigint>>")
+            _marked(length), "block bigint, lang string, text binary, frequent binary, "
+                             "phrases array<struct<phrase string, n bigint>>")
         # The longest phrases are not extended, so their occurrences can go.
         last = length == max_words
         blocks = stored(marked.select("lang", "phrases") if last else marked, f"phrases_{length}")

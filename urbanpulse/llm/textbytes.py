@@ -9,12 +9,15 @@ running sum (:class:`SpanHasher`).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
+# Powers up to this one stay in memory, 8 bytes each.
+_KEPT_POWERS = (1 << 20) + 1
 _WHITESPACE = np.zeros(256, bool)
 _WHITESPACE[[0x20, *range(0x09, 0x0E)]] = True
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -66,13 +69,22 @@ def mix(value: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+@cache
+def _first_powers(base: np.uint64) -> np.ndarray:
+    return _computed_powers(base, _KEPT_POWERS)
+
+
+def _computed_powers(base: np.uint64, n: int) -> np.ndarray:
     steps = np.full(n, base, np.uint64)
     if n:
         steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    return _first_powers(base)[:n] if n <= _KEPT_POWERS else _computed_powers(base, n)
+
+
 class SpanHasher:
     """Hashes of any spans of an array of bytes, or of 64-bit hashes: equal
     contents have equal hashes wherever they stand."""
