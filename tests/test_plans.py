@@ -78,3 +78,8 @@ def test_anomaly_scoring_is_map_only_over_the_readings(spark, small_dir):
 def test_dashboard_overview_reads_each_fact_once(spark, tiny_dir):
     plan = jobs.dashboard_overview(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 6
+
+
+def test_small_groups_of_sensors_take_no_full_sketch(spark, small_dir):
+    text = plan_text(jobs.approx_sensor_count(spark, small_dir))
+    assert "hll_sketch_agg" in text and "approx_count_distinct" not in text

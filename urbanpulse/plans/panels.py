@@ -8,6 +8,8 @@ chain of joins, with partial aggregation on every fact before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -157,13 +159,16 @@ def weather_impact(weather: DataFrame, traffic: DataFrame, air: DataFrame, power
 def approx_sensor_count(iot: DataFrame, city: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct reporting sensors per day, zone and sensor type.
 
-    HyperLogLog++ sketches merge map-side and have a fixed size per group, so
-    neither a very chatty sensor nor a huge group concentrates rows; repeated
-    readings never change a sketch.
+    A group's HyperLogLog sketch takes a few bytes for each of its first sensors
+    and stops growing at the size that ``rsd`` needs, so millions of small groups
+    stay small. Repeated readings are dropped map-side and never change a sketch,
+    and the sketches of a huge group merge map-side.
     """
-    return known_zones(iot, city).groupBy(
-        F.to_date("timestamp").alias("date"), "zone_id", "sensor_type"
-    ).agg(F.approx_count_distinct("sensor_id", rsd).alias("approx_sensors"))
+    registers = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    sensors = known_zones(iot, city).select(
+        F.to_date("timestamp").alias("date"), "zone_id", "sensor_type", "sensor_id").distinct()
+    return sensors.groupBy("date", "zone_id", "sensor_type").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", registers)).alias("approx_sensors"))
 
 
 def zone_risk_profile(city: DataFrame, traffic: DataFrame, air: DataFrame,
