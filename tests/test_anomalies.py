@@ -9,6 +9,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from urbanpulse.operators import isolation_forest
@@ -228,3 +229,23 @@ def test_every_tree_draws_the_smallest_hashes_of_all_rows(spark):
         seen |= set(sample.x)
     # Samples of different trees hardly overlap.
     assert len(seen) > 0.95 * 20 * 256
+
+
+@pytest.mark.parametrize("features", [1, 2])
+def test_cell_tables_give_the_path_lengths_of_the_trees(features):
+    rng = np.random.default_rng(5)
+    trees = [isolation_forest.grow_tree(rng.normal(size=(64, features)).round(1), rng, 6) for _ in range(20)]
+    width = max(len(t[0]) for t in trees)
+    arrays = [np.array([np.pad(t[i], (0, width - len(t[i])), constant_values=-1 if i == 0 else 0) for t in trees])
+              for i in range(5)]
+    forest = isolation_forest.GroupForest(64, 6, *arrays)
+    x = rng.normal(size=(5000, features)).round(1)
+    x[:20, 0] = forest.threshold[:, 0]    # on a threshold
+    x[20], x[21], x[22] = np.nan, np.inf, -np.inf
+    assert np.array_equal(forest.cell_tables.path_lengths(x), forest.path_lengths(x))
+
+
+def test_each_chunk_of_a_fill_is_summarised_before_the_shuffle(spark):
+    plan = forward_fill(_readings(spark, [("s1", _ts(0), 1, "T", 5.0, "Normal", 80.0, "u")]), ["reading"]) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" in plan and plan.count("Window") == 2

@@ -11,8 +11,8 @@ MLlib has no isolation forest, so it is built from Spark primitives:
 * **Broadcast the forest.** Trees are flat arrays (feature, threshold,
   children, leaf path length), at most ``2 * psi - 1`` nodes each, so the
   broadcast is bounded by groups x trees x nodes, independent of the data.
-* **Score with no shuffle.** ``mapInArrow`` walks all trees for a whole
-  Arrow batch at once with numpy, reading only the group and feature
+* **Score with no shuffle.** An Arrow function scores a whole batch at
+  once with numpy, from tables of the trees' cells, reading only the group and feature
   columns; a hot sensor or a huge group costs no
   more per row than any other.
 * **Offset per group.** The anomaly score is the raw score minus the
@@ -29,14 +29,19 @@ import math
 import sys
 import zlib
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from typing import Iterator, Tuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from urbanpulse.session import stored
+
 EULER_GAMMA = 0.5772156649015329
 QUANTILE_ACCURACY = 20000
 
@@ -108,6 +113,65 @@ _TREE_SCHEMA = T.StructType([
 ])
 
 
+class CellTables:
+    """The trees of a forest with one or two features as tables.
+
+    The thresholds of a tree cut the plane into cells, in each of which all rows
+    take the same path. A row's path lengths are looked up by its rank among the
+    forest's thresholds of each feature, which costs a small part of a walk
+    through every tree and gives the same numbers.
+    """
+
+    def __init__(self, forest: GroupForest):
+        trees, width = forest.feature.shape
+        self.edges, self.places = [], []
+        # The thresholds of a node's tree and feature that lie below its own.
+        cut = np.zeros((trees, width), dtype=np.int64)
+        for f in range(2):
+            tree, node = np.nonzero(forest.feature == f)
+            edges, rank = np.unique(forest.threshold[tree, node], return_inverse=True)
+            places = np.zeros((len(edges) + 1, trees), dtype=np.int32)
+            places[rank + 1, tree] = 1
+            places = np.cumsum(places, axis=0, dtype=np.int32)
+            cut[tree, node] = places[rank, tree]
+            self.edges.append(edges)
+            self.places.append(places)
+        tall, wide = (places[-1].astype(np.int64) + 1 for places in self.places)
+        starts = np.concatenate([[0], np.cumsum(tall * wide)])
+        self.places[0] = (self.places[0] * wide + starts[:-1]).astype(np.int32)
+        self.places[1] = self.places[1].astype(np.min_scalar_type(width))
+
+        # The cells of each node, as (first, end) for each feature; children follow
+        # their parent.
+        bounds = np.zeros((trees, width, 2, 2), dtype=np.int64)
+        bounds[:, 0, 0, 1], bounds[:, 0, 1, 1] = tall, wide
+        for node in range(width):
+            tree = np.flatnonzero(forest.feature[:, node] >= 0)
+            f, left = forest.feature[tree, node], forest.left[tree, node]
+            bounds[tree, left] = bounds[tree, left + 1] = bounds[tree, node]
+            bounds[tree, left, f, 1] = bounds[tree, left + 1, f, 0] = cut[tree, node] + 1
+        self.lengths, codes = np.unique(forest.value, return_inverse=True)
+        codes = codes.reshape(trees, width)
+        self.cells = np.zeros(starts[-1], dtype=np.min_scalar_type(len(self.lengths)))
+        for tree in range(trees):
+            table = self.cells[starts[tree]:starts[tree + 1]].reshape(tall[tree], wide[tree])
+            for node in np.flatnonzero(forest.feature[tree] < 0):
+                (top, bottom), (first, end) = bounds[tree, node]
+                table[top:bottom, first:end] = codes[tree, node]
+
+    def path_lengths(self, x: np.ndarray) -> np.ndarray:
+        """As :meth:`GroupForest.path_lengths`."""
+        x = np.where(np.isnan(x), -np.inf, x)    # never above a threshold
+        ranks = [np.searchsorted(edges, x[:, f]) if f < x.shape[1] else np.zeros(len(x), dtype=np.int64)
+                 for f, edges in enumerate(self.edges)]
+        out = np.empty(len(x))
+        for start in range(0, len(x), 2048):
+            part = slice(start, start + 2048)
+            cells = np.add(self.places[0][ranks[0][part]], self.places[1][ranks[1][part]], dtype=np.intp)
+            out[part] = self.lengths[self.cells[cells]].mean(axis=1)
+        return out
+
+
 @dataclass
 class GroupForest:
     psi: int
@@ -118,6 +182,10 @@ class GroupForest:
     right: np.ndarray
     value: np.ndarray
 
+    @cached_property
+    def cell_tables(self) -> CellTables:
+        return CellTables(self)
+
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
         """Mean path length over all trees for each row of ``x``.
 
@@ -145,9 +213,11 @@ class GroupForest:
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:
         """Negated anomaly score of the original paper: -2^(-E[h]/c(psi)),
-        lower is more anomalous. Repeated feature rows (common with rounded
-        sensor values) are walked once."""
+        lower is more anomalous. With more features than cell tables hold, the
+        trees are walked, once for repeated feature rows."""
         norm = float(average_path_length([self.psi])[0]) or 1.0
+        if x.shape[1] <= 2:
+            return -np.power(2.0, -self.cell_tables.path_lengths(x) / norm)
         distinct, back = np.unique(x, axis=0, return_inverse=True)
         scores = -np.power(2.0, -self.path_lengths(distinct) / norm)
         return scores[back.reshape(-1)]
@@ -175,18 +245,25 @@ def tree_samples(df: DataFrame, group_col: str, feature_cols: list[str], key_col
         *[F.col(c).cast("double").alias(c) for c in feature_cols], F.xxhash64(*key_cols, F.lit(seed)).alias("hash"))
 
     def draw(batches):
-        import pyarrow as pa
-
         for batch in batches:
             keys = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
-            limit = np.array([limits[g] for g in batch.column(0).to_pylist()])
+            groups = batch.column(0).dictionary_encode()
+            limit = np.array([limits[g] for g in groups.dictionary.to_pylist()])[groups.indices.to_numpy()]
+            # Nearly all hashes are above every limit, which whole numbers tell.
+            highest = np.uint64(min(int(limit.max(initial=0.0) * 2**64) + 2**11, 2**64 - 1))
+            mixed, high = np.empty_like(keys), np.empty_like(keys)
             drawn, hashes = [], []
             for tree in range(n_trees):
-                mixed = (keys ^ np.uint64(tree + 1)) * np.uint64(0x9E3779B97F4A7C15)
-                mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-                unit = (mixed >> np.uint64(11)) / float(1 << 53)
-                drawn.append(np.flatnonzero(unit < limit))
-                hashes.append(unit[drawn[-1]])
+                np.bitwise_xor(keys, np.uint64(tree + 1), out=mixed)
+                np.multiply(mixed, np.uint64(0x9E3779B97F4A7C15), out=mixed)
+                np.right_shift(mixed, np.uint64(32), out=high)
+                np.bitwise_xor(mixed, high, out=mixed)
+                np.multiply(mixed, np.uint64(0xD6E8FEB86659FD93), out=mixed)
+                near = np.flatnonzero(mixed <= highest)
+                unit = (mixed[near] >> np.uint64(11)) / float(1 << 53)
+                within = unit < limit[near]
+                drawn.append(near[within])
+                hashes.append(unit[within])
             part = batch.take(pa.array(np.concatenate(drawn)))
             trees = np.repeat(np.arange(n_trees, dtype=np.int32), [len(d) for d in drawn])
             yield pa.RecordBatch.from_arrays(
@@ -266,32 +343,28 @@ def _chunks(forests: dict[str, GroupForest], limit: int) -> list[dict[str, Group
 
 def _score_pass(spark: SparkSession, df: DataFrame, forests: dict[str, GroupForest],
                 group_col: str, features: list[str], output: str) -> DataFrame:
-    """Append ``output`` to every Arrow batch of ``df``: only the group and
-    feature columns are read, the other columns pass through untouched."""
+    """``df`` with the raw score of each row as ``output``. Only the group and
+    feature columns are sent to Python."""
     shared = spark.sparkContext.broadcast({g: asdict(f) for g, f in forests.items()})
-    schema = T.StructType(df.schema.fields + [T.StructField(output, T.DoubleType())])
 
-    def score(batches):
-        import pyarrow as pa
+    def score(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         import pyarrow.compute as pc
 
         local = {g: GroupForest(**arrays) for g, arrays in shared.value.items()}
-        for batch in batches:
-            result = np.full(batch.num_rows, np.nan)
-            if batch.num_rows:
-                groups = batch.column(group_col)
-                x = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False)
-                                     for f in features]).astype(float)
+        for groups, *values in batches:
+            result = np.full(len(groups), np.nan)
+            if len(groups):
+                x = np.column_stack([v.to_numpy(zero_copy_only=False) for v in values]).astype(float)
                 for group, forest in local.items():
                     mask = pc.fill_null(pc.equal(groups, group), False).to_numpy(
                         zero_copy_only=False)
                     if mask.any():
                         result[mask] = forest.raw_scores(x[mask])
-            column = pa.array(result, type=pa.float64(), mask=np.isnan(result))
-            yield pa.RecordBatch.from_arrays(list(batch.columns) + [column],
-                                             names=list(batch.schema.names) + [output])
+            yield pa.array(result, type=pa.float64(), mask=np.isnan(result))
 
-    return df.mapInArrow(score, schema=schema)
+    # Marked so that a later filter on the score does not compute it once more.
+    scored = F.arrow_udf(score, T.DoubleType()).asNondeterministic()
+    return df.withColumn(output, scored(group_col, *features))
 
 
 def raw_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
@@ -376,13 +449,13 @@ def score(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
     for every row. Rows of unmodelled groups get a null score and 'No'.
 
     The trees are walked once per row: with ``materialize`` the raw scores
-    are checkpointed, and both the per-group quantiles and the final scores
+    are stored, and both the per-group quantiles and the final scores
     read them back instead of scoring again.
     """
     group_col = model.group_col
     raw = raw_scores(spark, df, model)
     if materialize:
-        raw = raw.checkpoint(eager=True)
+        raw = stored(raw, "anomaly_scores")
     centred = raw.withColumn("_score", F.col("raw_score") - looked_up(
         offsets(raw, group_col, contamination), group_col))
     return centred.withColumn(score_col, F.bround("_score", digits)) \

@@ -35,10 +35,9 @@ def forward_fill(readings: DataFrame, columns: list[str], key: str = "sensor_id"
     for c in columns:
         rows = rows.withColumn(f"_local_{c}", F.last(c, ignorenulls=True).over(within))
 
-    # The chunk's last non-null value is its last row's carried value; the
-    # rows are already clustered by (key, day), so this needs no new shuffle.
-    summary = rows.groupBy(key, chunk).agg(*[
-        F.max_by(F.col(f"_local_{c}"), F.col(order)).alias(f"_last_{c}") for c in columns])
+    # Straight from the readings, so that only one row for each chunk is shuffled.
+    summary = readings.groupBy(key, F.to_date(order).alias(chunk)).agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_last_{c}") for c in columns])
     earlier = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(key, chunk, *[
         F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}")

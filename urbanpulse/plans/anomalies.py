@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from urbanpulse.operators import isolation_forest
 from urbanpulse.operators.telemetry import fill_telemetry
 from urbanpulse.operators.zones import with_zone
+from urbanpulse.session import stored
 
 FEATURES = ["reading_filled", "battery_filled"]
 KEY = ["sensor_id", "timestamp"]
@@ -31,13 +32,12 @@ def score_anomalies(spark: SparkSession, iot: DataFrame, city: DataFrame,
     """Score and flag every reading of a known zone.
 
     The filled features are read several times (type counts, training
-    sample, scoring), so they are checkpointed once to the session's
-    checkpoint folder, which also cuts the lineage of the windows; the raw
-    scores are checkpointed too, so the trees are walked once per reading.
+    sample, scoring), so they are stored once under the shared folder; the raw
+    scores are stored too, so each reading is scored once.
     """
     features = fill_telemetry(iot, city)
     if materialize:
-        features = features.checkpoint(eager=True)
+        features = stored(features, "telemetry_features")
     model = fit_sensor_forests(features, seed=seed, min_rows=min_rows)
     scored = isolation_forest.score(spark, features, model, contamination=contamination,
                                     materialize=materialize)

@@ -27,6 +27,7 @@ from urbanpulse.operators import isolation_forest
 from urbanpulse.operators.telemetry import forward_fill
 from urbanpulse.plans import anomalies
 from urbanpulse.schemas import FEED_SCHEMAS
+from urbanpulse.session import stored
 from urbanpulse.sources.publish import exists
 from urbanpulse.streaming.ingest import committed
 
@@ -116,7 +117,7 @@ def fit_offsets(spark: SparkSession, features: DataFrame,
                 model: isolation_forest.IsolationForestModel,
                 contamination: float = 0.005) -> dict[str, float]:
     """Per-type offsets on the history; one row per type reaches the driver. The
-    raw scores are read several times, so they are checkpointed."""
-    raw = isolation_forest.raw_scores(
-        spark, features.select(model.group_col, *model.feature_cols), model).checkpoint()
+    raw scores are read several times, so they are stored."""
+    raw = stored(isolation_forest.raw_scores(
+        spark, features.select(model.group_col, *model.feature_cols), model), "anomaly_scores")
     return isolation_forest.offsets(raw, model.group_col, contamination)
