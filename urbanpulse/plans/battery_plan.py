@@ -22,10 +22,13 @@ def battery_plan(iot: DataFrame) -> DataFrame:
     rests on one day only. Sensors that never report a level are left out.
     """
     sensor, ordered = Window.partitionBy("sensor_id"), Window.partitionBy("sensor_id").orderBy("date")
-    daily = (iot.select("sensor_id", "timestamp", "battery_level").dropDuplicates(["sensor_id", "timestamp"])
-             .where("sensor_id is not null and timestamp is not null and battery_level is not null")
-             .groupBy("sensor_id", F.to_date("timestamp").alias("date"))
-             .agg(F.avg("battery_level").alias("level")))
+    # In order of time repeats lie side by side. Hardly any reading repeats, so a
+    # hash table of them would hold all that a task scans.
+    before = F.lag("timestamp").over(Window.partitionBy("sensor_id", "date").orderBy("timestamp"))
+    daily = (iot.where("sensor_id is not null and timestamp is not null and battery_level is not null")
+             .select("sensor_id", F.to_date("timestamp").alias("date"), "timestamp", "battery_level")
+             .withColumn("_before", before).where("_before is null or _before <> timestamp")
+             .groupBy("sensor_id", "date").agg(F.avg("battery_level").alias("level")))
     # Rounded, so that a rise of exactly the limit does not hang on its last bits.
     rise = F.round(F.col("level") - F.lag("level").over(ordered), 9)
     days = (daily.withColumn("_change", F.when(rise >= CHANGE_RISE, F.col("date")))
