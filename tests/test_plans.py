@@ -83,3 +83,10 @@ def test_dashboard_overview_reads_each_fact_once(spark, tiny_dir):
 def test_small_groups_of_sensors_take_no_full_sketch(spark, small_dir):
     text = plan_text(jobs.approx_sensor_count(spark, small_dir))
     assert "hll_sketch_agg" in text and "approx_count_distinct" not in text
+
+
+@pytest.mark.parametrize("name, key", [
+    ("battery_plan", "timestamp"), ("congestion_episodes", "traffic_id"), ("incident_traffic_impact", "traffic_id")])
+def test_repeats_are_found_without_a_hash_table_of_all_rows(spark, small_dir, name, key):
+    keys = [line for line in plan_text(getattr(jobs, name)(spark, small_dir)).splitlines() if line.startswith("Keys")]
+    assert keys and not any(f"{key}#" in line for line in keys)
