@@ -248,3 +248,12 @@ def test_incident_board_is_the_same_for_any_order_split_and_restart(spark, odd_d
     board = run()
     assert 0 < first < board.count()
     assert_same_rows(spark_rows(board), duckdb_rows((STREAMING / "stream_incident_board.sql").read_text(), odd_dir))
+
+
+def test_one_exchange_drops_repeats_and_splits_a_busy_date(spark):
+    rows = spark.range(1000).selectExpr("id % 500 id", "date'2025-01-01' + cast(id % 500 < 100 as int) ingest_date")
+    sizes = {r[0]: r[1] for r in rows.groupBy("ingest_date").count().collect()}
+    kept = ingest.one_per_key(rows, ["id"], sizes, share_rows=300)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "HashAggregate" not in plan
+    assert sorted(r.id for r in kept.collect()) == list(range(500))
