@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanpulse.session import spread
+
 CRITICAL_LEVEL = 25.0
 # A battery's daily level rises by this much only when it is changed.
 CHANGE_RISE = 20.0
@@ -25,10 +27,12 @@ def battery_plan(iot: DataFrame) -> DataFrame:
     # In order of time repeats lie side by side. Hardly any reading repeats, so a
     # hash table of them would hold all that a task scans.
     before = F.lag("timestamp").over(Window.partitionBy("sensor_id", "date").orderBy("timestamp"))
-    daily = (iot.where("sensor_id is not null and timestamp is not null and battery_level is not null")
-             .select("sensor_id", F.to_date("timestamp").alias("date"), "timestamp", "battery_level")
-             .withColumn("_before", before).where("_before is null or _before <> timestamp")
+    rows = iot.count()
+    levels = (iot.where("sensor_id is not null and timestamp is not null and battery_level is not null")
+              .select("sensor_id", F.to_date("timestamp").alias("date"), "timestamp", "battery_level"))
+    daily = (spread(levels, rows, "sensor_id", "date").withColumn("_before", before).where("_before is null or _before <> timestamp")
              .groupBy("sensor_id", "date").agg(F.avg("battery_level").alias("level")))
+    daily = spread(daily, rows, "sensor_id")
     # Rounded, so that a rise of exactly the limit does not hang on its last bits.
     rise = F.round(F.col("level") - F.lag("level").over(ordered), 9)
     days = (daily.withColumn("_change", F.when(rise >= CHANGE_RISE, F.col("date")))
