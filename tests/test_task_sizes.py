@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from urbanpulse.plans.battery_plan import battery_plan
+from urbanpulse.streaming import ingest
 
 
 @pytest.fixture
@@ -26,3 +29,13 @@ def test_battery_plan_deals_many_readings_into_more_tasks(spark, one_partition):
     plan = battery_plan(readings)
     assert plan.rdd.getNumPartitions() == 3
     assert plan.where("last_level = 60").count() == 50
+
+
+def test_ingest_deals_busy_dates_into_more_tasks(spark, one_partition):
+    day = dt.date(2025, 1, 1)
+    rows = spark.range(4000).select(
+        (F.col("id") % 2000).alias("id"),
+        F.expr("date_add(date'2025-01-01', cast(id div 4000 as int))").alias("ingest_date"))
+    kept = ingest.one_per_key(rows, ["id"], {day: 4000}, share_rows=500)
+    assert kept.rdd.getNumPartitions() == 16
+    assert kept.count() == kept.distinct().count() == 2000
