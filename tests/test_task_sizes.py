@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from urbanpulse.operators import isolation_forest
 from urbanpulse.plans.battery_plan import battery_plan
 from urbanpulse.streaming import ingest
 
@@ -39,3 +40,18 @@ def test_ingest_deals_busy_dates_into_more_tasks(spark, one_partition):
     kept = ingest.one_per_key(rows, ["id"], {day: 4000}, share_rows=500)
     assert kept.rdd.getNumPartitions() == 16
     assert kept.count() == kept.distinct().count() == 2000
+
+
+@pytest.mark.parametrize("contamination", [0.0, 0.005, 0.31, 1.0])
+def test_offsets_are_exact_quantiles(spark, contamination):
+    # Scores far apart, in one bin, repeated, and a group of one row.
+    groups = {"far": [-0.9, -0.1, -0.5], "near": [-0.5 + i * 1e-9 for i in range(300)],
+              "same": [-0.4] * 7 + [-0.3], "one": [-0.7]}
+    rows = [(g, x) for g, values in groups.items() for x in values] + [("far", None), (None, -0.2)]
+    found = isolation_forest.offsets(spark.createDataFrame(rows, "kind string, raw_score double"), "kind",
+                                     contamination)
+    assert set(found) == set(groups)
+    for group, values in groups.items():
+        values, place = sorted(values), (len(values) - 1) * contamination
+        low, high = values[int(place)], values[min(int(place) + (place > int(place)), len(values) - 1)]
+        assert found[group] == pytest.approx(low + (high - low) * (place - int(place)), abs=1e-15)

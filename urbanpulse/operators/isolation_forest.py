@@ -16,8 +16,8 @@ MLlib has no isolation forest, so it is built from Spark primitives:
   columns; a hot sensor or a huge group costs no
   more per row than any other.
 * **Offset per group.** The anomaly score is the raw score minus the
-  group's exact ``contamination`` quantile of raw scores. A mergeable
-  sketch brackets it, and only the scores in the bracket are ranked.
+  group's exact ``contamination`` quantile of raw scores. Counts by bin
+  bracket it, and only the scores in the bracket are ranked.
 
 Everything is deterministic (hash sampling, key-sorted samples, seeded
 generators), so recomputing a lost partition gives the same scores.
@@ -43,7 +43,8 @@ from pyspark.sql import types as T
 from urbanpulse.session import stored
 
 EULER_GAMMA = 0.5772156649015329
-QUANTILE_ACCURACY = 20000
+# Bins in which scores between -1 and 0 are counted to find a quantile.
+QUANTILE_BINS = 4096
 
 # The tree-growing and scoring functions run inside Python workers; shipping
 # this module's code with them (instead of by import) lets executors run it
@@ -407,36 +408,33 @@ def offsets(raw: DataFrame, group_col: str, contamination: float = 0.005,
     """Each group's exact ``contamination`` quantile of the raw scores in
     ``raw``, interpolated between neighbouring ranks.
 
-    An approximate percentile on either side brackets the quantile; only the
-    distinct scores in the bracket are ranked."""
+    Counts by narrow bins of the score tell where the two ranks lie; only the
+    distinct scores of those bins are ranked."""
     raw = raw.where(F.col(raw_col).isNotNull() & F.col(group_col).isNotNull()).select(
-        F.col(group_col).alias("group"), F.col(raw_col).alias("raw"))
-    margin = 2.0 / QUANTILE_ACCURACY
-    sides = [F.percentile_approx("raw", min(max(contamination + m, 0.0), 1.0), QUANTILE_ACCURACY)
-             for m in (-margin, margin)]
-    brackets = {r["group"]: r for r in raw.groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"), sides[0].alias("low"), sides[1].alias("high")).collect()}
-    low, high = (looked_up({g: r[side] for g, r in brackets.items()}, "group")
-                 for side in ("low", "high"))
-    below = {r["group"]: r["n"] for r in raw.where(F.col("raw") < low).groupBy("group")
-             .agg(F.count(F.lit(1)).alias("n")).collect()}
-    before = F.coalesce(looked_up({g: float(n) for g, n in below.items()}, "group"), F.lit(0.0))
-    rank = looked_up({g: float(math.floor((r["n"] - 1) * contamination))
-                      for g, r in brackets.items()}, "group")
-    upto = F.sum("n").over(Window.partitionBy("group").orderBy("raw")) + before
-    inside = (raw.where(F.col("raw").between(low, high)).groupBy("group", "raw")
-              .agg(F.count(F.lit(1)).alias("n")).withColumn("upto", upto))
-    at_rank = {r["group"]: r for r in inside.where(F.col("upto") > rank).groupBy("group")
-               .agg(F.min(F.struct("raw", "upto")).alias("first"))
-               .select("group", "first.*").collect()}
-    value = looked_up({g: r["raw"] for g, r in at_rank.items()}, "group")
-    following = {r["group"]: r["raw"] for r in raw.where(F.col("raw") > value).groupBy("group")
-                 .agg(F.min("raw").alias("raw")).collect()}
+        F.col(group_col).alias("group"), F.col(raw_col).alias("raw"),
+        F.floor(F.col(raw_col) * QUANTILE_BINS).alias("bin"))
+    group = Window.partitionBy("group")
+    place = (F.col("total") - 1) * F.lit(contamination)
+    counted = raw.groupBy("group", "bin").agg(F.count(F.lit(1)).alias("n")).select(
+        "group", "bin", F.sum("n").over(group).alias("total"),
+        F.sum("n").over(group.orderBy("bin")).alias("upto"), "n")
+    held = {r["group"]: r for r in counted.where(
+        (F.col("upto") > F.floor(place)) & (F.col("upto") - F.col("n") <= F.ceil(place)))
+        .groupBy("group").agg(F.min("bin").alias("low"), F.max("bin").alias("high"), F.max("total").alias("n"),
+                              F.min(F.col("upto") - F.col("n")).alias("before")).collect()}
+    low, high, before, total = (looked_up({g: float(r[c]) for g, r in held.items()}, "group")
+                                for c in ("low", "high", "before", "n"))
+    place = (total - 1) * F.lit(contamination)
+    upto = F.sum("n").over(group.orderBy("raw")) + before
+    inside = (raw.where(F.col("bin").between(low, high)).groupBy("group", "raw")
+              .agg(F.count(F.lit(1)).alias("n")).select("group", "raw", upto.alias("upto"), place.alias("place")))
+    at_rank = inside.groupBy("group").agg(*[
+        F.min(F.when(F.col("upto") > rank("place"), F.col("raw"))).alias(name)
+        for name, rank in (("value", F.floor), ("above", F.ceil))]).collect()
     out = {}
-    for group, row in at_rank.items():
-        place = (brackets[group]["n"] - 1) * contamination
-        above = row["raw"] if row["upto"] > math.ceil(place) else following.get(group, row["raw"])
-        out[group] = row["raw"] + (above - row["raw"]) * (place - math.floor(place))
+    for row in at_rank:
+        part = (held[row["group"]]["n"] - 1) * contamination
+        out[row["group"]] = row["value"] + (row["above"] - row["value"]) * (part - math.floor(part))
     return out
 
 

@@ -35,7 +35,7 @@ def score_anomalies(spark: SparkSession, iot: DataFrame, city: DataFrame,
     sample, scoring), so they are stored once under the shared folder; the raw
     scores are stored too, so each reading is scored once.
     """
-    features = fill_telemetry(iot, city)
+    features = fill_telemetry(iot, city).drop("status")
     if materialize:
         features = stored(features, "telemetry_features")
     model = fit_sensor_forests(features, seed=seed, min_rows=min_rows)
