@@ -249,3 +249,40 @@ def test_each_chunk_of_a_fill_is_summarised_before_the_shuffle(spark):
     plan = forward_fill(_readings(spark, [("s1", _ts(0), 1, "T", 5.0, "Normal", 80.0, "u")]), ["reading"]) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "partial_max_by" in plan and plan.count("Window") == 2
+
+
+def test_only_low_scores_are_stored_to_find_the_flagged_readings(spark, monkeypatch):
+    df, city = _planted(spark)
+    kept = {}
+
+    def stored(rows, job):
+        kept[job] = rows.count()
+        return rows.localCheckpoint()
+
+    for module in (anomalies, isolation_forest):
+        monkeypatch.setattr(module, "stored", stored)
+    scored = anomalies.score_anomalies(spark, df, city, materialize=False).where("is_anomaly = 'Yes'")
+    found = anomalies.flagged_readings(spark, df, city)
+    assert sorted(found.collect()) == sorted(scored.collect())
+    assert kept["telemetry_gaps"] == 0
+    # The readings of the constant type share one score; few of the others are low.
+    assert 300 <= kept["lowest_scores"] <= 300 + 0.05 * 2000
+
+
+def test_groups_with_too_few_low_scores_are_scored_again(spark, monkeypatch):
+    df, _ = _planted(spark)
+    features = df.withColumnRenamed("reading", "reading_filled").withColumnRenamed("battery_level", "battery_filled")
+    model = anomalies.fit_sensor_forests(features)
+    monkeypatch.setattr(isolation_forest, "stored", lambda rows, job: rows.localCheckpoint())
+    expected = isolation_forest.offsets(isolation_forest.raw_scores(spark, features, model), "sensor_type")
+    monkeypatch.setattr(isolation_forest.IsolationForestModel, "likely_low", lambda *_: -0.9)
+    low, found = isolation_forest.lowest_scores(spark, features, model)
+    assert found == expected and low.count() == 2300
+
+
+def test_readings_without_gaps_are_not_shuffled_whole(spark):
+    rows = _readings(spark, [("s1", _ts(i), 1, "T", None if i % 3 else 5.0, "Normal", 80.0, "u") for i in range(9)])
+    kept = []
+    filled = forward_fill(rows, ["reading", "battery_level"], keep=lambda gaps: kept.append(gaps) or gaps)
+    assert kept[0].count() == 6 and filled.count() == 9
+    assert filled.where("unit = 'u' and reading_filled = 5.0").count() == 9

@@ -18,6 +18,10 @@ MLlib has no isolation forest, so it is built from Spark primitives:
 * **Offset per group.** The anomaly score is the raw score minus the
   group's exact ``contamination`` quantile of raw scores. Counts by bin
   bracket it, and only the scores in the bracket are ranked.
+* **Keep only what can be flagged.** Where just the flagged rows are wanted,
+  the scores of the trees' samples tell roughly where the quantile lies. Every
+  row is scored, but only those near or below it are stored, and the exact
+  quantile is found among them.
 
 Everything is deterministic (hash sampling, key-sorted samples, seeded
 generators), so recomputing a lost partition gives the same scores.
@@ -28,7 +32,7 @@ from __future__ import annotations
 import math
 import sys
 import zlib
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Iterator, Tuple
 
@@ -111,6 +115,7 @@ _TREE_SCHEMA = T.StructType([
     T.StructField("left", T.ArrayType(T.IntegerType())),
     T.StructField("right", T.ArrayType(T.IntegerType())),
     T.StructField("value", T.ArrayType(T.DoubleType())),
+    T.StructField("sample", T.ArrayType(T.DoubleType())),
 ])
 
 
@@ -229,6 +234,19 @@ class IsolationForestModel:
     group_col: str
     feature_cols: list[str]
     forests: dict[str, GroupForest]
+    # The rows that each group's trees were grown from.
+    samples: dict[str, np.ndarray] = field(default_factory=dict)
+    # How many rows each group had.
+    sizes: dict[str, int] = field(default_factory=dict)
+
+    def likely_low(self, group: str, share: float) -> float:
+        """A raw score that most likely more than ``share`` of the group's rows do
+        not exceed, and not many more."""
+        sample = self.samples.get(group)
+        if sample is None:
+            return math.inf
+        margin = 6.0 * math.sqrt(share / len(sample)) + 10.0 / len(sample)
+        return float(np.quantile(self.forests[group].raw_scores(sample), min(share + margin, 1.0), method="higher"))
 
 
 def _sample_limit(n: int, psi: int) -> float:
@@ -237,42 +255,51 @@ def _sample_limit(n: int, psi: int) -> float:
     return min(1.0, (psi + 10.0 * math.sqrt(psi) + 100.0) / n)
 
 
+def _draws(keys: np.ndarray, limit: np.ndarray, n_trees: int) -> Iterator[Tuple[np.ndarray, np.ndarray]]:
+    """For each tree, which rows' hashes lie within their limit, and these hashes."""
+    # Nearly all hashes are above every limit, which whole numbers tell.
+    highest = np.uint64(min(int(limit.max(initial=0.0) * 2**64) + 2**11, 2**64 - 1))
+    mixed, high = np.empty_like(keys), np.empty_like(keys)
+    for tree in range(n_trees):
+        np.bitwise_xor(keys, np.uint64(tree + 1), out=mixed)
+        np.multiply(mixed, np.uint64(0x9E3779B97F4A7C15), out=mixed)
+        np.right_shift(mixed, np.uint64(32), out=high)
+        np.bitwise_xor(mixed, high, out=mixed)
+        np.multiply(mixed, np.uint64(0xD6E8FEB86659FD93), out=mixed)
+        near = np.flatnonzero(mixed <= highest)
+        unit = (mixed[near] >> np.uint64(11)) / float(1 << 53)
+        within = unit < limit[near]
+        yield near[within], unit[within]
+
+
 def tree_samples(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[str],
                  limits: dict[str, float], n_trees: int, seed: int) -> DataFrame:
     """Candidates (group, tree, hash, features) of each tree's sample: the rows
     of ``df`` whose hash for the tree is within the group's limit."""
     rows = df.where(F.col(group_col).isin(list(limits))).select(
         F.col(group_col).cast("string").alias("group"),
-        *[F.col(c).cast("double").alias(c) for c in feature_cols], F.xxhash64(*key_cols, F.lit(seed)).alias("hash"))
+        *[F.col(c).cast("double").alias(c) for c in feature_cols],
+        looked_up(limits, group_col).alias("limit"), F.xxhash64(*key_cols, F.lit(seed)).alias("hash"))
 
-    def draw(batches):
+    def drawn(hashes: pa.Array, limit: pa.Array) -> pa.Array:
+        found = np.zeros(len(hashes), dtype=bool)
+        for near, _ in _draws(hashes.to_numpy().view(np.uint64), limit.to_numpy(), n_trees):
+            found[near] = True
+        return pa.array(found)
+
+    def deal(batches):
         for batch in batches:
-            keys = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
-            groups = batch.column(0).dictionary_encode()
-            limit = np.array([limits[g] for g in groups.dictionary.to_pylist()])[groups.indices.to_numpy()]
-            # Nearly all hashes are above every limit, which whole numbers tell.
-            highest = np.uint64(min(int(limit.max(initial=0.0) * 2**64) + 2**11, 2**64 - 1))
-            mixed, high = np.empty_like(keys), np.empty_like(keys)
-            drawn, hashes = [], []
-            for tree in range(n_trees):
-                np.bitwise_xor(keys, np.uint64(tree + 1), out=mixed)
-                np.multiply(mixed, np.uint64(0x9E3779B97F4A7C15), out=mixed)
-                np.right_shift(mixed, np.uint64(32), out=high)
-                np.bitwise_xor(mixed, high, out=mixed)
-                np.multiply(mixed, np.uint64(0xD6E8FEB86659FD93), out=mixed)
-                near = np.flatnonzero(mixed <= highest)
-                unit = (mixed[near] >> np.uint64(11)) / float(1 << 53)
-                within = unit < limit[near]
-                drawn.append(near[within])
-                hashes.append(unit[within])
-            part = batch.take(pa.array(np.concatenate(drawn)))
-            trees = np.repeat(np.arange(n_trees, dtype=np.int32), [len(d) for d in drawn])
+            limit, keys = (c.to_numpy() for c in batch.columns[-2:])
+            near, hashes = zip(*_draws(keys.view(np.uint64), limit, n_trees))
+            part = batch.take(pa.array(np.concatenate(near)))
+            trees = np.repeat(np.arange(n_trees, dtype=np.int32), [len(n) for n in near])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(trees), pa.array(np.concatenate(hashes)), *part.columns[1:-1]],
+                [part.column(0), pa.array(trees), pa.array(np.concatenate(hashes)), *part.columns[1:-2]],
                 names=["group", "tree", "hash", *feature_cols])
 
     schema = ["group string", "tree int", "hash double", *[f"`{c}` double" for c in feature_cols]]
-    return rows.mapInArrow(draw, ", ".join(schema))
+    # Most rows are in no sample: only their hashes are sent to Python.
+    return rows.where(F.arrow_udf(drawn, T.BooleanType())("hash", "limit")).mapInArrow(deal, ", ".join(schema))
 
 
 def fit(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[str],
@@ -297,10 +324,10 @@ def fit(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[s
         depth = int(math.ceil(math.log2(max(len(x), 2))))
         rng = np.random.default_rng([seed, zlib.crc32(group.encode("utf-8")), tree])
         arrays = [a.tolist() for a in grow_tree(x, rng, depth)]
-        return pd.DataFrame([(group, tree, len(x), *arrays)], columns=[f.name for f in _TREE_SCHEMA.fields])
+        return pd.DataFrame([(group, tree, len(x), *arrays, x.ravel().tolist())], columns=[f.name for f in _TREE_SCHEMA.fields])
 
     trees = sample.groupBy("group", "tree").applyInPandas(grow, schema=_TREE_SCHEMA).collect()
-    forests = {}
+    forests, samples = {}, {}
     for group in {t["group"] for t in trees}:
         rows = sorted((t for t in trees if t["group"] == group), key=lambda t: t["tree"])
         width = max(len(t["feature"]) for t in rows)
@@ -315,7 +342,8 @@ def fit(df: DataFrame, group_col: str, feature_cols: list[str], key_cols: list[s
             feature=pad("feature", -1, np.int32), threshold=pad("threshold", 0.0, float),
             left=pad("left", 0, np.int64), right=pad("right", 0, np.int64),
             value=pad("value", 0.0, float))
-    return IsolationForestModel(group_col, feature_cols, forests)
+        samples[group] = np.concatenate([t["sample"] for t in rows]).reshape(-1, len(feature_cols))
+    return IsolationForestModel(group_col, feature_cols, forests, samples, modelled)
 
 
 # Largest set of trees broadcast at once. Forests beyond it (very many
@@ -404,9 +432,10 @@ def looked_up(values: dict[str, float], group_col: str) -> Column:
 
 
 def offsets(raw: DataFrame, group_col: str, contamination: float = 0.005,
-            raw_col: str = "raw_score") -> dict[str, float]:
+            raw_col: str = "raw_score", totals: dict[str, int] | None = None) -> dict[str, float]:
     """Each group's exact ``contamination`` quantile of the raw scores in
-    ``raw``, interpolated between neighbouring ranks.
+    ``raw``, interpolated between neighbouring ranks. With ``totals``, the rows of
+    each group, ``raw`` need only hold the lowest scores, up to those ranks.
 
     Counts by narrow bins of the score tell where the two ranks lie; only the
     distinct scores of those bins are ranked."""
@@ -416,7 +445,7 @@ def offsets(raw: DataFrame, group_col: str, contamination: float = 0.005,
     group = Window.partitionBy("group")
     place = (F.col("total") - 1) * F.lit(contamination)
     counted = raw.groupBy("group", "bin").agg(F.count(F.lit(1)).alias("n")).select(
-        "group", "bin", F.sum("n").over(group).alias("total"),
+        "group", "bin", (F.sum("n").over(group) if totals is None else looked_up(totals, "group")).alias("total"),
         F.sum("n").over(group.orderBy("bin")).alias("upto"), "n")
     held = {r["group"]: r for r in counted.where(
         (F.col("upto") > F.floor(place)) & (F.col("upto") - F.col("n") <= F.ceil(place)))
@@ -438,6 +467,45 @@ def offsets(raw: DataFrame, group_col: str, contamination: float = 0.005,
     return out
 
 
+def lowest_scores(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
+                  contamination: float = 0.005) -> tuple[DataFrame, dict[str, float]]:
+    """The rows of ``df`` with the lowest raw scores of their group, at least all
+    below its ``contamination`` quantile, and these quantiles. ``df`` has the rows
+    that ``model`` was fitted on. Every row is scored, once; those far above the
+    quantile are not stored."""
+    group_col, totals = model.group_col, model.sizes
+
+    def up_to(limits: dict[str, float], rows: DataFrame) -> DataFrame:
+        return stored(raw_scores(spark, rows, model).where(
+            F.col("raw_score") <= looked_up(limits, group_col)), "lowest_scores")
+
+    low = up_to({g: model.likely_low(g, contamination) for g in totals}, df)
+    held = {r[0]: r[1] for r in low.groupBy(group_col).count().collect()}
+    # Groups of which too little was kept are scored again and kept whole.
+    short = [g for g, n in totals.items() if held.get(g, 0) <= math.ceil((n - 1) * contamination)]
+    if short:
+        again = F.col(group_col).isin(short)
+        low = low.where(~again).unionByName(up_to({g: math.inf for g in short}, df.where(again)))
+    return low, offsets(low, group_col, contamination, totals=totals)
+
+
+def flagged(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
+            contamination: float = 0.005, score_col: str = "anomaly_score",
+            flag_col: str = "is_anomaly", digits: int = 4) -> DataFrame:
+    """The rows that :func:`score` flags, with the same columns. ``df`` has the rows
+    that ``model`` was fitted on."""
+    low, limits = lowest_scores(spark, df, model, contamination)
+    return _flag(low, limits, model.group_col, score_col, flag_col, digits).where(F.col(flag_col) == "Yes")
+
+
+def _flag(raw: DataFrame, limits: dict[str, float], group_col: str, score_col: str, flag_col: str,
+          digits: int) -> DataFrame:
+    centred = raw.withColumn("_score", F.col("raw_score") - looked_up(limits, group_col))
+    return centred.withColumn(score_col, F.bround("_score", digits)) \
+        .withColumn(flag_col, F.when(F.col("_score") < 0, "Yes").otherwise("No")) \
+        .drop("raw_score", "_score")
+
+
 def score(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
           contamination: float = 0.005, score_col: str = "anomaly_score",
           flag_col: str = "is_anomaly", digits: int = 4,
@@ -454,8 +522,4 @@ def score(spark: SparkSession, df: DataFrame, model: IsolationForestModel,
     raw = raw_scores(spark, df, model)
     if materialize:
         raw = stored(raw, "anomaly_scores")
-    centred = raw.withColumn("_score", F.col("raw_score") - looked_up(
-        offsets(raw, group_col, contamination), group_col))
-    return centred.withColumn(score_col, F.bround("_score", digits)) \
-        .withColumn(flag_col, F.when(F.col("_score") < 0, "Yes").otherwise("No")) \
-        .drop("raw_score", "_score")
+    return _flag(raw, offsets(raw, group_col, contamination), group_col, score_col, flag_col, digits)

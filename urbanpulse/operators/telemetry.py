@@ -4,33 +4,46 @@ A forward fill is a scan over each sensor's readings in time order. Run as a
 single window per sensor, one very chatty sensor would land whole in one
 task. Instead each sensor's timeline is cut into day chunks:
 
-1. inside a (sensor, day) chunk, a window carries the last non-null value
+1. a reading without gaps is its own result and never shuffled whole; only its
+   values are, for the gaps that follow it;
+2. inside a (sensor, day) chunk, a window carries the last non-null value
    forward;
-2. each chunk is summarised by its last non-null value (an aggregate that
+3. each chunk is summarised by its last non-null value (an aggregate that
    combines map-side), and a window over the per-sensor day summaries (one
    row per day, whatever the sensor's volume) carries the latest earlier
    value into each chunk;
-3. a value is the reading itself, else the chunk's carried value, else the
-   value carried in from earlier days, else 0.
+4. a gap gets its chunk's carried value, else the value carried in from
+   earlier days, else 0.
 
 The largest task therefore holds one sensor-day, not one sensor-history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def forward_fill(readings: DataFrame, columns: list[str], key: str = "sensor_id",
                  order: str = "timestamp", default: float = 0.0,
-                 suffix: str = "_filled") -> DataFrame:
+                 suffix: str = "_filled", keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``<column><suffix>`` for each column: the value, else the latest
     earlier non-null value of the same ``key`` in ``order``, else
-    ``default``. Rows tied on (key, order) must be identical."""
+    ``default``. Rows tied on (key, order) must be identical.
+
+    ``keep`` may store the filled rows that had gaps, so that reading the result
+    several times does not fill them anew."""
     chunk = "_fill_day"
-    rows = readings.withColumn(chunk, F.to_date(order))
-    within = Window.partitionBy(key, chunk).orderBy(order).rowsBetween(
+    gap = reduce(or_, [F.col(c).isNull() for c in columns])
+    # Of rows without gaps, only the values are shuffled.
+    rows = readings.select(key, order, *columns, F.to_date(order).alias(chunk), gap.alias("_gap"), *[
+        F.when(gap, F.col(c)).alias(c) for c in readings.columns if c not in (key, order, *columns)])
+    # By day first: whole numbers sort faster than names that begin alike.
+    within = Window.partitionBy(chunk, key).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     for c in columns:
         rows = rows.withColumn(f"_local_{c}", F.last(c, ignorenulls=True).over(within))
@@ -43,13 +56,12 @@ def forward_fill(readings: DataFrame, columns: list[str], key: str = "sensor_id"
         F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}")
         for c in columns])
 
-    filled = rows.join(carry, [key, chunk], "left")
-    for c in columns:
-        filled = filled.withColumn(
-            f"{c}{suffix}",
-            F.coalesce(F.col(c), F.col(f"_local_{c}"), F.col(f"_carry_{c}"), F.lit(default)))
-    return filled.drop(chunk, *[f"_local_{c}" for c in columns],
-                       *[f"_carry_{c}" for c in columns])
+    filled = rows.where("_gap").join(carry, [chunk, key], "left").select(*readings.columns, *[
+        F.coalesce(F.col(c), F.col(f"_local_{c}"), F.col(f"_carry_{c}"), F.lit(default)).alias(f"{c}{suffix}")
+        for c in columns])
+    whole = readings.where(~gap).select("*", *[
+        F.coalesce(F.col(c), F.lit(default)).alias(f"{c}{suffix}") for c in columns])
+    return whole.unionByName(keep(filled) if keep else filled)
 
 
 def previous_time(readings: DataFrame, key: str = "sensor_id", order: str = "timestamp",
@@ -69,13 +81,14 @@ def previous_time(readings: DataFrame, key: str = "sensor_id", order: str = "tim
         output, F.coalesce(F.col("_lag"), F.col("_carry"))).drop(chunk, "_lag", "_carry")
 
 
-def fill_telemetry(iot: DataFrame, city: DataFrame) -> DataFrame:
+def fill_telemetry(iot: DataFrame, city: DataFrame,
+                   keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Model features for anomaly scoring: reading and battery level filled
     forward per sensor in time order (0 before a sensor's first value).
     Readings of unknown zones are left out; raw values are kept beside the
-    filled ones."""
+    filled ones. ``keep`` is that of :func:`forward_fill`."""
     rows = iot.join(city.select("zone_id"), "zone_id", "left_semi")
-    filled = forward_fill(rows, ["reading", "battery_level"])
+    filled = forward_fill(rows, ["reading", "battery_level"], keep=keep)
     return filled.select(
         "sensor_id", "timestamp", "zone_id", "sensor_type", "reading", "battery_level",
         "status", "unit",

@@ -14,6 +14,8 @@ from urbanpulse.session import stored
 
 FEATURES = ["reading_filled", "battery_filled"]
 KEY = ["sensor_id", "timestamp"]
+SCORED_COLUMNS = ["sensor_id", "timestamp", "zone_id", "sensor_type", "reading", "battery_level", "unit",
+                  "reading_filled", "battery_filled", "anomaly_score", "is_anomaly"]
 LOG_COLUMNS = ["sensor_id", "timestamp", "zone_id", "zone", "sensor_type", "reading", "unit",
                "battery_level", "anomaly_score", "is_anomaly"]
 
@@ -26,24 +28,32 @@ def fit_sensor_forests(features: DataFrame, n_trees: int = 100, max_samples: int
                                 max_samples=max_samples, seed=seed, min_rows=min_rows)
 
 
+def _features(iot: DataFrame, city: DataFrame, materialize: bool = True) -> DataFrame:
+    """The readings of known zones with their filled values. They are read several
+    times (type counts, training sample, scoring), so the filled gaps are stored."""
+    keep = (lambda gaps: stored(gaps, "telemetry_gaps")) if materialize else None
+    return fill_telemetry(iot, city, keep=keep).drop("status")
+
+
 def score_anomalies(spark: SparkSession, iot: DataFrame, city: DataFrame,
                     contamination: float = 0.005, min_rows: int = 10, seed: int = 42,
                     materialize: bool = True) -> DataFrame:
-    """Score and flag every reading of a known zone.
-
-    The filled features are read several times (type counts, training
-    sample, scoring), so they are stored once under the shared folder; the raw
-    scores are stored too, so each reading is scored once.
-    """
-    features = fill_telemetry(iot, city).drop("status")
-    if materialize:
-        features = stored(features, "telemetry_features")
+    """Score and flag every reading of a known zone. The raw scores are stored, so
+    each reading is scored once."""
+    features = _features(iot, city, materialize)
     model = fit_sensor_forests(features, seed=seed, min_rows=min_rows)
     scored = isolation_forest.score(spark, features, model, contamination=contamination,
                                     materialize=materialize)
-    return scored.select(
-        "sensor_id", "timestamp", "zone_id", "sensor_type", "reading", "battery_level", "unit",
-        "reading_filled", "battery_filled", "anomaly_score", "is_anomaly")
+    return scored.select(*SCORED_COLUMNS)
+
+
+def flagged_readings(spark: SparkSession, iot: DataFrame, city: DataFrame,
+                     contamination: float = 0.005, min_rows: int = 10, seed: int = 42) -> DataFrame:
+    """The readings that :func:`score_anomalies` flags. Every reading is scored, but
+    only those with low scores are stored."""
+    features = _features(iot, city)
+    model = fit_sensor_forests(features, seed=seed, min_rows=min_rows)
+    return isolation_forest.flagged(spark, features, model, contamination=contamination).select(*SCORED_COLUMNS)
 
 
 def anomaly_log(scored: DataFrame, city: DataFrame) -> DataFrame:
