@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +26,6 @@ from urbanpulse.operators import isolation_forest
 from urbanpulse.operators.telemetry import forward_fill
 from urbanpulse.plans import anomalies
 from urbanpulse.schemas import FEED_SCHEMAS
-from urbanpulse.session import stored
 from urbanpulse.sources.publish import exists
 from urbanpulse.streaming.ingest import committed
 
@@ -40,14 +38,16 @@ KNOWN = "sensor_id string, timestamp timestamp_ntz, reading double, battery_leve
 def last_known(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Each sensor's last value of either kind on each of its newest days, and
     the one before those, as readings that hold nothing else."""
-    values = readings.select("sensor_id", "timestamp", F.to_date("timestamp").alias("day"), *GAPS).unpivot(
-        ["sensor_id", "timestamp", "day"], GAPS, "kind", "value").where("value is not null")
-    last = F.max(F.struct("timestamp", "value")).alias("last")
-    daily = values.groupBy("sensor_id", "kind", "day").agg(last)
+    day = F.to_date("timestamp").alias("day")
+    # One row for each day before the kinds are told apart, as there are many readings a day.
+    daily = readings.groupBy("sensor_id", day).agg(*[
+        F.struct(F.max(at).alias("timestamp"), F.max_by(c, at).alias("value")).alias(c)
+        for c in GAPS for at in [F.when(F.col(c).isNotNull(), F.col("timestamp"))]]).unpivot(
+        ["sensor_id", "day"], GAPS, "kind", "last").where("last.value is not null")
     newest = F.max("day").over(Window.partitionBy("sensor_id", "kind"))
-    recent = daily.select("sensor_id", "kind", "last.*", F.when(
+    recent = daily.select("sensor_id", "kind", "last", F.when(
         F.col("day") > F.date_sub(newest, late_days), F.col("day")).alias("day"))
-    kept = recent.groupBy("sensor_id", "kind", "day").agg(last)
+    kept = recent.groupBy("sensor_id", "kind", "day").agg(F.max("last").alias("last"))
     return kept.select("sensor_id", "last.timestamp", *[
         F.when(F.col("kind") == c, F.col("last.value")).alias(c) for c in GAPS])
 
@@ -55,9 +55,8 @@ def last_known(readings: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
 def fill_batch(readings: DataFrame, known: DataFrame) -> DataFrame:
     """``readings`` with reading_filled and battery_filled: the value, else the
     sensor's last one in them or in ``known``, else 0."""
-    involved = known.join(readings.select("sensor_id").distinct(), "sensor_id", "left_semi")
     rows = readings.withColumn("_new", F.lit(True)).unionByName(
-        involved.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+        known.withColumn("_new", F.lit(False)), allowMissingColumns=True)
     return forward_fill(rows, GAPS).where("_new").drop("_new").withColumnRenamed(
         "battery_level_filled", "battery_filled")
 
@@ -70,21 +69,19 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, city: Data
     part, memory = (os.path.join(root, name, f"batch_id={batch_id}") for name in ("log", "known"))
     before = os.path.join(root, "known", f"batch_id={batch_id - 1}")
     known = spark.read.schema(KNOWN).parquet(before) if exists(spark, before) else spark.createDataFrame([], KNOWN)
-    rows = batch.join(city.select("zone_id", "zone"), "zone_id").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if not committed(spark, part):
-            raw = isolation_forest.raw_scores(spark, fill_batch(rows, known), model)
-            centred = raw.withColumn("_score", F.col("raw_score") - isolation_forest.looked_up(
-                offsets, "sensor_type"))
-            centred.where(F.col("_score") < 0).select(
-                *[c for c in anomalies.LOG_COLUMNS if c not in ("anomaly_score", "is_anomaly")],
-                F.bround("_score", 4).alias("anomaly_score"), F.lit("Yes").alias("is_anomaly")
-            ).select(*anomalies.LOG_COLUMNS).write.mode("append").parquet(part)
-        if not committed(spark, memory):
-            last_known(rows.select("sensor_id", "timestamp", *GAPS).unionByName(known)) \
-                .write.mode("append").parquet(memory)
-    finally:
-        rows.unpersist()
+    # Read anew by each step: that costs less than to cache a large batch.
+    rows = batch.join(city.select("zone_id", "zone"), "zone_id")
+    if not committed(spark, part):
+        raw = isolation_forest.raw_scores(spark, fill_batch(rows, known), model)
+        centred = raw.withColumn("_score", F.col("raw_score") - isolation_forest.looked_up(
+            offsets, "sensor_type"))
+        centred.where(F.col("_score") < 0).select(
+            *[c for c in anomalies.LOG_COLUMNS if c not in ("anomaly_score", "is_anomaly")],
+            F.bround("_score", 4).alias("anomaly_score"), F.lit("Yes").alias("is_anomaly")
+        ).select(*anomalies.LOG_COLUMNS).write.mode("append").parquet(part)
+    if not committed(spark, memory):
+        last_known(rows.select("sensor_id", "timestamp", *GAPS).unionByName(known)) \
+            .write.mode("append").parquet(memory)
 
 
 def start_live_scoring(spark: SparkSession, readings: DataFrame, city: DataFrame,
@@ -116,8 +113,6 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
 def fit_offsets(spark: SparkSession, features: DataFrame,
                 model: isolation_forest.IsolationForestModel,
                 contamination: float = 0.005) -> dict[str, float]:
-    """Per-type offsets on the history; one row per type reaches the driver. The
-    raw scores are read several times, so they are stored."""
-    raw = stored(isolation_forest.raw_scores(
-        spark, features.select(model.group_col, *model.feature_cols), model), "anomaly_scores")
-    return isolation_forest.offsets(raw, model.group_col, contamination)
+    """Per-type offsets on the history; one row per type reaches the driver."""
+    return isolation_forest.lowest_scores(
+        spark, features.select(model.group_col, *model.feature_cols), model, contamination)[1]
