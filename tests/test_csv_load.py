@@ -8,6 +8,8 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import types as T
 
 from urbanpulse.schemas import FEED_SCHEMAS
 from urbanpulse.sources import csv_load, feeds, publish, warehouse
@@ -15,7 +17,7 @@ from urbanpulse.sources import csv_load, feeds, publish, warehouse
 TEXTS = ['plain', ' two  spaces ', 'comma, "quoted" word', '"', '""', 'back\\slash', '\\', '\\"', 'line\nbreak',
          'carriage\r\nreturn', 'ends with quote"', 'été 漢字 🙂', "'", '#comment', 'null', 'tab\tinside', '\n']
 NUMBERS = {"5": 5.0, "5d": None, "5e": None, "5e2": 500.0, "-1.5": -1.5, "+2": 2.0, "41,5": None, "n/a": None,
-           " 7 ": 7.0, "1e999": None, "NaN": None, "0x1F": None, "1_0": None, "1.": None, "": None, "  ": None}
+           " 7 ": 7.0, "1e999": None, "-1e999": None, "NaN": None, "0x1F": None, "1_0": None, "1.": None, "": None, "  ": None}
 DATES = {"2025-01-05": dt.date(2025, 1, 5), "2025-1-5": None, "2025-02-30": None, "31/12/2025": None,
          " 2025-03-01 ": dt.date(2025, 3, 1), "2025": None, "2025-01-05 10:00": None, "": None}
 WHOLE = {"3": 3, "3.0": None, "99999999999": None, " -4": -4, "٣": None, "": None}
@@ -70,6 +72,15 @@ def test_cells_load_by_their_type_and_faulty_ones_are_counted(spark, loaded):
     assert "rainfall" in rows[0] and "remark" not in rows[0]
 
 
+def test_each_cell_is_trimmed_and_matched_once(spark, scratch):
+    fields = FEED_SCHEMAS["water_feed"].fields
+    write(f"{scratch}/water_feed.csv", [], [f.name for f in fields])
+    typed = csv_load.typed_feed(feeds.read_csv(spark, f"{scratch}/water_feed.csv"), "water_feed", Observation())
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    not_text = sum(not isinstance(f.dataType, T.StringType) for f in fields)
+    assert plan.count("trim(") == plan.count("RLIKE(") == not_text > 0
+
+
 def test_missing_and_empty_feeds_leave_empty_tables(spark, loaded):
     report, root, _ = loaded
     for table, column in (("fact_traffic", "travel_time"), ("fact_water", "water_produced")):
