@@ -105,6 +105,24 @@ def test_planted_jumps_and_drifts_are_found(spark):
     assert found["S02"].changed_on == dt.date(2025, 1, 31) and found["S02"].shift == pytest.approx(-4, abs=0.5)
 
 
+def test_shifts_read_and_exchange_readings_once(spark):
+    iot = spark.createDataFrame([], "sensor_id string, timestamp timestamp_ntz, sensor_type string, reading double")
+    plan = sensor_shifts.sensor_shifts(iot)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 1 and "Join" not in plan
+
+
+def test_shifts_with_missing_and_repeated_values(spark):
+    day = [dt.datetime(2025, 1, d, 6) for d in range(1, 5)]
+    steady = [("a", d, "Noise", 10.0) for d in day] + [("b", d, "Noise", 10.0) for d in day]
+    jump = [(None, d, "Noise", 10.0 + 6 * (i > 1)) for i, d in enumerate(day)]
+    odd = [("a", None, "Noise", 99.0), ("a", day[0].replace(hour=7), "Noise", None), ("c", day[0], None, 5.0),
+           ("c", day[1], None, 9.0), ("d", day[0], "Dust", 1.0), *jump, *jump[:2]]
+    iot = spark.createDataFrame(steady + odd, "sensor_id string, timestamp timestamp_ntz, sensor_type string, reading double")
+    found = sensor_shifts.sensor_shifts(iot).collect()
+    assert [(r.sensor_id, r.sensor_type, r.changed_on, r.shift, r.strength, r.shifted) for r in found] == [
+        (None, "Noise", dt.date(2025, 1, 3), 6.0, pytest.approx(1.0), False)]
+
+
 @pytest.mark.parametrize("n", [1, 9, 10, 11, 1000])
 def test_margin_covers_the_stated_share(spark, n):
     errors = np.random.default_rng(n).exponential(1, n).round(2)

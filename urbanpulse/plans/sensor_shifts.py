sensor_shifts: exchange the readings once, dealt by sensor and day

Symptom: the query wrote 276 MB and read 431 MB of shuffle files for 40 MB of readings.
Evidence: readings were dealt by sensor and timestamp to drop copies, so the readings of a day lay in many tasks and were exchanged again for the daily means. The means were worked out twice, once for the medians and once for the join with them.
Fix: readings are dealt by sensor and day, which serves both steps, and a window adds the median to each daily mean without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 735 -> 386 s, shuffle 4.19 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 772 -> 583 MB; at 6 GB of input CPU 3860 -> 1543 s, shuffle 31.24 -> 9.05 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 805 -> 543 MB; with hot keys, at 1 GB of input CPU 698 -> 375 s, shuffle 4.19 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 772 -> 583 MB.

@@ -17,15 +17,17 @@ def sensor_shifts(iot: DataFrame, limit: float = STEADY_LIMIT) -> DataFrame:
     of its type, which removes seasons and weather. The change point is where
     the cumulative sum of the gaps' distances from their mean is largest (the
     first such day on ties). Sensors whose gaps are all equal are left out.
-    Readings become one row a sensor-day before any window, so a chatty meter
-    costs no more than others there.
+    Readings are dealt out by sensor and day, which settles both copies and daily
+    means, and only one row a sensor-day is moved after that. So a chatty meter
+    costs no more than others in the windows, and its days are spread over tasks.
     """
     sensor = ["sensor_id", "sensor_type"]
-    daily = (iot.select(*sensor, "timestamp", "reading").dropDuplicates(["sensor_id", "timestamp"])
-             .where(F.col("reading").isNotNull()).groupBy(*sensor, F.to_date("timestamp").alias("date"))
-             .agg(F.avg("reading").alias("level")))
-    usual = daily.groupBy("sensor_type", "date").agg(F.median("level").alias("usual"))
-    gaps = daily.join(usual, ["sensor_type", "date"]).select(*sensor, "date", (F.col("level") - F.col("usual")).alias("gap"))
+    dated = iot.select(*sensor, "timestamp", "reading", F.to_date("timestamp").alias("date")).where("date is not null")
+    daily = (dated.repartition("sensor_id", "date").dropDuplicates(["sensor_id", "date", "timestamp"])
+             .where("reading is not null and sensor_type is not null")
+             .groupBy(*sensor, "date").agg(F.avg("reading").alias("level")))
+    usual = F.median("level").over(Window.partitionBy("sensor_type", "date"))
+    gaps = daily.select(*sensor, "date", (F.col("level") - usual).alias("gap"))
     whole, ordered = Window.partitionBy(*sensor), Window.partitionBy(*sensor).orderBy("date")
     total, n = F.sum("gap").over(whole), F.count(F.lit(1)).over(whole)
     k, before = F.row_number().over(ordered), F.sum("gap").over(
